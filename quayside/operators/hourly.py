@@ -44,12 +44,12 @@ def hourly_series(df: DataFrame, time_col: str, value_col: str, limit: int = GAP
     w = Window.orderBy("h")
     known_h = F.when(F.col("raw_mean").isNotNull(), F.col("h"))
     up_to = w.rowsBetween(Window.unboundedPreceding, 0)
-    from_here = w.rowsBetween(0, Window.unboundedFollowing)
+    from_here = Window.orderBy(F.desc("h")).rowsBetween(Window.unboundedPreceding, 0)
     s = s.select("h", "raw_mean",
                  F.last(known_h, True).over(up_to).alias("ph"),
                  F.last("raw_mean", True).over(up_to).alias("pv"),
-                 F.first(known_h, True).over(from_here).alias("nh"),
-                 F.first("raw_mean", True).over(from_here).alias("nv"))
+                 F.last(known_h, True).over(from_here).alias("nh"),
+                 F.last("raw_mean", True).over(from_here).alias("nv"))
     k = F.col("h") - F.col("ph")
     interp = (F.when(F.col("raw_mean").isNotNull(), F.col("raw_mean"))
               .when(F.col("ph").isNull() | (k > limit), None)

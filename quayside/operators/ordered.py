@@ -77,7 +77,8 @@ def _null_of(df: DataFrame, expr) -> F.Column:
 def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.Column, *,
                 right_cols: Sequence[str], prefix: str = "", tolerance_us: int | None = None,
                 direction: str = "nearest", right_order: str | None = None,
-                matched_time_as: str | None = None, target_rows: int = TARGET_ROWS) -> DataFrame:
+                matched_time_as: str | None = None, target_rows: int = TARGET_ROWS,
+                splits: list[float] | None = None) -> DataFrame:
     """Attach to each left row the right row nearest in time.
 
     ``left_t``/``right_t`` are microsecond columns. Ties in distance go to the
@@ -89,6 +90,8 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
     microseconds is added as ``matched_time_as`` when named.
 
     The left input appears once in the plan, so lookups can be chained.
+    ``splits`` (from ``bucket_splits`` over the same time axis) can be shared
+    by chained lookups so no planning job runs per lookup.
     """
     spark = left.sparkSession
     lcols = left.columns
@@ -105,15 +108,20 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
                          F.struct(*[F.col(c) for c in lcols]).alias("_L"))
     u = (l_rows.withColumn("_R", _null_of(r, F.col("_R")))
          .unionByName(r.withColumn("_L", _null_of(l_rows, F.col("_L")))))
-    splits = bucket_splits(u, "_t", target_rows)
+    if splits is None:
+        splits = bucket_splits(u, "_t", target_rows)
     u = apply_buckets(u, "_t", splits, spread_nulls=F.col("_L"))
-    w = Window.partitionBy(BUCKET).orderBy("_t", "_k")
+    # Both directions use running frames (incremental in Spark); "next" runs
+    # over the reversed order instead of an unbounded-following frame, which
+    # Spark would re-aggregate for every row.
+    up = Window.partitionBy(BUCKET).orderBy("_t", "_k") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = Window.partitionBy(BUCKET).orderBy(F.desc("_t"), "_k") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = F.when(F.col("_k") == 0, F.struct(F.col("_t").alias("t"), F.col("_R").alias("r")))
     x = u.select(BUCKET, "_t", "_k", "_L",
-                 F.last(cand, ignorenulls=True).over(
-                     w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_p"),
-                 F.first(cand, ignorenulls=True).over(
-                     w.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_n")
+                 F.last(cand, ignorenulls=True).over(up).alias("_p"),
+                 F.last(cand, ignorenulls=True).over(down).alias("_n")
                  ).where(F.col("_k") == 1)
     rt = apply_buckets(r, "_t", splits).select(
         BUCKET, F.struct(F.col("_t").alias("t"), F.col("_R").alias("r")).alias("c"))
@@ -125,8 +133,9 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
              .select(BUCKET,
                      F.last("last", ignorenulls=True).over(
                          wb.rowsBetween(Window.unboundedPreceding, -1)).alias("cp"),
-                     F.first("first", ignorenulls=True).over(
-                         wb.rowsBetween(1, Window.unboundedFollowing)).alias("cn")))
+                     F.last("first", ignorenulls=True).over(
+                         Window.orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("cn")))
     x = x.join(F.broadcast(carry), BUCKET, "left")
     prev = F.coalesce(F.col("_p"), F.col("cp"))
     nxt = F.coalesce(F.col("_n"), F.col("cn"))
@@ -149,13 +158,14 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
 
 def previous_row(df: DataFrame, time_col: str, tie_cols: Sequence[str],
                  value_cols: Sequence[str], out_names: Sequence[str],
-                 target_rows: int = TARGET_ROWS) -> DataFrame:
+                 target_rows: int = TARGET_ROWS, splits: list[float] | None = None) -> DataFrame:
     """Add the previous row's values in the order (time, *tie_cols); null for the first.
 
     Rows with a null time get nulls.
     """
     d = df.withColumn("_t", micros(time_col))
-    splits = bucket_splits(d, "_t", target_rows)
+    if splits is None:
+        splits = bucket_splits(d, "_t", target_rows)
     d = apply_buckets(d, "_t", splits, spread_nulls=F.struct(*df.columns))
     order = ["_t", *tie_cols]
     w = Window.partitionBy(BUCKET).orderBy(*order)
@@ -175,7 +185,7 @@ def previous_row(df: DataFrame, time_col: str, tie_cols: Sequence[str],
 
 def trailing_stats(df: DataFrame, time_col: str, value_cols: Sequence[str],
                    hours: Sequence[int], names: dict[str, str] | None = None,
-                   target_rows: int = TARGET_ROWS) -> DataFrame:
+                   target_rows: int = TARGET_ROWS, splits: list[float] | None = None) -> DataFrame:
     """Per distinct time t: for each value column c and w in ``hours``, the
     non-null count, mean and sample std over rows with time in (t - w, t]
     (rows sharing t all inside). Columns ``<name>_roll_{n,mean,std}_<w>h``.
@@ -190,7 +200,10 @@ def trailing_stats(df: DataFrame, time_col: str, value_cols: Sequence[str],
         x = F.col(c) - mom[c][0]
         aggs += [F.count(c).alias(f"n{i}"), F.sum(x).alias(f"s{i}"), F.sum(x * x).alias(f"q{i}")]
     inst = df.where(F.col(time_col).isNotNull()).groupBy(time_col).agg(*aggs)
-    inst = add_time_buckets(inst.withColumn("_t", micros(time_col)), "_t", target_rows)
+    inst = inst.withColumn("_t", micros(time_col))
+    if splits is None:
+        splits = bucket_splits(inst, "_t", target_rows)
+    inst = apply_buckets(inst, "_t", splits)
     sums = [f"{p}{i}" for i in range(len(value_cols)) for p in "nsq"]
     run_w = Window.partitionBy(BUCKET).orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     running = inst.select(time_col, "_t", BUCKET, *[F.sum(s).over(run_w).alias(s) for s in sums])
@@ -204,7 +217,7 @@ def trailing_stats(df: DataFrame, time_col: str, value_cols: Sequence[str],
                             F.explode(F.array(*[F.lit(h) for h in hours])).alias("_w"))
     looked = asof_lookup(queries, prefix, F.col("_t") - F.col("_w") * F.lit(HOUR_MICROS),
                          F.col("_t"), right_cols=sums, prefix="o_", direction="backward",
-                         target_rows=target_rows)
+                         splits=splits)
     outs = []
     for i, c in enumerate(value_cols):
         n = F.col(f"n{i}") - F.coalesce(F.col(f"o_n{i}"), F.lit(0))
@@ -239,3 +252,24 @@ def global_row_number(df: DataFrame, time_col: str, tie_cols: Sequence[str] = ()
         Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     x = x.join(F.broadcast(offsets), BUCKET, "left")
     return x.select(*df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(out))
+
+
+def rank_in_order(df: DataFrame, key: F.Column, tie_cols: Sequence[str] = (),
+                  group_col: str | None = None, out: str = "pos",
+                  target_rows: int = TARGET_ROWS) -> DataFrame:
+    """0-based position of each row by (key, *tie_cols), within ``group_col``
+    when given (null keys last). Buckets split on the key across all groups,
+    so one group holding most rows is still spread over many tasks; the
+    offsets come from a table of counts per (group, bucket)."""
+    d = df.withColumn("_t", F.coalesce(key.cast("long"), F.lit(2 ** 62)))
+    d = apply_buckets(d, "_t", bucket_splits(d, "_t", target_rows))
+    parts = [group_col, BUCKET] if group_col else [BUCKET]
+    w = Window.partitionBy(*parts).orderBy("_t", *tie_cols)
+    x = d.withColumn("_rn", F.row_number().over(w) - 1)
+    counts = d.groupBy(*parts).count()
+    ow = (Window.partitionBy(group_col) if group_col else Window).orderBy(BUCKET) \
+        .rowsBetween(Window.unboundedPreceding, -1) if group_col else \
+        Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, F.coalesce(F.sum("count").over(ow), F.lit(0)).alias("_off"))
+    x = x.join(offsets, parts, "left")
+    return x.select(*df.columns, (F.col("_off") + F.col("_rn")).cast("long").alias(out))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quayside.functions.exprs import HOUR_MICROS, micros
 from quayside.operators.dedup import first_per_key
 from quayside.operators.hourly import future_values, hourly_series
-from quayside.operators.ordered import asof_lookup, global_row_number, previous_row, trailing_stats
+from quayside.operators.ordered import (asof_lookup, bucket_splits, global_row_number, previous_row,
+                                       trailing_stats)
 from quayside.operators.stats import exact_quantiles, moments, zscore
 from quayside.plans.context import PortData
 from quayside.sources.feeds import ORDER
@@ -39,17 +40,23 @@ def align_calls(calls: DataFrame, cranes: DataFrame, yard: DataFrame, weather: D
     left = calls.select("port_call_id", "vessel_id", "berth_start", "berth_wait_hrs", "turnaround_hrs")
     t = micros("berth_start")
     hour = HOUR_MICROS
+    # One set of bucket boundaries for the whole chain, from all four time axes.
+    axis = (left.select(t.alias("_t"))
+            .unionByName(cranes.select(micros("operation_start").alias("_t")))
+            .unionByName(yard.select(micros("timestamp").alias("_t")))
+            .unionByName(weather.select(micros("timestamp").alias("_t"))))
+    splits = bucket_splits(axis, "_t")
     a = asof_lookup(left, cranes, t, micros("operation_start"),
                     right_cols=["operation_start", "containers_handled", "crane_hours"],
-                    prefix="crane_", tolerance_us=2 * hour, right_order=ORDER)
+                    prefix="crane_", tolerance_us=2 * hour, right_order=ORDER, splits=splits)
     a = asof_lookup(a, yard, t, micros("timestamp"),
                     right_cols=["timestamp", "yard_utilization_ratio", "avg_truck_wait_min",
                                 "congestion_index"],
-                    prefix="yard_", tolerance_us=2 * hour, right_order=ORDER)
+                    prefix="yard_", tolerance_us=2 * hour, right_order=ORDER, splits=splits)
     a = asof_lookup(a, weather, t, micros("timestamp"),
                     right_cols=["timestamp", "wind_speed_mps", "wave_height_m", "rainfall_mm",
                                 "visibility_km", "temperature_c"],
-                    prefix="wx_", tolerance_us=3 * hour, right_order=ORDER)
+                    prefix="wx_", tolerance_us=3 * hour, right_order=ORDER, splits=splits)
     return a.select(*ALIGNED_COLUMNS)
 
 
@@ -101,9 +108,11 @@ def build_feature_table(targets: DataFrame) -> DataFrame:
         "weekday": F.weekday("berth_start"), "month": F.month("berth_start"),
         "is_weekend": (F.weekday("berth_start") >= 5).cast("int")})
     vals = list(FEATURE_VALUES)
-    roll = trailing_stats(base, "berth_start", vals, TRAILING_HOURS, FEATURE_VALUES)
+    splits = bucket_splits(base.select(micros("berth_start").alias("_t")), "_t")
+    roll = trailing_stats(base, "berth_start", vals, TRAILING_HOURS, FEATURE_VALUES, splits=splits)
     base = base.join(roll, "berth_start", "left")
-    base = previous_row(base, "berth_start", ["port_call_id"], vals, [f"{v}_lag" for v in vals])
+    base = previous_row(base, "berth_start", ["port_call_id"], vals, [f"{v}_lag" for v in vals],
+                        splits=splits)
     base = time_quantile_split(base, "berth_start")
     feature_cols = []
     for v in vals:

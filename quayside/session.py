@@ -49,17 +49,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(df):
     """Cut the lineage of a table that several later steps read.
 
-    Checkpoints into the shared folder named by spark.checkpoint.dir (files
-    that survive a lost executor); without that setting the table is only
-    persisted.
+    Writes it as parquet below the shared folder named by
+    spark.checkpoint.dir and reads it back (one job; later reads get column
+    pruning and filter pushdown, and a lost executor finds the files).
+    Without that setting the table is only persisted.
     """
     from pyspark import StorageLevel
 
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    try:
+        path = scratch_path(spark, "table")
+    except RuntimeError:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
