@@ -63,7 +63,7 @@ def future_values(df: DataFrame, time_col: str, series: DataFrame, horizons: lis
                   name: str = "future_{h}h") -> DataFrame:
     """For each row: the series value ``h`` hours after its matched spine hour
     (nearest hour, halves down, clamped to the last spine hour); null past the end."""
-    last_h = series.select(F.max("h")).scalar()
+    last_h = F.lit(series.select(F.max("h")).first()[0])
     out = df.withColumn("_mh", F.least(rounded_hour_index(time_col), last_h))
     for h in horizons:
         look = series.select((F.col("h") - h).alias("_mh"), F.col("interp").alias(name.format(h=h)))

@@ -21,12 +21,21 @@ from pyspark.sql import types as T
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[Column, Column]]:
-    """(mean, population std) of each column's non-null values, as scalar columns."""
+    """(mean, population std) of each column's non-null values as literal columns.
+
+    One aggregate job per call, collected as a single row; literals keep
+    later plans free of nested subqueries that would re-run the input.
+    """
     exprs = []
     for c in cols:
         exprs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
-    stats = df.select(*exprs)
-    return {c: (stats.select(f"m_{c}").scalar(), stats.select(f"s_{c}").scalar()) for c in cols}
+    row = df.agg(*exprs).first()
+    return {c: (F.lit(row[f"m_{c}"]).cast("double"), F.lit(row[f"s_{c}"]).cast("double")) for c in cols}
+
+
+def scalar_row(df: DataFrame, exprs: Sequence[Column]) -> dict:
+    """Evaluate a few aggregate expressions in one job; returns name -> value."""
+    return df.agg(*exprs).first().asDict()
 
 
 def cap_outliers(df: DataFrame, cols: Sequence[str], z: float = 4.0,

@@ -219,7 +219,7 @@ def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def positional_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Last 15 % of readings test, 15 % of the rest validation, by time position."""
     yard = PortData(spark, base_dir).yard().select("timestamp")
-    n = yard.select(F.count("*")).scalar()
+    n = F.lit(yard.count())
     n_test = F.floor(n * 0.15)
     n_val = F.floor((n - n_test) * 0.15)
     idx = global_row_number(yard, "timestamp")

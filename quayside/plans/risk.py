@@ -65,10 +65,11 @@ def confusion(rows: DataFrame, group_cols: list[str] = ()) -> DataFrame:
     """Counts per (group, true, predicted) over the full 3 x 3 grid, zeros included."""
     group_cols = list(group_cols)
     counts = rows.groupBy(*group_cols, "true_class", "pred_class").agg(F.count("*").alias("n"))
-    grid = rows.sparkSession.range(9).select((F.col("id") / 3).cast("int").alias("true_class"),
-                                             (F.col("id") % 3).cast("int").alias("pred_class"))
-    if group_cols:
-        grid = rows.select(*group_cols).distinct().crossJoin(grid)
+    cells = F.explode(F.sequence(F.lit(0), F.lit(8))).alias("cell")
+    base = rows.select(*group_cols).distinct() if group_cols else rows.sparkSession.range(1)
+    grid = base.select(*group_cols, cells).select(
+        *group_cols, (F.col("cell") / 3).cast("int").alias("true_class"),
+        (F.col("cell") % 3).cast("int").alias("pred_class"))
     return grid.join(counts, [*group_cols, "true_class", "pred_class"], "left") \
         .select(*group_cols, "true_class", "pred_class", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
