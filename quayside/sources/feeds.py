@@ -112,3 +112,25 @@ class Feeds:
     def plain(self, name: str) -> DataFrame:
         """The feed as stored, without the order column."""
         return self.raw(name).drop(ORDER)
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as a
+    one-file glob (file streams need a folder or a pattern)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+                     ) -> DataFrame:
+    """A feed as a stream with its declared schema and ``_order`` (file, row index)."""
+    reader = spark.readStream.schema(ddl(name))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.parquet(stream_path(spark, path))
+    return df.select("*", F.struct(F.col("_metadata.file_path").alias("file"),
+                                   F.col("_metadata.row_index").alias("row")).alias(ORDER))
