@@ -15,6 +15,7 @@ from quayside.functions.exprs import anonymize, hours_between, nan_to_null, trim
 from quayside.operators.dedup import distinct_rows, first_per_key
 from quayside.operators.stats import cap_outliers, exact_medians, fill_with_flags, moments, zscore
 from quayside.sources.feeds import ORDER, Feeds
+from quayside.plans.oracle_ctes import WEATHER_CLEAN, YARD_CLEAN
 
 YARD_DOUBLES = ["yard_capacity_teu", "yard_occupied_teu", "gate_in_trucks", "gate_out_trucks",
                 "avg_truck_wait_min"]
@@ -162,3 +163,31 @@ def clean_ais_feed(spark: SparkSession, base_dir: str, salt: str | None = None)
 def clean_vessel_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned per-vessel cost and emission rates."""
     return clean_cost_records(Feeds(spark, base_dir).raw("vessel_costs")).drop(ORDER)
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+
+CLEAN_YARD_GATE_SQL = f"""
+WITH {YARD_CLEAN}
+SELECT "timestamp", yard_capacity_teu, yard_occupied_teu, gate_in_trucks, gate_out_trucks, avg_truck_wait_min,
+       yard_utilization_ratio, gate_utilization, congestion_index
+FROM yard_clean"""
+
+CLEAN_WEATHER_SQL = f"""
+WITH {WEATHER_CLEAN}
+SELECT "timestamp", wind_speed_mps, wave_height_m, rainfall_mm, visibility_km, temperature_c FROM wx_clean"""
+
+CLEAN_CRANE_OPS_SQL = """
+WITH c AS (
+  SELECT DISTINCT upper(trim(crane_id)) AS crane_id, upper(trim(berth_id)) AS berth_id, operation_start,
+         operation_end, containers_handled,
+         CASE WHEN isnan(crane_hours) THEN NULL ELSE crane_hours END AS crane_hours
+  FROM crane_ops)
+SELECT crane_id, berth_id, operation_start, operation_end, containers_handled, crane_hours,
+       (epoch_us(operation_end) - epoch_us(operation_start)) / 3.6e9 AS span_hrs,
+       CASE WHEN crane_hours > 0 THEN containers_handled / crane_hours END AS moves_per_hour,
+       coalesce(operation_end IS NOT NULL AND operation_end >= operation_start
+                AND (containers_handled IS NULL OR containers_handled >= 0)
+                AND (crane_hours IS NULL OR crane_hours >= 0), false) AS valid
+FROM c"""

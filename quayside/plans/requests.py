@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quayside.operators.dedup import first_per_key
 from quayside.plans.context import PortData
 from quayside.sources.feeds import ORDER
+from quayside.plans.oracle_ctes import OPT_REQUESTS
 
 
 def first_failure(rules: list[tuple[str, F.Column]]) -> F.Column:
@@ -216,3 +217,73 @@ def scenario_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.select("request_id", "scenario", "proposed_cranes", "net_benefit_usd",
                        "recommendation", F.row_number().over(w).cast("int").alias("rank")) \
         .withColumn("best", F.col("rank") == 1)
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+
+OPTIMIZATION_REQUEST_VALIDATION_SQL = f"""WITH {OPT_REQUESTS}
+SELECT request_id, reject_reason IS NULL AS valid, reject_reason, twh AS time_window_hours, max_cranes,
+       min_cranes, safe_util, max_util, risk, wait
+FROM opt_valid"""
+
+RISK_REQUEST_VALIDATION_SQL = """
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER () AS _row FROM risk_requests)
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY _row) = 1),
+v AS (SELECT request_id, received_at,
+  CASE
+    WHEN yard_utilization_ratio IS NULL OR yard_utilization_ratio < 0 OR yard_utilization_ratio > 1
+      THEN 'yard_utilization_ratio'
+    WHEN avg_truck_wait_min IS NULL OR avg_truck_wait_min < 0 THEN 'avg_truck_wait_min'
+    WHEN wind_speed < 0 THEN 'wind_speed'
+    WHEN rainfall < 0 THEN 'rainfall'
+    WHEN wave_height < 0 THEN 'wave_height'
+    WHEN visibility < 0 THEN 'visibility'
+    WHEN hour_of_day < 0 OR hour_of_day > 23 THEN 'hour_of_day'
+    WHEN day_of_week < 0 OR day_of_week > 6 THEN 'day_of_week'
+    WHEN month < 1 OR month > 12 THEN 'month'
+    WHEN available_cranes < 0 THEN 'available_cranes'
+    WHEN berth_utilization < 0 OR berth_utilization > 1 THEN 'berth_utilization'
+  END AS reject_reason FROM f)
+SELECT request_id, received_at, reject_reason IS NULL AS valid, reject_reason FROM v"""
+
+RULE_RECOMMENDATIONS_SQL = f"""WITH {OPT_REQUESTS},
+v AS (SELECT request_id, current_yard_utilization AS u, available_cranes AS c, risk AS r
+      FROM opt_valid WHERE reject_reason IS NULL)
+SELECT request_id,
+  CASE WHEN u > 0.85 THEN greatest(0.70, u - 0.15) WHEN u < 0.60 THEN u + 0.10 ELSE u END AS recommended_yard_util,
+  CAST(CASE WHEN u > 0.85 THEN least(c, floor(1.2 * c)) WHEN u < 0.60 THEN greatest(2, floor(0.9 * c)) ELSE c END
+       AS INTEGER) AS recommended_cranes,
+  greatest(0, 0.6 * r) AS delay_risk_after,
+  CASE WHEN r = 0 THEN 0.0 ELSE (r - greatest(0, 0.6 * r)) / r * 100 END AS improvement_pct
+FROM v"""
+
+BERTH_SCENARIO_SQL = f"""WITH {OPT_REQUESTS},
+v AS (SELECT request_id, current_yard_utilization AS u, available_cranes AS c, risk AS r, 8 AS p
+      FROM opt_valid WHERE reject_reason IS NULL),
+a AS (SELECT *, least(1.5, p / greatest(1, c)) AS f FROM v),
+b AS (SELECT *, least(greatest(u * (1 - 0.1 * (f - 1)), 0.5), 0.95) AS u2 FROM a),
+d AS (SELECT *, greatest(0, r - 2 * (u - u2)) AS r2, 500.0 * greatest(0, p - c) * 24 AS cost FROM b),
+e AS (SELECT *, 4500 * (r - r2) AS saved FROM d)
+SELECT request_id, 'berth_allocation' AS scenario, p AS proposed_cranes, u2 AS proposed_yard_util,
+       r2 AS proposed_delay_risk, cost AS additional_cost_usd, saved AS delay_cost_saved_usd,
+       saved - cost AS net_benefit_usd,
+       CASE WHEN cost = 0 THEN 'Infinity'::DOUBLE ELSE (saved - cost) / greatest(1, cost) * 100 END AS roi_percent,
+       CASE WHEN saved - cost > 0 THEN 'proceed' ELSE 'reconsider' END AS recommendation
+FROM e"""
+
+CRANE_SCENARIO_SQL = f"""WITH {OPT_REQUESTS},
+v AS (SELECT request_id, current_yard_utilization AS u, available_cranes AS c, risk AS r, 25 AS p
+      FROM opt_valid WHERE reject_reason IS NULL),
+a AS (SELECT *, p - c AS d, 100.0 * (p - c) / greatest(1, c) AS pct FROM v),
+b AS (SELECT *, least(greatest(CASE WHEN d > 0 THEN u * (1 - 0.01 * abs(pct)) ELSE u * (1 + 0.01 * abs(pct)) END,
+                               0.5), 0.95) AS u2 FROM a),
+e AS (SELECT *, greatest(0, r - 2 * (u - u2)) AS r2, CASE WHEN d > 0 THEN 500.0 * d * 24 ELSE 0.0 END AS cost FROM b),
+f AS (SELECT *, 4500 * (r - r2) * 24 / 24 AS saved FROM e)
+SELECT request_id, 'crane_deployment' AS scenario, p AS proposed_cranes, u2 AS proposed_yard_util,
+       r2 AS proposed_delay_risk, cost AS additional_cost_usd, saved AS delay_cost_saved_usd,
+       saved - cost AS net_benefit_usd,
+       CASE WHEN cost = 0 THEN 'Infinity'::DOUBLE ELSE (saved - cost) / greatest(1, cost) * 100 END AS roi_percent,
+       CASE WHEN saved - cost > 0 THEN 'proceed' ELSE 'reconsider' END AS recommendation
+FROM f"""

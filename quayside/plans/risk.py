@@ -17,6 +17,7 @@ from quayside.functions.exprs import (argmax3, fixed_probability, micros, risk_c
 from quayside.operators.ordered import rank_in_order
 from quayside.operators.stats import exact_quantiles
 from quayside.plans.context import PortData
+from quayside.plans.oracle_ctes import YARD_CLEAN, YARD_SCORED
 
 CLASSES = [0, 1, 2]
 
@@ -245,3 +246,27 @@ def stratified_split(spark: SparkSession, base_dir: str, seed: int = 42, test_sh
     test = F.col("pos") < F.floor(F.col("n_c") * test_share)
     return j.select("port_call_id", "delay_risk_24h",
                     F.when(test, "test").otherwise("train").alias("holdout"))
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+
+HEURISTIC_RISK_SCORING_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED}
+SELECT "timestamp", risk_score, risk AS predicted_risk_class,
+       CASE risk WHEN 0 THEN 'Low' WHEN 1 THEN 'Medium' ELSE 'High' END AS predicted_risk_label,
+       CASE risk WHEN 0 THEN 0.7 WHEN 1 THEN 0.25 ELSE 0.1 END::DOUBLE AS probability_low,
+       CASE risk WHEN 0 THEN 0.25 WHEN 1 THEN 0.6 ELSE 0.3 END::DOUBLE AS probability_medium,
+       CASE risk WHEN 0 THEN 0.05 WHEN 1 THEN 0.15 ELSE 0.6 END::DOUBLE AS probability_high,
+       CASE risk WHEN 0 THEN 0.7 WHEN 1 THEN 0.6 ELSE 0.6 END::DOUBLE AS max_probability
+FROM yard_risk"""
+
+SMOOTH_RISK_PROBABILITIES_SQL = f"""WITH {YARD_CLEAN},
+r AS (SELECT "timestamp", greatest(0, 1 - 2 * yard_utilization_ratio) + 1e-6 AS lo,
+             greatest(0, 1 - abs(2 * yard_utilization_ratio - 1)) + 1e-6 AS me,
+             greatest(0, 2 * yard_utilization_ratio - 1) + 1e-6 AS hi
+      FROM yard_clean WHERE yard_utilization_ratio IS NOT NULL),
+p AS (SELECT "timestamp", lo / (lo + me + hi) AS probability_low, me / (lo + me + hi) AS probability_medium,
+             hi / (lo + me + hi) AS probability_high FROM r)
+SELECT *, CASE WHEN probability_low >= probability_medium AND probability_low >= probability_high THEN 0
+               WHEN probability_medium >= probability_high THEN 1 ELSE 2 END AS predicted_risk_class
+FROM p"""
