@@ -15,7 +15,7 @@ from quayside.functions.exprs import anonymize, hours_between, nan_to_null, trim
 from quayside.operators.dedup import distinct_rows, first_per_key
 from quayside.operators.stats import cap_outliers, exact_medians, fill_with_flags, moments, zscore
 from quayside.sources.feeds import ORDER, Feeds
-from quayside.plans.oracle_ctes import WEATHER_CLEAN, YARD_CLEAN
+from quayside.plans.oracle_ctes import CALLS_CLEAN, WEATHER_CLEAN, YARD_CLEAN
 
 YARD_DOUBLES = ["yard_capacity_teu", "yard_occupied_teu", "gate_in_trucks", "gate_out_trucks",
                 "avg_truck_wait_min"]
@@ -191,3 +191,7 @@ SELECT crane_id, berth_id, operation_start, operation_end, containers_handled, c
                 AND (containers_handled IS NULL OR containers_handled >= 0)
                 AND (crane_hours IS NULL OR crane_hours >= 0), false) AS valid
 FROM c"""
+
+
+CLEAN_PORT_CALLS_SQL = f"""WITH {CALLS_CLEAN}
+SELECT * EXCLUDE (_row) FROM calls_clean"""

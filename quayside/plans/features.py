@@ -20,6 +20,7 @@ from quayside.operators.ordered import (asof_lookup, bucket_splits, global_row_n
                                        trailing_stats)
 from quayside.operators.stats import exact_quantiles, moments, zscore
 from quayside.plans.context import PortData
+from quayside.plans.oracle_ctes import ALIGNED, WEATHER_CLEAN, YARD_CLEAN, hourly_interpolation
 from quayside.sources.feeds import ORDER
 
 ALIGNED_COLUMNS = [
@@ -226,3 +227,84 @@ def positional_split(spark: SparkSession, base_dir: str) -> DataFrame:
     split = (F.when(F.col("row_idx") >= n - n_test, "test")
              .when(F.col("row_idx") >= n - n_test - n_val, "validation").otherwise("train"))
     return idx.select("timestamp", split.alias("split"))
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+ALIGNED_DATASET_SQL = f"WITH {ALIGNED} SELECT * FROM aligned"
+
+NEAREST_WEATHER_LOOKUP_SQL = f"""WITH {WEATHER_CLEAN},
+req AS (SELECT request_id, received_at FROM (SELECT *, row_number() OVER () AS _row FROM risk_requests)
+        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY _row) = 1),
+m AS (SELECT r.request_id, x.* FROM req r JOIN wx_clean x ON true
+      QUALIFY row_number() OVER (PARTITION BY r.request_id
+        ORDER BY abs(epoch_us(x."timestamp") - epoch_us(r.received_at)), x."timestamp") = 1)
+SELECT r.request_id, r.received_at, m."timestamp" AS weather_timestamp,
+  coalesce(m.wind_speed_mps, 15.0) AS wind_speed_mps, coalesce(m.wave_height_m, 1.5) AS wave_height_m,
+  coalesce(m.rainfall_mm, 0.0) AS rainfall_mm, coalesce(m.visibility_km, 10.0) AS visibility_km,
+  coalesce(m.temperature_c, 25.0) AS temperature_c,
+  CASE WHEN m."timestamp" IS NOT NULL THEN 'CSV' ELSE 'Default' END AS source
+FROM req r LEFT JOIN m USING (request_id)"""
+
+TRAILING_YARD_FEATURES_SQL = f"""WITH {YARD_CLEAN},
+y AS (SELECT "timestamp", epoch_us("timestamp") AS us, yard_utilization_ratio AS u, avg_truck_wait_min AS w
+      FROM yard_clean)
+SELECT "timestamp",
+  avg(u) OVER (ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS util_roll_mean_24h,
+  stddev_samp(u) OVER (ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS util_roll_std_24h,
+  avg(u) OVER (ORDER BY us RANGE BETWEEN 172799999999 PRECEDING AND CURRENT ROW) AS util_roll_mean_48h,
+  stddev_samp(u) OVER (ORDER BY us RANGE BETWEEN 172799999999 PRECEDING AND CURRENT ROW) AS util_roll_std_48h,
+  avg(u) OVER (ORDER BY us RANGE BETWEEN 259199999999 PRECEDING AND CURRENT ROW) AS util_roll_mean_72h,
+  stddev_samp(u) OVER (ORDER BY us RANGE BETWEEN 259199999999 PRECEDING AND CURRENT ROW) AS util_roll_std_72h,
+  avg(w) OVER (ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS wait_roll_mean_24h,
+  stddev_samp(w) OVER (ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW) AS wait_roll_std_24h,
+  avg(w) OVER (ORDER BY us RANGE BETWEEN 172799999999 PRECEDING AND CURRENT ROW) AS wait_roll_mean_48h,
+  stddev_samp(w) OVER (ORDER BY us RANGE BETWEEN 172799999999 PRECEDING AND CURRENT ROW) AS wait_roll_std_48h,
+  avg(w) OVER (ORDER BY us RANGE BETWEEN 259199999999 PRECEDING AND CURRENT ROW) AS wait_roll_mean_72h,
+  stddev_samp(w) OVER (ORDER BY us RANGE BETWEEN 259199999999 PRECEDING AND CURRENT ROW) AS wait_roll_std_72h
+FROM y"""
+
+PREVIOUS_READING_LAG_SQL = f"""WITH {YARD_CLEAN}
+SELECT "timestamp", lag(yard_utilization_ratio) OVER (ORDER BY "timestamp") AS util_lag,
+       lag(avg_truck_wait_min) OVER (ORDER BY "timestamp") AS wait_lag
+FROM yard_clean"""
+
+HOURLY_INTERPOLATED_WAIT_SQL = f"""WITH {YARD_CLEAN},{hourly_interpolation("yard_clean", '"timestamp"',
+                                                                       "avg_truck_wait_min", "wt")}
+SELECT make_timestamp(h * 3600000000) AS hour, raw_mean, interp AS wait_interp FROM wt_spine"""
+
+TIME_SPLIT_SQL = f"""WITH {YARD_CLEAN},
+q AS (SELECT quantile_cont(epoch_us("timestamp"), 0.70) AS q70, quantile_cont(epoch_us("timestamp"), 0.85) AS q85
+      FROM yard_clean)
+SELECT "timestamp", CASE WHEN epoch_us("timestamp") <= q70 THEN 'train'
+                         WHEN epoch_us("timestamp") <= q85 THEN 'validation' ELSE 'test' END AS split
+FROM yard_clean, q"""
+
+POSITIONAL_SPLIT_SQL = f"""WITH {YARD_CLEAN},
+r AS (SELECT "timestamp", row_number() OVER (ORDER BY "timestamp") - 1 AS i, count(*) OVER () AS n FROM yard_clean),
+c AS (SELECT *, floor(0.15 * n) AS nt FROM r),
+d AS (SELECT *, floor(0.15 * (n - nt)) AS nv FROM c)
+SELECT "timestamp", CASE WHEN i >= n - nt THEN 'test' WHEN i >= n - nt - nv THEN 'validation' ELSE 'train' END
+  AS split FROM d"""
+
+DELAY_TARGETS_SQL = f"""WITH {ALIGNED},
+rows_ AS (SELECT * FROM aligned WHERE berth_start IS NOT NULL),
+{hourly_interpolation("rows_", "berth_start", "berth_wait_hrs", "bw")},
+last_h AS (SELECT max(h) AS lh FROM bw_spine),
+matched AS (SELECT r.*, least(CAST(floor((2 * epoch_us(berth_start) + 3600000000 - 1) / 7200000000) AS BIGINT), lh)
+              AS mh FROM rows_ r, last_h),
+t AS (SELECT m.port_call_id, m.berth_start, m.berth_wait_hrs, f24.interp AS wait_time_24h,
+             f48.interp AS wait_time_48h, f72.interp AS wait_time_72h
+      FROM matched m LEFT JOIN bw_spine f24 ON f24.h = m.mh + 24 LEFT JOIN bw_spine f48 ON f48.h = m.mh + 48
+      LEFT JOIN bw_spine f72 ON f72.h = m.mh + 72),
+d AS (SELECT *, wait_time_24h - berth_wait_hrs AS wait_delta_24h, wait_time_48h - berth_wait_hrs AS wait_delta_48h,
+             wait_time_72h - berth_wait_hrs AS wait_delta_72h FROM t)
+SELECT port_call_id, berth_start, wait_time_24h, wait_time_48h, wait_time_72h, wait_delta_24h, wait_delta_48h,
+  wait_delta_72h,
+  CASE WHEN wait_delta_24h IS NULL THEN NULL WHEN wait_delta_24h <= 0.5 THEN 0 WHEN wait_delta_24h <= 2 THEN 1
+       ELSE 2 END AS delay_risk_24h,
+  CASE WHEN wait_delta_48h IS NULL THEN NULL WHEN wait_delta_48h <= 0.5 THEN 0 WHEN wait_delta_48h <= 2 THEN 1
+       ELSE 2 END AS delay_risk_48h,
+  CASE WHEN wait_delta_72h IS NULL THEN NULL WHEN wait_delta_72h <= 0.5 THEN 0 WHEN wait_delta_72h <= 2 THEN 1
+       ELSE 2 END AS delay_risk_72h
+FROM d"""

@@ -96,3 +96,113 @@ opt_valid AS (
     coalesce(current_delay_risk, 0.0) AS risk,
     coalesce(avg_truck_wait_min, 0.0) AS wait
   FROM opt_first)"""
+
+# Port calls: trimmed text, hours, caps over all rows, first per call id, medians of survivors.
+CALLS_CLEAN = """
+calls_raw AS (
+  SELECT trim(port_call_id) AS port_call_id, trim(vessel_id) AS vessel_id, trim(vessel_type) AS vessel_type,
+    trim(berth_id) AS berth_id, scheduled_arrival, actual_arrival, berth_start, departure_time,
+    CASE WHEN isnan(gross_tonnage) THEN NULL ELSE gross_tonnage END AS gross_tonnage,
+    CASE WHEN isnan(length_overall_m) THEN NULL ELSE length_overall_m END AS length_overall_m,
+    (epoch_us(berth_start) - epoch_us(actual_arrival)) / 3.6e9 AS bw,
+    (epoch_us(departure_time) - epoch_us(berth_start)) / 3.6e9 AS sv,
+    (epoch_us(departure_time) - epoch_us(actual_arrival)) / 3.6e9 AS ta,
+    row_number() OVER () AS _row
+  FROM port_calls),
+calls_st AS (SELECT avg(bw) m1, stddev_pop(bw) s1, avg(sv) m2, stddev_pop(sv) s2, avg(ta) m3, stddev_pop(ta) s3
+             FROM calls_raw),
+calls_cap AS (
+  SELECT *,
+    CASE WHEN coalesce(s1, 0) = 0 OR bw IS NULL THEN bw ELSE greatest(least(bw, m1 + 4 * s1), m1 - 4 * s1) END
+      AS berth_wait_hrs,
+    CASE WHEN coalesce(s2, 0) = 0 OR sv IS NULL THEN sv ELSE greatest(least(sv, m2 + 4 * s2), m2 - 4 * s2) END
+      AS service_hrs,
+    CASE WHEN coalesce(s3, 0) = 0 OR ta IS NULL THEN ta ELSE greatest(least(ta, m3 + 4 * s3), m3 - 4 * s3) END
+      AS turnaround_hrs
+  FROM calls_raw, calls_st),
+calls_first AS (SELECT * FROM calls_cap QUALIFY row_number() OVER (PARTITION BY port_call_id ORDER BY _row) = 1),
+calls_med AS (SELECT median(berth_wait_hrs) mb, median(service_hrs) ms, median(turnaround_hrs) mt,
+                     median(gross_tonnage) mg, median(length_overall_m) ml FROM calls_first),
+calls_clean AS (
+  SELECT port_call_id, vessel_id, coalesce(vessel_type, 'unknown') AS vessel_type,
+    coalesce(berth_id, 'unknown') AS berth_id, scheduled_arrival, actual_arrival, berth_start, departure_time,
+    coalesce(berth_wait_hrs, mb) AS berth_wait_hrs, coalesce(service_hrs, ms) AS service_hrs,
+    coalesce(turnaround_hrs, mt) AS turnaround_hrs, coalesce(gross_tonnage, mg) AS gross_tonnage,
+    coalesce(length_overall_m, ml) AS length_overall_m,
+    CAST(berth_wait_hrs IS NULL AS INTEGER) AS berth_wait_hrs_was_missing,
+    CAST(service_hrs IS NULL AS INTEGER) AS service_hrs_was_missing,
+    CAST(turnaround_hrs IS NULL AS INTEGER) AS turnaround_hrs_was_missing,
+    CAST(gross_tonnage IS NULL AS INTEGER) AS gross_tonnage_was_missing,
+    CAST(length_overall_m IS NULL AS INTEGER) AS length_overall_m_was_missing,
+    CAST(vessel_type IS NULL AS INTEGER) AS vessel_type_was_missing,
+    CAST(berth_id IS NULL AS INTEGER) AS berth_id_was_missing, _row
+  FROM calls_first, calls_med)"""
+
+# Crane spells: normalised, exact repeats once (earliest row kept), first per start time.
+CRANES_BY_START = """
+crane_norm AS (
+  SELECT upper(trim(crane_id)) AS crane_id, upper(trim(berth_id)) AS berth_id, operation_start, operation_end,
+    containers_handled, CASE WHEN isnan(crane_hours) THEN NULL ELSE crane_hours END AS crane_hours,
+    row_number() OVER () AS _row FROM crane_ops),
+crane_distinct AS (
+  SELECT crane_id, berth_id, operation_start, operation_end, containers_handled, crane_hours, min(_row) AS _row
+  FROM crane_norm GROUP BY ALL),
+crane_by_start AS (
+  SELECT * FROM crane_distinct QUALIFY row_number() OVER (PARTITION BY operation_start ORDER BY _row) = 1)"""
+
+# Aligned calls: nearest crane spell (2 h), yard reading (2 h), weather reading (3 h); ties to the earlier.
+ALIGNED = f"""{YARD_CLEAN},{WEATHER_CLEAN},{CALLS_CLEAN},{CRANES_BY_START},
+m_crane AS (
+  SELECT c.port_call_id, k.operation_start, k.containers_handled, k.crane_hours
+  FROM calls_clean c JOIN crane_by_start k
+    ON abs(epoch_us(k.operation_start) - epoch_us(c.berth_start)) <= 7200000000
+  QUALIFY row_number() OVER (PARTITION BY c.port_call_id
+    ORDER BY abs(epoch_us(k.operation_start) - epoch_us(c.berth_start)), k.operation_start) = 1),
+m_yard AS (
+  SELECT c.port_call_id, y."timestamp", y.yard_utilization_ratio, y.avg_truck_wait_min, y.congestion_index
+  FROM calls_clean c JOIN yard_clean y ON abs(epoch_us(y."timestamp") - epoch_us(c.berth_start)) <= 7200000000
+  QUALIFY row_number() OVER (PARTITION BY c.port_call_id
+    ORDER BY abs(epoch_us(y."timestamp") - epoch_us(c.berth_start)), y."timestamp") = 1),
+m_wx AS (
+  SELECT c.port_call_id, x."timestamp", x.wind_speed_mps, x.wave_height_m, x.rainfall_mm, x.visibility_km,
+    x.temperature_c
+  FROM calls_clean c JOIN wx_clean x ON abs(epoch_us(x."timestamp") - epoch_us(c.berth_start)) <= 10800000000
+  QUALIFY row_number() OVER (PARTITION BY c.port_call_id
+    ORDER BY abs(epoch_us(x."timestamp") - epoch_us(c.berth_start)), x."timestamp") = 1),
+aligned AS (
+  SELECT c.port_call_id, c.vessel_id, c.berth_start, c.berth_wait_hrs, c.turnaround_hrs,
+    k.operation_start AS crane_operation_start, k.containers_handled AS crane_containers_handled,
+    k.crane_hours AS crane_crane_hours, y."timestamp" AS yard_timestamp,
+    y.yard_utilization_ratio AS yard_yard_utilization_ratio, y.avg_truck_wait_min AS yard_avg_truck_wait_min,
+    y.congestion_index AS yard_congestion_index, x."timestamp" AS wx_timestamp,
+    x.wind_speed_mps AS wx_wind_speed_mps, x.wave_height_m AS wx_wave_height_m, x.rainfall_mm AS wx_rainfall_mm,
+    x.visibility_km AS wx_visibility_km, x.temperature_c AS wx_temperature_c
+  FROM calls_clean c LEFT JOIN m_crane k USING (port_call_id) LEFT JOIN m_yard y USING (port_call_id)
+  LEFT JOIN m_wx x USING (port_call_id))"""
+
+
+def hourly_interpolation(source: str, time_col: str, value_col: str, name: str) -> str:
+    """CTEs ``{name}_spine``: hour index h, raw_mean and interp (gaps of up to 6 h filled
+    linearly, the last value held up to 6 h, leading gaps null)."""
+    return f"""
+{name}_rows AS (SELECT CAST(floor(epoch_us({time_col}) / 3600e6) AS BIGINT) AS h, {value_col} AS v
+                FROM {source} WHERE {time_col} IS NOT NULL),
+{name}_grid AS (SELECT unnest(generate_series(min(h), max(h))) AS h FROM {name}_rows),
+{name}_mean AS (SELECT h, avg(v) AS raw_mean FROM {name}_rows WHERE v IS NOT NULL GROUP BY h),
+{name}_s AS (
+  SELECT g.h, m.raw_mean,
+    last_value(CASE WHEN m.raw_mean IS NOT NULL THEN g.h END IGNORE NULLS) OVER (ORDER BY g.h
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ph,
+    last_value(m.raw_mean IGNORE NULLS) OVER (ORDER BY g.h ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    first_value(CASE WHEN m.raw_mean IS NOT NULL THEN g.h END IGNORE NULLS) OVER (ORDER BY g.h
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nh,
+    first_value(m.raw_mean IGNORE NULLS) OVER (ORDER BY g.h ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+      AS nv
+  FROM {name}_grid g LEFT JOIN {name}_mean m USING (h)),
+{name}_spine AS (
+  SELECT h, raw_mean,
+    CASE WHEN raw_mean IS NOT NULL THEN raw_mean
+         WHEN ph IS NULL OR h - ph > 6 THEN NULL
+         WHEN nh IS NULL THEN pv
+         ELSE pv + (nv - pv) * (h - ph) / (nh - ph) END AS interp
+  FROM {name}_s)"""
