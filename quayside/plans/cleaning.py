@@ -27,9 +27,21 @@ COST_MEASURES = ["idle_hours", "fuel_cost_per_hour_usd", "co2_emission_kg_per_ho
                  "total_delay_cost_usd"]
 
 
-def clean_yard_readings(raw: DataFrame, gate_capacity_per_hour: float | None = None) -> DataFrame:
-    """One row per timestamp with utilisation ratios and a wait z-score."""
-    df = raw.select("timestamp", *[nan_to_null(c).alias(c) for c in YARD_DOUBLES], ORDER)
+YARD_CORE = ["yard_capacity_teu", "yard_occupied_teu", "avg_truck_wait_min"]
+
+
+def clean_yard_readings(raw: DataFrame, gate_capacity_per_hour: float | None = None,
+                        measures: list[str] | None = None) -> DataFrame:
+    """One row per timestamp with utilisation ratios and a wait z-score.
+
+    ``measures`` limits the raw columns carried (default all); keep-first
+    packs the carried columns into one aggregate, so carrying only what a
+    job uses lets the parquet scan read just those columns.
+    """
+    measures = list(measures or YARD_DOUBLES)
+    if gate_capacity_per_hour is not None:
+        measures += [c for c in ("gate_in_trucks", "gate_out_trucks") if c not in measures]
+    df = raw.select("timestamp", *[nan_to_null(c).alias(c) for c in measures], ORDER)
     df = first_per_key(df, ["timestamp"])
     m, s = moments(df, ["avg_truck_wait_min"])["avg_truck_wait_min"]
     if gate_capacity_per_hour is None:
@@ -39,7 +51,7 @@ def clean_yard_readings(raw: DataFrame, gate_capacity_per_hour: float | None = N
             F.coalesce(F.col("gate_out_trucks"), F.lit(0.0))
         gate = F.greatest(trucks / F.lit(float(gate_capacity_per_hour)), F.lit(0.0))
     return df.select(
-        "timestamp", *YARD_DOUBLES,
+        "timestamp", *measures,
         util_ratio("yard_occupied_teu", "yard_capacity_teu").alias("yard_utilization_ratio"),
         gate.alias("gate_utilization"),
         zscore("avg_truck_wait_min", m, s).alias("congestion_index"),

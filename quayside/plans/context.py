@@ -34,7 +34,8 @@ class PortData:
         return self._memo[key]
 
     def yard(self) -> DataFrame:
-        return self._get("yard", lambda: cleaning.clean_yard_readings(self.feeds.raw("yard_gate")))
+        return self._get("yard", lambda: cleaning.clean_yard_readings(self.feeds.raw("yard_gate"),
+                                                                      measures=cleaning.YARD_CORE))
 
     def weather(self) -> DataFrame:
         return self._get("weather", lambda: cleaning.clean_weather_readings(self.feeds.raw("weather_obs")))

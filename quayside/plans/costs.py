@@ -14,6 +14,7 @@ from quayside.functions.exprs import class_delay_hours, delay_costs, hours_betwe
 from quayside.operators.dedup import first_per_key
 from quayside.plans.context import PortData
 from quayside.sources.feeds import ORDER
+from quayside.plans.oracle_ctes import YARD_CLEAN, YARD_SCORED
 
 DEFAULT_FUEL_USD_PER_HOUR = 3000.0
 DEFAULT_CO2_KG_PER_HOUR = 500.0
@@ -123,3 +124,54 @@ def optimization_cost_impact(spark: SparkSession, base_dir: str) -> DataFrame:
                     (bt - at).alias("cost_saved_usd"), (bc - ac).alias("co2_saved_tonnes"),
                     ((bt - at) / F.greatest(F.lit(0.1), bt) * 100).alias("cost_reduction_pct"),
                     ((bc - ac) / F.greatest(F.lit(0.1), bc) * 100).alias("co2_reduction_pct"))
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+CALL_COSTS_CTE = """
+calls AS (SELECT * FROM (SELECT *, row_number() OVER () AS _row FROM port_calls)
+          QUALIFY row_number() OVER (PARTITION BY port_call_id ORDER BY _row) = 1),
+rates AS (SELECT trim(vessel_id) AS rv,
+            CASE WHEN isnan(fuel_cost_per_hour_usd) THEN NULL ELSE fuel_cost_per_hour_usd END AS fr,
+            CASE WHEN isnan(co2_emission_kg_per_hour) THEN NULL ELSE co2_emission_kg_per_hour END AS cr
+          FROM (SELECT *, row_number() OVER () AS _row FROM vessel_costs)
+          QUALIFY row_number() OVER (PARTITION BY trim(vessel_id) ORDER BY _row) = 1),
+j AS (SELECT c.port_call_id, c.vessel_id, c.vessel_type,
+        greatest(0.0, (epoch_us(c.berth_start) - epoch_us(c.actual_arrival)) / 3.6e9) AS h,
+        coalesce(r.fr, 3000.0) AS fuel, coalesce(r.cr, 500.0) AS co2,
+        CASE WHEN r.fr IS NOT NULL THEN 'vessel' ELSE 'default' END AS rate_source
+      FROM calls c LEFT JOIN rates r ON trim(c.vessel_id) = r.rv),
+costs AS (SELECT port_call_id, vessel_id, vessel_type, h AS delay_hours, fuel AS fuel_cost_per_hour_usd,
+            co2 AS co2_per_hour_kg, rate_source, h * fuel AS fuel_cost_usd,
+            CASE WHEN h IS NULL THEN NULL WHEN h > 2 THEN 5000 * (h - 2) ELSE 0.0 END AS penalty_cost_usd,
+            2000 * h AS opportunity_cost_usd,
+            h * fuel + CASE WHEN h IS NULL THEN NULL WHEN h > 2 THEN 5000 * (h - 2) ELSE 0.0 END + 2000 * h
+              AS total_delay_cost_usd,
+            h * co2 AS co2_emission_kg, h * co2 / 1000 AS co2_emission_tonnes
+          FROM j)"""
+
+DELAY_COST_PER_CALL_SQL = f"WITH {CALL_COSTS_CTE} SELECT * EXCLUDE (vessel_type) FROM costs"
+
+COST_SUMMARY_SQL = f"""WITH {CALL_COSTS_CTE}
+SELECT sum(total_delay_cost_usd) AS total_delay_cost_usd, sum(co2_emission_tonnes) AS total_co2_emission_tonnes,
+       avg(delay_hours) AS avg_delay_hours, count(*) AS vessel_count,
+       avg(total_delay_cost_usd) AS avg_cost_per_vessel_usd, avg(co2_emission_tonnes) AS avg_co2_per_vessel_tonnes
+FROM costs"""
+
+COST_BY_VESSEL_TYPE_SQL = f"""WITH {CALL_COSTS_CTE}
+SELECT lower(trim(vessel_type)) AS vessel_type, sum(total_delay_cost_usd) AS total_delay_cost_usd,
+       sum(co2_emission_tonnes) AS total_co2_emission_tonnes, avg(delay_hours) AS avg_delay_hours,
+       count(*) AS vessel_count
+FROM costs GROUP BY 1"""
+
+PREDICTION_COST_IMPACT_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED},
+h AS (SELECT "timestamp", risk AS predicted_risk_class,
+        CAST(CASE risk WHEN 0 THEN 0.25 WHEN 1 THEN 1.25 ELSE 3.0 END AS DOUBLE) AS estimated_delay_hours
+      FROM yard_risk)
+SELECT *, estimated_delay_hours * 3000 AS fuel_cost_usd,
+  CASE WHEN estimated_delay_hours > 2 THEN 5000 * (estimated_delay_hours - 2) ELSE 0.0 END AS penalty_cost_usd,
+  2000 * estimated_delay_hours AS opportunity_cost_usd,
+  estimated_delay_hours * 3000 + CASE WHEN estimated_delay_hours > 2 THEN 5000 * (estimated_delay_hours - 2)
+    ELSE 0.0 END + 2000 * estimated_delay_hours AS total_delay_cost_usd,
+  estimated_delay_hours * 500 / 1000 AS co2_emission_tonnes
+FROM h"""

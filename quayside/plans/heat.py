@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.plans.context import PortData
 from quayside.plans.cleaning import WEATHER_MEASURES
+from quayside.plans.oracle_ctes import WEATHER_CLEAN, YARD_CLEAN
 
 # English weekday names, Monday first (weekday 0..6).
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
@@ -123,3 +124,49 @@ def weather_severity(spark: SparkSession, base_dir: str, lo: float | None = None
     if hi is not None:
         out = out.where(F.col("severity") <= hi)
     return out
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+GATE_WAIT_BY_HOUR_SQL = f"""WITH {YARD_CLEAN}
+SELECT CAST(hour("timestamp") AS INTEGER) AS hour, avg(avg_truck_wait_min) AS mean_wait
+FROM yard_clean WHERE avg_truck_wait_min IS NOT NULL GROUP BY 1"""
+
+YARD_WEEKDAY_HOUR_HEAT_SQL = f"""WITH {YARD_CLEAN}
+SELECT CAST(isodow("timestamp") - 1 AS INTEGER) AS weekday,
+  ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][isodow("timestamp")] AS day_name,
+  CAST(hour("timestamp") AS INTEGER) AS hour, avg(yard_utilization_ratio) AS mean_util, count(*) AS readings
+FROM yard_clean WHERE yard_utilization_ratio IS NOT NULL GROUP BY 1, 2, 3"""
+
+BERTH_HOUR_HEAT_SQL = """
+WITH c AS (SELECT DISTINCT upper(trim(crane_id)) AS crane_id, upper(trim(berth_id)) AS berth_id, operation_start,
+             operation_end, containers_handled, crane_hours FROM crane_ops),
+g AS (SELECT berth_id, CAST(hour(operation_start) AS INTEGER) AS hour, count(*) AS operations
+      FROM c WHERE berth_id IS NOT NULL GROUP BY 1, 2)
+SELECT *, operations / max(operations) OVER () AS intensity FROM g"""
+
+BERTH_CRANE_UTILISATION_SQL = """
+WITH c AS (SELECT DISTINCT upper(trim(crane_id)) AS crane_id, upper(trim(berth_id)) AS berth_id, operation_start,
+             operation_end, containers_handled, CASE WHEN isnan(crane_hours) THEN NULL ELSE crane_hours END AS crane_hours
+           FROM crane_ops),
+v AS (SELECT *, (epoch_us(operation_end) - epoch_us(operation_start)) / 3.6e9 AS span FROM c
+      WHERE operation_end IS NOT NULL AND operation_end >= operation_start
+        AND (containers_handled IS NULL OR containers_handled >= 0) AND (crane_hours IS NULL OR crane_hours >= 0)
+        AND berth_id IS NOT NULL)
+SELECT berth_id, avg(CASE WHEN span > 0 AND crane_hours IS NOT NULL THEN crane_hours / span END) AS avg_utilization,
+       count(*) AS spells, CAST(sum(containers_handled) AS BIGINT) AS containers, sum(crane_hours) AS crane_hours,
+       count(DISTINCT crane_id) AS distinct_cranes
+FROM v GROUP BY 1"""
+
+WEATHER_SEVERITY_SQL = f"""WITH {WEATHER_CLEAN},
+mm AS (SELECT min(wind_speed_mps) a1, max(wind_speed_mps) b1, min(wave_height_m) a2, max(wave_height_m) b2,
+              min(rainfall_mm) a3, max(rainfall_mm) b3, min(visibility_km) a4, max(visibility_km) b4,
+              min(temperature_c) a5, max(temperature_c) b5 FROM wx_clean),
+s AS (SELECT "timestamp", (wind_speed_mps - a1) / (b1 - a1 + 1e-9) AS x1, (wave_height_m - a2) / (b2 - a2 + 1e-9) AS x2,
+             (rainfall_mm - a3) / (b3 - a3 + 1e-9) AS x3, (visibility_km - a4) / (b4 - a4 + 1e-9) AS x4,
+             (temperature_c - a5) / (b5 - a5 + 1e-9) AS x5 FROM wx_clean, mm)
+SELECT "timestamp",
+  (coalesce(x1, 0) + coalesce(x2, 0) + coalesce(x3, 0) + coalesce(x4, 0) + coalesce(x5, 0)) /
+  nullif((x1 IS NOT NULL)::INT + (x2 IS NOT NULL)::INT + (x3 IS NOT NULL)::INT + (x4 IS NOT NULL)::INT
+         + (x5 IS NOT NULL)::INT, 0) AS severity
+FROM s"""

@@ -11,8 +11,8 @@ into one copy per feature (a bounded fan-out) and score all copies at once.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
+                                       OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -111,8 +111,10 @@ def fit_forest(features_df: DataFrame, label: str = TARGET, num_trees: int = 400
     t = filled(train.where(F.col(label).isNotNull()), feats, med)
     if weighted:
         t = with_class_weights(t, label)
+    # Larger node groups per pass and cached node ids cut the number of passes for deep trees.
     rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=num_trees,
                                 maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=SEED,
+                                maxMemoryInMB=1024, cacheNodeIds=True,
                                 **({"weightCol": "w"} if weighted else {}))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), rf])
     return ForestModel(pipe.fit(t.withColumn(label, F.col(label).cast("double"))), feats, med)
@@ -304,11 +306,69 @@ def multi_horizon_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("horizon_hours", F.col("horizon_hours").cast("int"))
 
 
-def feature_importance(spark: SparkSession, base_dir: str, top: int = 50) -> DataFrame:
-    """Ranked feature importances of the trained delay-risk forest."""
-    model = fit_forest(PortData(spark, base_dir).features())
-    imp = spark.createDataFrame([("forest", f, v) for f, v in model.importances()],
-                                "model string, feature string, importance double")
+class BoostedModel:
+    """One-vs-rest gradient-boosted trees for the three delay-risk classes."""
+
+    def __init__(self, model: PipelineModel, feats: list[str], medians: dict[str, float | None]):
+        self.model, self.features, self.medians = model, feats, medians
+
+    def score(self, df: DataFrame) -> DataFrame:
+        raw = vector_to_array(F.col("rawPrediction"))
+        out = self.model.transform(filled(df, self.features, self.medians))
+        # Each class's margin becomes a logistic probability; the three are normalised to sum to 1.
+        probs = [F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.coalesce(F.get(raw, i), F.lit(-1e3))))
+                 for i in range(3)]
+        total = probs[0] + probs[1] + probs[2]
+        out = out.withColumns({"probability_low": probs[0] / total, "probability_medium": probs[1] / total,
+                               "probability_high": probs[2] / total})
+        cls = argmax3(F.col("probability_low"), F.col("probability_medium"), F.col("probability_high"))
+        return out.withColumn("predicted_risk_class", cls).withColumn(
+            "max_probability", F.greatest("probability_low", "probability_medium", "probability_high"))
+
+    def importances(self) -> list[tuple[str, float]]:
+        models = self.model.stages[-1].models
+        sums = [0.0] * len(self.features)
+        for m in models:
+            for i, v in enumerate(m.featureImportances.toArray()):
+                sums[i] += float(v)
+        total = sum(sums) or 1.0
+        return list(zip(self.features, [v / total for v in sums]))
+
+
+def fit_boosted(features_df: DataFrame, rounds: int = 600, depth: int = 8, rate: float = 0.05,
+                subsample: float = 0.8) -> BoostedModel:
+    """Boosted trees per class (one-vs-rest, the three fitted in parallel)."""
+    feats = feature_columns(features_df)
+    med = train_medians(features_df, feats)
+    train = filled(features_df.where(F.col("split") == "train"), feats, med) \
+        .withColumn(TARGET, F.col(TARGET).cast("double"))
+    gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=subsample, seed=SEED,
+                        maxMemoryInMB=1024, cacheNodeIds=True)
+    ovr = OneVsRest(classifier=gbt, labelCol=TARGET, parallelism=3)
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), ovr])
+    return BoostedModel(pipe.fit(train), feats, med)
+
+
+def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boosted-tree scores for every validation and test row of the feature table."""
+    feats = PortData(spark, base_dir).features()
+    model = fit_boosted(feats)
+    held = feats.where(F.col("split").isin("validation", "test"))
+    return model.score(held).select("port_call_id", "predicted_risk_class", "probability_low",
+                                    "probability_medium", "probability_high", "max_probability", "split")
+
+
+def feature_importance(spark: SparkSession, base_dir: str, top: int = 50,
+                       models: tuple[str, ...] = ("forest",)) -> DataFrame:
+    """Ranked feature importances of the trained delay-risk forest (and of the
+    boosted trees when ``models`` names them; they take far longer to fit)."""
+    feats = PortData(spark, base_dir).features()
+    rows = []
+    if "forest" in models:
+        rows += [("forest", f, v) for f, v in fit_forest(feats).importances()]
+    if "boosted" in models:
+        rows += [("boosted", f, v) for f, v in fit_boosted(feats).importances()]
+    imp = spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
     return imp.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
 
@@ -345,7 +405,8 @@ def global_attribution(spark: SparkSession, base_dir: str, top: int = 15) -> Dat
 
 def feature_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest importances grouped into five feature families and ranked within each."""
-    imp = feature_importance(spark, base_dir, top=10_000).select("feature", "importance")
+    model = fit_forest(PortData(spark, base_dir).features())
+    imp = spark.createDataFrame(model.importances(), "feature string, importance double")
     g = imp.withColumn("family", family_of(F.col("feature")))
     w = Window.partitionBy("family").orderBy(F.desc(F.abs("importance")), "feature")
     return g.withColumn("rank", F.row_number().over(w).cast("int")).select("family", "feature", "importance", "rank")

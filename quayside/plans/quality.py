@@ -17,6 +17,7 @@ from quayside.operators.dedup import first_per_key
 from quayside.operators.stats import exact_quantiles
 from quayside.plans.context import PortData
 from quayside.sources.feeds import FEED_SCHEMAS, ORDER
+from quayside.plans.oracle_ctes import ALIGNED, YARD_CLEAN
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 PERCENTILES = [0.05, 0.25, 0.5, 0.75, 0.95]
@@ -301,3 +302,49 @@ def write_validation_reports(spark: SparkSession, base_dir: str, out_dir: str) -
     dup = profile(a).select("duplicate_rows").first()[0]
     paths["duplicates"] = write_text(spark, [str(dup)], f"{out_dir}/duplicates_count")
     return paths
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+RANGE_CHECKS_SQL = """
+SELECT
+  (SELECT count(*) FROM port_calls WHERE berth_start < actual_arrival) AS negative_berth_wait,
+  (SELECT count(*) FROM port_calls WHERE departure_time < berth_start) AS negative_service,
+  (SELECT count(*) FROM port_calls WHERE departure_time < actual_arrival) AS negative_turnaround,
+  (SELECT count(*) FROM yard_gate WHERE yard_occupied_teu > yard_capacity_teu AND NOT isnan(yard_occupied_teu)
+     AND NOT isnan(yard_capacity_teu)) AS occupancy_over_capacity,
+  (SELECT count(*) FROM yard_gate WHERE yard_capacity_teu = 0) AS zero_capacity,
+  (SELECT count(*) FROM yard_gate WHERE avg_truck_wait_min < 0) AS negative_wait,
+  (SELECT count(*) FROM crane_ops WHERE operation_end < operation_start) AS crane_end_before_start,
+  (SELECT count(*) FROM crane_ops WHERE containers_handled < 0) AS negative_containers,
+  (SELECT count(*) FROM ais_positions WHERE abs(latitude) > 90 AND NOT isnan(latitude)) AS bad_latitude"""
+
+DUPLICATE_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))
+          AS duplicate_rows, count(*) - count(DISTINCT {first}) AS key_repeats FROM {t}"""
+    for t, first in [("ais_positions", "mmsi"), ("yard_gate", '"timestamp"'), ("crane_ops", "crane_id"),
+                     ("weather_obs", '"timestamp"'), ("port_calls", "port_call_id"), ("vessel_costs", "vessel_id"),
+                     ("risk_requests", "request_id"), ("optimization_requests", "request_id"),
+                     ("weather_payloads", "payload_id"), ("decisions", "decision_id")])
+
+DAILY_SERIES_SQL = f"""WITH {YARD_CLEAN},
+calls AS (SELECT * FROM (SELECT *, row_number() OVER () AS _row FROM port_calls)
+          QUALIFY row_number() OVER (PARTITION BY port_call_id ORDER BY _row) = 1),
+arr AS (SELECT CAST(actual_arrival AS DATE) AS day, count(*) AS arrivals FROM calls
+        WHERE actual_arrival IS NOT NULL GROUP BY 1),
+yd AS (SELECT CAST("timestamp" AS DATE) AS day, avg(avg_truck_wait_min) AS avg_truck_wait,
+         avg(congestion_index) AS avg_congestion FROM yard_clean GROUP BY 1),
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM (SELECT day FROM arr UNION ALL SELECT day FROM yd)),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT d.day, coalesce(a.arrivals, 0) AS arrivals, y.avg_truck_wait, y.avg_congestion
+FROM days d LEFT JOIN arr a USING (day) LEFT JOIN yd y USING (day)"""
+
+MISSING_REPORT_SQL = f"""WITH {ALIGNED},
+m AS (UNPIVOT (SELECT count(*) AS n,
+  {", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in ["port_call_id", "vessel_id", "berth_start",
+   "berth_wait_hrs", "turnaround_hrs", "crane_operation_start", "crane_containers_handled", "crane_crane_hours",
+   "yard_timestamp", "yard_yard_utilization_ratio", "yard_avg_truck_wait_min", "yard_congestion_index",
+   "wx_timestamp", "wx_wind_speed_mps", "wx_wave_height_m", "wx_rainfall_mm", "wx_visibility_km",
+   "wx_temperature_c"])} FROM aligned)
+  ON COLUMNS(* EXCLUDE (n)) INTO NAME column_name VALUE missing_count)
+SELECT column_name, missing_count, missing_count * 100.0 / n AS missing_pct FROM m"""

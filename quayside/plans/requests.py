@@ -287,3 +287,20 @@ SELECT request_id, 'crane_deployment' AS scenario, p AS proposed_cranes, u2 AS p
        CASE WHEN cost = 0 THEN 'Infinity'::DOUBLE ELSE (saved - cost) / greatest(1, cost) * 100 END AS roi_percent,
        CASE WHEN saved - cost > 0 THEN 'proceed' ELSE 'reconsider' END AS recommendation
 FROM f"""
+
+
+OPTIMIZATION_REQUEST_BATCH_SQL = f"""WITH {OPT_REQUESTS},
+v AS (SELECT request_id, current_yard_utilization AS u, risk AS r, min_cranes, max_cranes, safe_util, max_util,
+        twh FROM opt_valid WHERE reject_reason IS NULL),
+a AS (SELECT *, least(2, floor(r) + 1) AS mr, CAST(greatest(1, floor(twh / 6)) AS INTEGER) AS n_windows FROM v),
+b AS (SELECT *, (mr >= 2 AND min_cranes + 2 > max_cranes) OR 0.7 * safe_util > max_util AS infeasible,
+        CASE WHEN mr >= 2 THEN min_cranes + 2 ELSE min_cranes END AS cranes,
+        CASE WHEN 10 * r <= 0 THEN 0.7 * safe_util WHEN 10 * r <= 50 THEN least(safe_util, max_util)
+             ELSE max_util END AS target FROM a)
+SELECT request_id, n_windows, CASE WHEN infeasible THEN 'infeasible' ELSE 'optimal' END AS status,
+  CAST(CASE WHEN NOT infeasible THEN cranes END AS INTEGER) AS recommended_cranes,
+  CASE WHEN NOT infeasible THEN target END AS recommended_yard_util,
+  CASE WHEN NOT infeasible THEN r * (1 - target / greatest(0.01, u)) END AS expected_risk_reduction,
+  CASE WHEN NOT infeasible THEN r - r * (1 - target / greatest(0.01, u)) END AS after_risk,
+  CAST(CASE WHEN NOT infeasible THEN n_windows * cranes END AS INTEGER) AS total_cranes
+FROM b"""

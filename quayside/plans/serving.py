@@ -18,6 +18,7 @@ from quayside.plans.recommend import recommend_windows, scored_readings, summari
 from quayside.plans.risk import heuristic_scores
 from quayside.sources.feeds import ORDER
 from quayside.sources.payloads import skipped_payloads, weather_records
+from quayside.plans.oracle_ctes import YARD_CLEAN, YARD_SCORED
 
 WHITESPACE_EDGES = r"(?U)^\s+|\s+$"
 
@@ -158,3 +159,55 @@ def weather_payload_skips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads skipped by the ingest (invalid JSON or unknown layout)."""
     raw = PortData(spark, base_dir).feeds.raw("weather_payloads")
     return skipped_payloads(first_per_key(raw, ["payload_id"]).drop(ORDER))
+
+
+# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+
+RISK_BY_HOUR_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED}
+SELECT CAST(hour("timestamp") AS INTEGER) AS hour, count(*) FILTER (WHERE risk = 0) AS low,
+  count(*) FILTER (WHERE risk = 1) AS medium, count(*) FILTER (WHERE risk = 2) AS high,
+  avg(CASE risk WHEN 0 THEN 0.7 ELSE 0.6 END) AS avg_max_probability
+FROM yard_risk GROUP BY 1"""
+
+SERVING_KPIS_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED}
+SELECT CAST("timestamp" AS DATE) AS day, count(*) AS predictions,
+  count(*) FILTER (WHERE risk = 2) * 100.0 / count(*) AS pct_high_risk, avg(u) AS avg_util, avg(w) AS avg_wait,
+  avg(risk) AS avg_risk_class
+FROM yard_risk GROUP BY 1"""
+
+LATEST_PREDICTIONS_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED}
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC) AS INTEGER) AS rank, "timestamp",
+  risk AS predicted_risk_class, CASE risk WHEN 0 THEN 'Low' WHEN 1 THEN 'Medium' ELSE 'High' END
+  AS predicted_risk_label, CAST(CASE risk WHEN 0 THEN 0.7 ELSE 0.6 END AS DOUBLE) AS max_probability
+FROM yard_risk ORDER BY "timestamp" DESC LIMIT 100"""
+
+DECISION_LOG_NORMALIZE_SQL = """
+WITH d AS (SELECT *, regexp_replace(outcome_notes, '^\\s+|\\s+$', '', 'g') AS n FROM decisions)
+SELECT decision_id, decision_timestamp, window_start,
+  lower(regexp_replace(decision_type, '^\\s+|\\s+$', '', 'g')) AS decision_type,
+  lower(regexp_replace(approval_status, '^\\s+|\\s+$', '', 'g')) AS approval_status,
+  actual_cranes_allocated, actual_yard_util_target, actual_delay_risk, actual_yard_util, decision_maker,
+  CASE WHEN n = '' THEN NULL ELSE n END AS outcome_notes,
+  CAST(length(CASE WHEN n = '' THEN NULL ELSE n END) AS INTEGER) AS note_chars
+FROM d"""
+
+WEATHER_PAYLOAD_INGEST_SQL = """
+WITH p AS (SELECT * FROM (SELECT *, row_number() OVER () AS _row FROM weather_payloads)
+           QUALIFY row_number() OVER (PARTITION BY payload_id ORDER BY _row) = 1),
+j AS (SELECT payload_id, received_at, try_cast(body AS JSON) AS b FROM p),
+k AS (SELECT *, json_type(b, '$.main') = 'OBJECT' AND json_type(b, '$.wind') = 'OBJECT' AS is_a,
+        json_type(b, '$.current') = 'OBJECT' AS has_current FROM j WHERE b IS NOT NULL),
+r AS (SELECT payload_id, received_at, CASE WHEN is_a THEN 'A' ELSE 'B' END AS layout,
+        CASE WHEN is_a THEN to_timestamp(CAST(b->>'$.dt' AS BIGINT))
+             ELSE to_timestamp(CAST(b->>'$.current.last_updated_epoch' AS BIGINT)) END AS observed_at,
+        CASE WHEN is_a THEN coalesce(CAST(b->>'$.wind.speed' AS DOUBLE) * 3.6, 0.0)
+             ELSE coalesce(CAST(b->>'$.current.wind_kph' AS DOUBLE), 0.0) END AS wind_speed_kmh,
+        CASE WHEN is_a THEN coalesce(CAST(b->>'$.main.temp' AS DOUBLE), 20.0)
+             ELSE coalesce(CAST(b->>'$.current.temp_c' AS DOUBLE), 20.0) END AS temperature_c,
+        CASE WHEN is_a THEN CASE WHEN coalesce(CAST(b->>'$.visibility' AS DOUBLE), 0) = 0 THEN 10.0
+                                 ELSE CAST(b->>'$.visibility' AS DOUBLE) / 1000 END
+             ELSE coalesce(CAST(b->>'$.current.vis_km' AS DOUBLE), 10.0) END AS visibility_km,
+        CASE WHEN is_a THEN coalesce(CAST(b->>'$.rain."1h"' AS DOUBLE), 0.0)
+             ELSE coalesce(CAST(b->>'$.current.precip_mm' AS DOUBLE), 0.0) END AS rainfall_mm
+      FROM k WHERE is_a OR has_current)
+SELECT *, greatest(0.5, least(4.0, 0.3 * wind_speed_kmh / 3.6)) AS wave_height_m FROM r"""
