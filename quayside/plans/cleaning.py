@@ -177,7 +177,7 @@ def clean_vessel_costs(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_cost_records(Feeds(spark, base_dir).raw("vessel_costs")).drop(ORDER)
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 
 CLEAN_YARD_GATE_SQL = f"""
@@ -207,3 +207,45 @@ FROM c"""
 
 CLEAN_PORT_CALLS_SQL = f"""WITH {CALLS_CLEAN}
 SELECT * EXCLUDE (_row) FROM calls_clean"""
+
+
+CLEAN_VESSEL_COSTS_SQL = """
+WITH d AS (SELECT DISTINCT trim(vessel_id) AS vessel_id,
+             CASE WHEN isnan(idle_hours) THEN NULL ELSE idle_hours END AS idle_hours,
+             CASE WHEN isnan(fuel_cost_per_hour_usd) THEN NULL ELSE fuel_cost_per_hour_usd END AS fuel_cost_per_hour_usd,
+             CASE WHEN isnan(co2_emission_kg_per_hour) THEN NULL ELSE co2_emission_kg_per_hour END
+               AS co2_emission_kg_per_hour,
+             CASE WHEN isnan(total_delay_cost_usd) THEN NULL ELSE total_delay_cost_usd END AS total_delay_cost_usd
+           FROM vessel_costs),
+m AS (SELECT median(idle_hours) a, median(fuel_cost_per_hour_usd) b, median(co2_emission_kg_per_hour) c,
+             median(total_delay_cost_usd) e FROM d)
+SELECT vessel_id, coalesce(idle_hours, a) AS idle_hours, coalesce(fuel_cost_per_hour_usd, b) AS fuel_cost_per_hour_usd,
+  coalesce(co2_emission_kg_per_hour, c) AS co2_emission_kg_per_hour, coalesce(total_delay_cost_usd, e)
+  AS total_delay_cost_usd, CAST(idle_hours IS NULL AS INTEGER) AS idle_hours_was_missing,
+  CAST(fuel_cost_per_hour_usd IS NULL AS INTEGER) AS fuel_cost_per_hour_usd_was_missing,
+  CAST(co2_emission_kg_per_hour IS NULL AS INTEGER) AS co2_emission_kg_per_hour_was_missing,
+  CAST(total_delay_cost_usd IS NULL AS INTEGER) AS total_delay_cost_usd_was_missing
+FROM d, m"""
+
+# With the empty salt (the default when the caller gives none).
+CLEAN_AIS_FEED_SQL = """
+WITH r AS (SELECT mmsi, "timestamp", row_number() OVER () AS _row,
+             CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+             CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+             CASE WHEN isnan(speed_knots) THEN NULL ELSE speed_knots END AS speed_knots,
+             CASE WHEN isnan(heading) THEN NULL ELSE heading END AS heading,
+             CASE WHEN isnan(eta_hours) THEN NULL ELSE eta_hours END AS eta_hours FROM ais_positions),
+st AS (SELECT avg(speed_knots) m, stddev_pop(speed_knots) s FROM r),
+c AS (SELECT r.* REPLACE (CASE WHEN coalesce(s, 0) = 0 OR speed_knots IS NULL THEN speed_knots
+                               ELSE greatest(least(speed_knots, m + 4 * s), m - 4 * s) END AS speed_knots)
+      FROM r, st),
+f AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY mmsi, "timestamp" ORDER BY _row) = 1),
+md AS (SELECT median(latitude) a, median(longitude) b, median(speed_knots) c2, median(heading) d,
+              median(eta_hours) e FROM f)
+SELECT left(sha256('' || CAST(mmsi AS VARCHAR)), 16) AS vessel_hash, "timestamp",
+  coalesce(latitude, a) AS latitude, coalesce(longitude, b) AS longitude, coalesce(speed_knots, c2) AS speed_knots,
+  coalesce(heading, d) AS heading, coalesce(eta_hours, e) AS eta_hours,
+  CAST(latitude IS NULL AS INTEGER) AS latitude_was_missing, CAST(longitude IS NULL AS INTEGER) AS longitude_was_missing,
+  CAST(speed_knots IS NULL AS INTEGER) AS speed_knots_was_missing, CAST(heading IS NULL AS INTEGER) AS heading_was_missing,
+  CAST(eta_hours IS NULL AS INTEGER) AS eta_hours_was_missing
+FROM f, md"""

@@ -126,7 +126,7 @@ def optimization_cost_impact(spark: SparkSession, base_dir: str) -> DataFrame:
                     ((bc - ac) / F.greatest(F.lit(0.1), bc) * 100).alias("co2_reduction_pct"))
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 CALL_COSTS_CTE = """
 calls AS (SELECT * FROM (SELECT *, row_number() OVER () AS _row FROM port_calls)

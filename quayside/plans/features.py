@@ -20,7 +20,7 @@ from quayside.operators.ordered import (asof_lookup, bucket_splits, global_row_n
                                        trailing_stats)
 from quayside.operators.stats import exact_quantiles, moments, zscore
 from quayside.plans.context import PortData
-from quayside.plans.oracle_ctes import ALIGNED, WEATHER_CLEAN, YARD_CLEAN, hourly_interpolation
+from quayside.plans.oracle_ctes import ALIGNED, FEATURES, WEATHER_CLEAN, YARD_CLEAN, hourly_interpolation
 from quayside.sources.feeds import ORDER
 
 ALIGNED_COLUMNS = [
@@ -229,7 +229,7 @@ def positional_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return idx.select("timestamp", split.alias("split"))
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 ALIGNED_DATASET_SQL = f"WITH {ALIGNED} SELECT * FROM aligned"
 
@@ -308,3 +308,6 @@ SELECT port_call_id, berth_start, wait_time_24h, wait_time_48h, wait_time_72h, w
   CASE WHEN wait_delta_72h IS NULL THEN NULL WHEN wait_delta_72h <= 0.5 THEN 0 WHEN wait_delta_72h <= 2 THEN 1
        ELSE 2 END AS delay_risk_72h
 FROM d"""
+
+
+DELAY_RISK_FEATURE_TABLE_SQL = f"WITH {FEATURES} SELECT * FROM features"

@@ -126,7 +126,7 @@ def weather_severity(spark: SparkSession, base_dir: str, lo: float | None = None
     return out
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 GATE_WAIT_BY_HOUR_SQL = f"""WITH {YARD_CLEAN}
 SELECT CAST(hour("timestamp") AS INTEGER) AS hour, avg(avg_truck_wait_min) AS mean_wait

@@ -1,6 +1,6 @@
 """Shared DuckDB SQL fragments that state the cleaning rules of the feeds.
 
-The query modules compose these with their own final SELECT into reference
+The query modules compose these with their own final SELECT into expected-result
 SQL that tests run against the same parquet tables (registered as views
 under the feed names) and compare with the Spark results. Table order is
 read as ``row_number() OVER ()`` of the scan.
@@ -206,3 +206,35 @@ def hourly_interpolation(source: str, time_col: str, value_col: str, name: str)
          WHEN nh IS NULL THEN pv
          ELSE pv + (nv - pv) * (h - ph) / (nh - ph) END AS interp
   FROM {name}_s)"""
+
+# Model feature table: aligned calls with a 24 h label, date parts, trailing 24/48/72 h
+# statistics over berth_start (peers inside), previous-row lags and the time-quantile split.
+FEATURES = f"""{ALIGNED},
+{hourly_interpolation("aligned", "berth_start", "berth_wait_hrs", "fbw")},
+f_last AS (SELECT max(h) AS lh FROM fbw_spine),
+f_rows AS (
+  SELECT a.*, epoch_us(a.berth_start) AS us, s.interp - a.berth_wait_hrs AS d24
+  FROM aligned a, f_last
+  LEFT JOIN fbw_spine s ON s.h = least(CAST(floor((2 * epoch_us(a.berth_start) + 3600000000 - 1) / 7200000000)
+                                            AS BIGINT), f_last.lh) + 24
+  WHERE a.berth_start IS NOT NULL),
+f_lab AS (SELECT * EXCLUDE (d24), CASE WHEN d24 <= 0.5 THEN 0 WHEN d24 <= 2 THEN 1 ELSE 2 END AS delay_risk_24h
+          FROM f_rows WHERE d24 IS NOT NULL),
+f_q AS (SELECT quantile_cont(us, 0.70) AS q70, quantile_cont(us, 0.85) AS q85 FROM f_lab),
+features AS (
+  SELECT port_call_id, berth_start, berth_wait_hrs, turnaround_hrs, crane_operation_start, crane_containers_handled,
+    crane_crane_hours, yard_timestamp, yard_yard_utilization_ratio, yard_avg_truck_wait_min, yard_congestion_index,
+    wx_timestamp, wx_wind_speed_mps, wx_wave_height_m, wx_rainfall_mm, wx_visibility_km, wx_temperature_c,
+    CAST(hour(berth_start) AS INTEGER) AS hour, CAST(day(berth_start) AS INTEGER) AS day,
+    CAST(isodow(berth_start) - 1 AS INTEGER) AS weekday, CAST(month(berth_start) AS INTEGER) AS month,
+    CAST(isodow(berth_start) - 1 >= 5 AS INTEGER) AS is_weekend,
+    {", ".join(
+        f"{fn}({c}) OVER (ORDER BY us RANGE BETWEEN {w * 3600000000 - 1} PRECEDING AND CURRENT ROW) "
+        f"AS {c}_roll_{nm}_{w}h"
+        for c in ["yard_yard_utilization_ratio", "yard_avg_truck_wait_min"]
+        for w in [24, 48, 72] for fn, nm in [("avg", "mean"), ("stddev_samp", "std")])},
+    lag(yard_yard_utilization_ratio) OVER (ORDER BY us, port_call_id) AS yard_yard_utilization_ratio_lag,
+    lag(yard_avg_truck_wait_min) OVER (ORDER BY us, port_call_id) AS yard_avg_truck_wait_min_lag,
+    delay_risk_24h,
+    CASE WHEN us <= q70 THEN 'train' WHEN us <= q85 THEN 'validation' ELSE 'test' END AS split
+  FROM f_lab, f_q)"""

@@ -304,7 +304,7 @@ def write_validation_reports(spark: SparkSession, base_dir: str, out_dir: str) -
     return paths
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 RANGE_CHECKS_SQL = """
 SELECT

@@ -219,7 +219,7 @@ def scenario_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("best", F.col("rank") == 1)
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 
 OPTIMIZATION_REQUEST_VALIDATION_SQL = f"""WITH {OPT_REQUESTS}

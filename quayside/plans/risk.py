@@ -18,6 +18,7 @@ from quayside.operators.ordered import rank_in_order
 from quayside.operators.stats import exact_quantiles
 from quayside.plans.context import PortData
 from quayside.plans.oracle_ctes import YARD_CLEAN, YARD_SCORED
+from quayside.plans.oracle_ctes import FEATURES
 
 CLASSES = [0, 1, 2]
 
@@ -248,7 +249,7 @@ def stratified_split(spark: SparkSession, base_dir: str, seed: int = 42, test_sh
                     F.when(test, "test").otherwise("train").alias("holdout"))
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 
 HEURISTIC_RISK_SCORING_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED}
@@ -270,3 +271,30 @@ p AS (SELECT "timestamp", lo / (lo + me + hi) AS probability_low, me / (lo + me
 SELECT *, CASE WHEN probability_low >= probability_medium AND probability_low >= probability_high THEN 0
                WHEN probability_medium >= probability_high THEN 1 ELSE 2 END AS predicted_risk_class
 FROM p"""
+
+
+EVALUATION_ROWS_CTE = f"""{FEATURES},
+ev AS (SELECT split, delay_risk_24h AS t,
+         CASE WHEN 0.6 * yard_yard_utilization_ratio + 0.4 * least(yard_avg_truck_wait_min / 100.0, 1.0) < 0.4
+              THEN 0 WHEN 0.6 * yard_yard_utilization_ratio + 0.4 * least(yard_avg_truck_wait_min / 100.0, 1.0) < 0.7
+              THEN 1 ELSE 2 END AS p
+       FROM features WHERE yard_yard_utilization_ratio IS NOT NULL AND yard_avg_truck_wait_min IS NOT NULL)"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {EVALUATION_ROWS_CTE},
+grid AS (SELECT t.true_class, p.pred_class FROM range(3) t(true_class), range(3) p(pred_class))
+SELECT CAST(g.true_class AS INTEGER) AS true_class, CAST(g.pred_class AS INTEGER) AS pred_class,
+  count(ev.t) AS n
+FROM grid g LEFT JOIN ev ON ev.t = g.true_class AND ev.p = g.pred_class GROUP BY 1, 2"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {FEATURES},
+c AS (SELECT delay_risk_24h AS class, count(*) AS n FROM features WHERE split = 'train' GROUP BY 1)
+SELECT CAST(class AS INTEGER) AS class, n, (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS weight FROM c"""
+
+REGRESSION_ERRORS_SQL = f"""WITH {FEATURES},
+t AS (SELECT a.port_call_id, s.interp AS wait_time_24h, a.berth_wait_hrs FROM f_rows a
+      LEFT JOIN fbw_spine s ON s.h = least(CAST(floor((2 * a.us + 3600000000 - 1) / 7200000000) AS BIGINT),
+                                           (SELECT lh FROM f_last)) + 24),
+e AS (SELECT f.split, t.wait_time_24h - t.berth_wait_hrs AS err FROM features f JOIN t USING (port_call_id)
+      WHERE t.wait_time_24h IS NOT NULL AND t.berth_wait_hrs IS NOT NULL)
+SELECT split, count(*) AS rows, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse FROM e GROUP BY 1
+UNION ALL SELECT 'all', count(*), avg(abs(err)), sqrt(avg(err * err)) FROM e"""

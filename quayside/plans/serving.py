@@ -65,14 +65,12 @@ def latest_predictions(spark: SparkSession, base_dir: str, n: int = 100, start=N
 
 def serving_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day: predictions, share high risk, mean utilisation, wait and class."""
-    yard = PortData(spark, base_dir).yard()
-    s = heuristic_scores(yard).join(yard.select("timestamp", "yard_utilization_ratio", "avg_truck_wait_min"),
-                                    "timestamp")
+    s = scored_readings(PortData(spark, base_dir).yard())
     return s.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count("*").alias("predictions"),
-        (F.count(F.when(F.col("predicted_risk_class") == 2, 1)) * 100.0 / F.count("*")).alias("pct_high_risk"),
-        F.avg("yard_utilization_ratio").alias("avg_util"), F.avg("avg_truck_wait_min").alias("avg_wait"),
-        F.avg("predicted_risk_class").alias("avg_risk_class"))
+        (F.count(F.when(F.col("risk") == 2, 1)) * 100.0 / F.count("*")).alias("pct_high_risk"),
+        F.avg("util").alias("avg_util"), F.avg("wait").alias("avg_wait"),
+        F.avg("risk").alias("avg_risk_class"))
 
 
 def risk_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,7 +159,7 @@ def weather_payload_skips(spark: SparkSession, base_dir: str) -> DataFrame:
     return skipped_payloads(first_per_key(raw, ["payload_id"]).drop(ORDER))
 
 
-# Reference SQL (DuckDB, feeds registered as views) ---------------------------
+# Expected-result SQL (DuckDB, feeds registered as views) ---------------------------
 
 RISK_BY_HOUR_SQL = f"""WITH {YARD_CLEAN},{YARD_SCORED}
 SELECT CAST(hour("timestamp") AS INTEGER) AS hour, count(*) FILTER (WHERE risk = 0) AS low,

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL over the same tables."""
+"""Comparison of Spark results with DuckDB expected-result SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -90,4 +90,4 @@ def assert_same(spark_rows: list[dict], ref_rows: list[dict], key: list[str] | N
                 break
         if len(bad) > 5:
             break
-    assert not bad, f"mismatches (column, key, spark, reference): {bad}"
+    assert not bad, f"mismatches (column, key, spark, expected): {bad}"

@@ -1,4 +1,4 @@
-"""Domain formulas on hand-made rows, and laws of queries without reference SQL."""
+"""Domain formulas on hand-made rows, and laws of queries without expected-result SQL."""
 
 from __future__ import annotations
 
