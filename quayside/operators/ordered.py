@@ -74,27 +74,20 @@ def _null_of(df: DataFrame, expr) -> F.Column:
     return F.lit(None).cast(df.select(expr).schema[0].dataType)
 
 
-def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.Column, *,
-                right_cols: Sequence[str], prefix: str = "", tolerance_us: int | None = None,
-                direction: str = "nearest", right_order: str | None = None,
-                matched_time_as: str | None = None, target_rows: int = TARGET_ROWS,
-                splits: list[float] | None = None) -> DataFrame:
-    """Attach to each left row the right row nearest in time.
-
-    ``left_t``/``right_t`` are microsecond columns. Ties in distance go to the
-    earlier right row; right rows sharing a time reduce to the first by
-    ``right_order`` (else any). ``direction='backward'`` keeps only right rows
-    at or before the left time. Within ``tolerance_us`` (inclusive) when
-    given. Left rows with a null time, or without a match, get nulls.
-    Right columns are added as ``prefix + name``; the matched right time in
-    microseconds is added as ``matched_time_as`` when named.
+def asof_instants(instants: DataFrame, right: DataFrame, right_t: F.Column, *, right_cols: Sequence[str],
+                  prefix: str = "", tolerance_us: int | None = None, direction: str = "nearest",
+                  right_order: str | None = None, matched_time_as: str | None = None,
+                  target_rows: int = TARGET_ROWS, splits: list[float] | None = None) -> DataFrame:
+    """Nearest right row for each distinct instant ``_t`` (microseconds, not null).
 
-    The left input appears once in the plan, so lookups can be chained.
-    ``splits`` (from ``bucket_splits`` over the same time axis) can be shared
-    by chained lookups so no planning job runs per lookup.
+    Ties in distance go to the earlier right row; right rows sharing a time
+    reduce to the first by ``right_order`` (else any). ``direction='backward'``
+    keeps right rows at or before the instant only. ``tolerance_us`` is
+    inclusive. Returns ``_t`` plus ``prefix + name`` right columns (and the
+    matched right time when ``matched_time_as`` is named). Both sides hold at
+    most one row per instant, so no instant can overload a window partition.
     """
-    spark = left.sparkSession
-    lcols = left.columns
+    spark = instants.sparkSession
     rnames = [f"{prefix}{c}" for c in right_cols]
     r = right.select(right_t.alias("_t"), *right_cols,
                      *([right_order] if right_order else [])).where(F.col("_t").isNotNull())
@@ -104,13 +97,11 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
         r = r.groupBy("_t").agg(F.first(F.struct(*right_cols)).alias("_R"))
     r = r.select("_t", F.lit(0).alias("_k"), F.struct(
         *[F.col(f"_R.{c}").alias(n) for c, n in zip(right_cols, rnames)]).alias("_R"))
-    l_rows = left.select(left_t.alias("_t"), F.lit(1).alias("_k"),
-                         F.struct(*[F.col(c) for c in lcols]).alias("_L"))
-    u = (l_rows.withColumn("_R", _null_of(r, F.col("_R")))
-         .unionByName(r.withColumn("_L", _null_of(l_rows, F.col("_L")))))
+    q = instants.select("_t", F.lit(1).alias("_k"))
+    u = q.withColumn("_R", _null_of(r, F.col("_R"))).unionByName(r)
     if splits is None:
         splits = bucket_splits(u, "_t", target_rows)
-    u = apply_buckets(u, "_t", splits, spread_nulls=F.col("_L"))
+    u = apply_buckets(u, "_t", splits)
     # Both directions use running frames (incremental in Spark); "next" runs
     # over the reversed order instead of an unbounded-following frame, which
     # Spark would re-aggregate for every row.
@@ -119,7 +110,7 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
     down = Window.partitionBy(BUCKET).orderBy(F.desc("_t"), "_k") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cand = F.when(F.col("_k") == 0, F.struct(F.col("_t").alias("t"), F.col("_R").alias("r")))
-    x = u.select(BUCKET, "_t", "_k", "_L",
+    x = u.select(BUCKET, "_t", "_k",
                  F.last(cand, ignorenulls=True).over(up).alias("_p"),
                  F.last(cand, ignorenulls=True).over(down).alias("_n")
                  ).where(F.col("_k") == 1)
@@ -127,12 +118,11 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
         BUCKET, F.struct(F.col("_t").alias("t"), F.col("_R").alias("r")).alias("c"))
     summary = rt.groupBy(BUCKET).agg(F.max_by("c", "c.t").alias("last"),
                                      F.min_by("c", "c.t").alias("first"))
-    wb = Window.orderBy(BUCKET)
     carry = (spark.range(len(splits) - 1).select(F.col("id").cast("int").alias(BUCKET))
              .join(summary, BUCKET, "left")
              .select(BUCKET,
                      F.last("last", ignorenulls=True).over(
-                         wb.rowsBetween(Window.unboundedPreceding, -1)).alias("cp"),
+                         Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)).alias("cp"),
                      F.last("first", ignorenulls=True).over(
                          Window.orderBy(F.desc(BUCKET)).rowsBetween(Window.unboundedPreceding, -1))
                      .alias("cn")))
@@ -149,11 +139,32 @@ def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.
         dist = F.when(use_prev, dp).otherwise(dn)
     if tolerance_us is not None:
         chosen = F.when(dist <= tolerance_us, chosen)
-    chosen = F.when(F.col("_t").isNotNull(), chosen)
-    x = x.select("_L", chosen.alias("_c"))
+    x = x.select("_t", chosen.alias("_c"))
     extra = [F.col("_c.t").alias(matched_time_as)] if matched_time_as else []
-    return x.select(*[F.col(f"_L.{c}").alias(c) for c in lcols],
-                    *[F.col(f"_c.r.{n}").alias(n) for n in rnames], *extra)
+    return x.select("_t", *[F.col(f"_c.r.{n}").alias(n) for n in rnames], *extra)
+
+
+def asof_lookup(left: DataFrame, right: DataFrame, left_t: F.Column, right_t: F.Column, *,
+                right_cols: Sequence[str], prefix: str = "", tolerance_us: int | None = None,
+                direction: str = "nearest", right_order: str | None = None,
+                matched_time_as: str | None = None, target_rows: int = TARGET_ROWS,
+                splits: list[float] | None = None) -> DataFrame:
+    """Attach to each left row the right row nearest in time (see ``asof_instants``).
+
+    ``left_t``/``right_t`` are microsecond columns. The ordered work runs on
+    the distinct left instants; the answers are joined back to the left rows
+    with an equi-join on the instant (a hot instant is split by adaptive
+    skew handling there). Left rows with a null time, or without a match,
+    get nulls.
+    """
+    keyed = left.withColumn("_lt", left_t)
+    instants = keyed.select(F.col("_lt").alias("_t")).where(F.col("_t").isNotNull()).distinct()
+    got = asof_instants(instants, right, right_t, right_cols=right_cols, prefix=prefix,
+                        tolerance_us=tolerance_us, direction=direction, right_order=right_order,
+                        matched_time_as=matched_time_as, target_rows=target_rows, splits=splits)
+    out = keyed.join(got.withColumnRenamed("_t", "_lt"), "_lt", "left")
+    rnames = [f"{prefix}{c}" for c in right_cols] + ([matched_time_as] if matched_time_as else [])
+    return out.select(*left.columns, *rnames)
 
 
 def previous_row(df: DataFrame, time_col: str, tie_cols: Sequence[str],
@@ -219,12 +230,20 @@ def trailing_stats(df: DataFrame, time_col: str, value_cols: Sequence[str],
                          F.col("_t"), right_cols=sums, prefix="o_", direction="backward",
                          splits=splits)
     outs = []
+    eps = 2.220446049250313e-16
     for i, c in enumerate(value_cols):
         n = F.col(f"n{i}") - F.coalesce(F.col(f"o_n{i}"), F.lit(0))
-        s = F.col(f"s{i}") - F.coalesce(F.col(f"o_s{i}"), F.lit(0.0))
-        q = F.col(f"q{i}") - F.coalesce(F.col(f"o_q{i}"), F.lit(0.0))
+        s_hi, s_lo = F.col(f"s{i}"), F.coalesce(F.col(f"o_s{i}"), F.lit(0.0))
+        q_hi, q_lo = F.col(f"q{i}"), F.coalesce(F.col(f"o_q{i}"), F.lit(0.0))
+        s, q = s_hi - s_lo, q_hi - q_lo
         mean = F.when(n > 0, mom[c][0] + s / n)
-        var = F.when(n > 1, F.greatest(F.lit(0.0), (q - s * s / n) / (n - 1)))
+        num = q - s * s / n
+        # Rounding noise of the differenced prefix sums; a numerator inside it
+        # cannot be told from zero (all values in the frame equal).
+        noise = F.lit(8 * eps) * (F.abs(q_hi) + F.abs(q_lo)
+                                  + 2 * F.abs(s) * (F.abs(s_hi) + F.abs(s_lo)) / n)
+        num = F.when(num <= noise, F.lit(0.0)).otherwise(num)
+        var = F.when(n > 1, num / (n - 1))
         outs.append((names[c], n, mean, F.sqrt(var)))
     per = looked.select(time_col, "_w", *[F.struct(nn.alias("n"), m.alias("mean"), sd.alias("std"))
                                           .alias(nm) for nm, nn, m, sd in outs])

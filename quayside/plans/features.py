@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from quayside.functions.exprs import HOUR_MICROS, micros
 from quayside.operators.dedup import first_per_key
 from quayside.operators.hourly import future_values, hourly_series
-from quayside.operators.ordered import (asof_lookup, bucket_splits, global_row_number, previous_row,
-                                       trailing_stats)
+from quayside.operators.ordered import (asof_instants, asof_lookup, bucket_splits, global_row_number,
+                                       previous_row, trailing_stats)
 from quayside.operators.stats import exact_quantiles, moments, zscore
 from quayside.plans.context import PortData
 from quayside.plans.oracle_ctes import ALIGNED, FEATURES, WEATHER_CLEAN, YARD_CLEAN, hourly_interpolation
@@ -38,26 +38,27 @@ TRAILING_HOURS = [24, 48, 72]
 
 def align_calls(calls: DataFrame, cranes: DataFrame, yard: DataFrame, weather: DataFrame) -> DataFrame:
     """Nearest crane spell, yard reading and weather reading per call (by berth_start)."""
-    left = calls.select("port_call_id", "vessel_id", "berth_start", "berth_wait_hrs", "turnaround_hrs")
-    t = micros("berth_start")
+    left = calls.select("port_call_id", "vessel_id", "berth_start", "berth_wait_hrs", "turnaround_hrs") \
+        .withColumn("_t", micros("berth_start"))
     hour = HOUR_MICROS
-    # One set of bucket boundaries for the whole chain, from all four time axes.
-    axis = (left.select(t.alias("_t"))
-            .unionByName(cranes.select(micros("operation_start").alias("_t")))
+    instants = left.select("_t").where(F.col("_t").isNotNull()).distinct()
+    # One set of bucket boundaries for all three lookups, from all four time axes.
+    axis = (instants.unionByName(cranes.select(micros("operation_start").alias("_t")))
             .unionByName(yard.select(micros("timestamp").alias("_t")))
             .unionByName(weather.select(micros("timestamp").alias("_t"))))
     splits = bucket_splits(axis, "_t")
-    a = asof_lookup(left, cranes, t, micros("operation_start"),
-                    right_cols=["operation_start", "containers_handled", "crane_hours"],
-                    prefix="crane_", tolerance_us=2 * hour, right_order=ORDER, splits=splits)
-    a = asof_lookup(a, yard, t, micros("timestamp"),
-                    right_cols=["timestamp", "yard_utilization_ratio", "avg_truck_wait_min",
-                                "congestion_index"],
-                    prefix="yard_", tolerance_us=2 * hour, right_order=ORDER, splits=splits)
-    a = asof_lookup(a, weather, t, micros("timestamp"),
-                    right_cols=["timestamp", "wind_speed_mps", "wave_height_m", "rainfall_mm",
-                                "visibility_km", "temperature_c"],
-                    prefix="wx_", tolerance_us=3 * hour, right_order=ORDER, splits=splits)
+    crane = asof_instants(instants, cranes, micros("operation_start"),
+                          right_cols=["operation_start", "containers_handled", "crane_hours"],
+                          prefix="crane_", tolerance_us=2 * hour, right_order=ORDER, splits=splits)
+    yard_m = asof_instants(instants, yard, micros("timestamp"),
+                           right_cols=["timestamp", "yard_utilization_ratio", "avg_truck_wait_min",
+                                       "congestion_index"],
+                           prefix="yard_", tolerance_us=2 * hour, right_order=ORDER, splits=splits)
+    wx = asof_instants(instants, weather, micros("timestamp"),
+                       right_cols=["timestamp", "wind_speed_mps", "wave_height_m", "rainfall_mm",
+                                   "visibility_km", "temperature_c"],
+                       prefix="wx_", tolerance_us=3 * hour, right_order=ORDER, splits=splits)
+    a = left.join(crane, "_t", "left").join(yard_m, "_t", "left").join(wx, "_t", "left")
     return a.select(*ALIGNED_COLUMNS)
 
 
