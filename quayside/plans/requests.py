@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import first_per_key
 from quayside.plans.context import PortData
-from quayside.sources.feeds import ORDER
 from quayside.plans.oracle_ctes import OPT_REQUESTS
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.exprs import (argmax3, fixed_probability, micros, risk_class, risk_label,
+from quayside.functions.exprs import (argmax3, fixed_probability, risk_class, risk_label,
                                       risk_score)
 from quayside.operators.ordered import rank_in_order
 from quayside.operators.stats import exact_quantiles
