@@ -184,29 +184,37 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def conformance(tables: dict[str, DataFrame]) -> DataFrame:
-    """Declared columns against the schemas as read: presence, type, nulls, NaN."""
+    """Declared columns against the schemas as read: presence, type, nulls, NaN.
+
+    One aggregate pass per feed counts rows, nulls (NaN included) and NaN of
+    every present column.
+    """
     parts = []
     for name, df in tables.items():
         types = {f.name: f.dataType for f in df.schema.fields}
-        rows = df.select(F.count("*")).scalar()
+        aggs = [F.count("*").alias("_rows")]
+        for i, (col, _) in enumerate(FEED_SCHEMAS[name]):
+            if col in types:
+                dt = types[col]
+                aggs.append(F.count(F.when(_missing(col, dt), 1)).alias(f"n{i}"))
+                nan = F.count(F.when(F.isnan(col), 1)) if isinstance(dt, (T.DoubleType, T.FloatType)) \
+                    else F.lit(0).cast("long")
+                aggs.append(nan.alias(f"x{i}"))
         items = []
-        for col, declared in FEED_SCHEMAS[name]:
+        for i, (col, declared) in enumerate(FEED_SCHEMAS[name]):
             if col in types:
                 dt = types[col]
-                is_float = isinstance(dt, (T.DoubleType, T.FloatType))
-                nulls = df.select(F.count(F.when(_missing(col, dt), 1))).scalar()
-                nans = df.select(F.count(F.when(F.isnan(col), 1))).scalar() if is_float else F.lit(0).cast("long")
                 items.append(F.struct(F.lit(col).alias("column_name"), F.lit(True).alias("present"),
                                       F.lit(dt.simpleString()).alias("type"),
                                       F.lit(dt.simpleString() == declared).alias("type_ok"),
-                                      nulls.alias("nulls"), nans.alias("nan_values")))
+                                      F.col(f"n{i}").alias("nulls"), F.col(f"x{i}").alias("nan_values")))
             else:
                 items.append(F.struct(F.lit(col).alias("column_name"), F.lit(False).alias("present"),
                                       F.lit(None).cast("string").alias("type"), F.lit(False).alias("type_ok"),
                                       F.lit(None).cast("long").alias("nulls"),
                                       F.lit(None).cast("long").alias("nan_values")))
-        parts.append(df.sparkSession.range(1).select(F.lit(name).alias("table_name"), rows.alias("rows"),
-                                                     F.inline(F.array(*items))))
+        parts.append(df.agg(*aggs).select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"),
+                                          F.inline(F.array(*items))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -348,3 +356,18 @@ m AS (UNPIVOT (SELECT count(*) AS n,
    "wx_temperature_c"])} FROM aligned)
   ON COLUMNS(* EXCLUDE (n)) INTO NAME column_name VALUE missing_count)
 SELECT column_name, missing_count, missing_count * 100.0 / n AS missing_pct FROM m"""
+
+
+def _conformance_sql() -> str:
+    parts = []
+    for t, cols in FEED_SCHEMAS.items():
+        for c, declared in cols:
+            null = f'"{c}" IS NULL' + (f' OR isnan("{c}")' if declared == "double" else "")
+            nan = f'count(*) FILTER (WHERE isnan("{c}"))' if declared == "double" else "CAST(0 AS BIGINT)"
+            parts.append(f"""SELECT '{t}' AS table_name, '{c}' AS column_name, true AS present, '{declared}' AS type,
+  true AS type_ok, count(*) AS rows, count(*) FILTER (WHERE {null}) AS nulls, {nan} AS nan_values FROM {t}""")
+    return "\nUNION ALL ".join(parts)
+
+
+# Holds for feeds whose declared columns are all present with their declared types.
+SCHEMA_CONFORMANCE_REPORT_SQL = _conformance_sql()

@@ -76,3 +76,20 @@ def replace_partition(df: DataFrame, path: str, partition_col: str) -> str:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     return path
+
+
+# Impact documents are stored either nested under "impact" or at the top level.
+IMPACT_SCHEMA = (
+    "impact struct<before: map<string, double>, after: map<string, double>, improvements: map<string, double>>, "
+    "before map<string, double>, after map<string, double>, improvements map<string, double>, "
+    "run_id string")
+
+
+def read_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Read impact documents of either layout into before / after / improvements maps."""
+    from pyspark.sql import functions as F
+    df = spark.read.schema(IMPACT_SCHEMA).json(path)
+    return df.select("run_id",
+                     F.coalesce(F.col("impact.before"), F.col("before")).alias("before"),
+                     F.coalesce(F.col("impact.after"), F.col("after")).alias("after"),
+                     F.coalesce(F.col("impact.improvements"), F.col("improvements")).alias("improvements"))
