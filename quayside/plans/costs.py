@@ -15,6 +15,7 @@ from quayside.operators.dedup import first_per_key
 from quayside.plans.context import PortData
 from quayside.sources.feeds import ORDER
 from quayside.plans.oracle_ctes import YARD_CLEAN, YARD_SCORED
+from quayside.plans.requests import OPTIMIZATION_REQUEST_BATCH_SQL_BASE
 
 DEFAULT_FUEL_USD_PER_HOUR = 3000.0
 DEFAULT_CO2_KG_PER_HOUR = 500.0
@@ -175,3 +176,20 @@ SELECT *, estimated_delay_hours * 3000 AS fuel_cost_usd,
     ELSE 0.0 END + 2000 * estimated_delay_hours AS total_delay_cost_usd,
   estimated_delay_hours * 500 / 1000 AS co2_emission_tonnes
 FROM h"""
+
+
+OPTIMIZATION_COST_IMPACT_SQL = f"""WITH b AS ({OPTIMIZATION_REQUEST_BATCH_SQL_BASE}),
+h AS (SELECT request_id,
+        (CASE trunc(risk) WHEN 0 THEN 0.25 WHEN 1 THEN 1.25 WHEN 2 THEN 3.0 ELSE 1.5 * risk END) * twh / 24.0 AS bh,
+        (CASE trunc(after_risk) WHEN 0 THEN 0.25 WHEN 1 THEN 1.25 WHEN 2 THEN 3.0 ELSE 1.5 * after_risk END)
+          * twh / 24.0 AS ah
+      FROM b WHERE status <> 'infeasible'),
+t AS (SELECT *, 3000 * bh + CASE WHEN bh > 2 THEN 5000 * (bh - 2) ELSE 0 END + 2000 * bh AS bt,
+        3000 * ah + CASE WHEN ah > 2 THEN 5000 * (ah - 2) ELSE 0 END + 2000 * ah AS at_, 0.5 * bh AS bc,
+        0.5 * ah AS ac FROM h)
+SELECT request_id, CAST(bh AS DOUBLE) AS before_delay_hours, CAST(ah AS DOUBLE) AS after_delay_hours,
+  CAST(bt AS DOUBLE) AS before_total_cost_usd, CAST(at_ AS DOUBLE) AS after_total_cost_usd,
+  CAST(bt - at_ AS DOUBLE) AS cost_saved_usd, CAST(bc - ac AS DOUBLE) AS co2_saved_tonnes,
+  CAST((bt - at_) / greatest(0.1, bt) * 100 AS DOUBLE) AS cost_reduction_pct,
+  CAST((bc - ac) / greatest(0.1, bc) * 100 AS DOUBLE) AS co2_reduction_pct
+FROM t"""

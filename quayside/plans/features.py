@@ -312,3 +312,45 @@ FROM d"""
 
 
 DELAY_RISK_FEATURE_TABLE_SQL = f"WITH {FEATURES} SELECT * FROM features"
+
+
+CONGESTION_SCORE_LEVEL_SQL = f"""WITH {ALIGNED},
+z AS (SELECT port_call_id,
+  (yard_congestion_index - avg(yard_congestion_index) OVER ()) / coalesce(nullif(stddev_pop(yard_congestion_index) OVER (), 0), 1)
+  + (yard_yard_utilization_ratio - avg(yard_yard_utilization_ratio) OVER ())
+    / coalesce(nullif(stddev_pop(yard_yard_utilization_ratio) OVER (), 0), 1)
+  + (berth_wait_hrs - avg(berth_wait_hrs) OVER ()) / coalesce(nullif(stddev_pop(berth_wait_hrs) OVER (), 0), 1)
+  AS congestion_score FROM aligned)
+SELECT port_call_id, congestion_score, CASE WHEN congestion_score IS NULL THEN NULL WHEN congestion_score <= 0
+  THEN 'Low' WHEN congestion_score <= 1 THEN 'Medium' ELSE 'High' END AS congestion_level FROM z"""
+
+FUTURE_CONGESTION_LEVEL_SQL = f"""WITH {YARD_CLEAN},
+{hourly_interpolation("yard_clean", '"timestamp"', "congestion_index", "ci")},
+lh AS (SELECT max(h) AS lh FROM ci_spine),
+st AS (SELECT avg(congestion_index) AS m, coalesce(nullif(stddev_pop(congestion_index), 0), 1) AS s FROM yard_clean),
+r AS (SELECT y."timestamp", y.congestion_index, f.interp AS future_congestion
+      FROM yard_clean y, lh LEFT JOIN ci_spine f ON f.h = least(CAST(floor((2 * epoch_us(y."timestamp") + 3600000000 - 1)
+                                                                     / 7200000000) AS BIGINT), lh.lh) + 24)
+SELECT "timestamp", congestion_index, future_congestion,
+  CASE WHEN future_congestion IS NULL THEN NULL WHEN future_congestion <= m - 0.5 * s THEN 'Low'
+       WHEN future_congestion <= m + 0.5 * s THEN 'Medium' ELSE 'High' END AS future_congestion_level
+FROM r, st"""
+
+VESSEL_AIS_ENRICHMENT_SQL = f"""WITH {ALIGNED},
+ais AS ({{ais}}), ves AS ({{ves}})
+SELECT a.*, time_bucket(INTERVAL 1 HOUR, a.berth_start) AS time_window,
+  {", ".join(f"coalesce(x.{c}, 0) AS {c}" for c in ["ais_speed_knots_mean", "ais_speed_knots_std",
+   "ais_eta_hours_mean", "ais_eta_hours_min", "ais_eta_hours_max", "ais_mmsi_nunique"])},
+  {", ".join(f"coalesce(v.{c}, 0) AS {c}" for c in ["vessel_arrival_delay_hours_mean",
+   "vessel_arrival_delay_hours_std", "vessel_arrival_delay_hours_count", "vessel_turnaround_hours_mean",
+   "vessel_turnaround_hours_std", "vessel_gross_tonnage_mean", "vessel_gross_tonnage_sum",
+   "vessel_length_overall_m_mean", "vessel_length_overall_m_max", "vessel_berth_id_nunique",
+   "vessel_vessel_type_Container_sum", "vessel_vessel_type_Tanker_sum", "vessel_vessel_type_Bulk_sum"])}
+FROM aligned a LEFT JOIN ais x ON x.time_window = time_bucket(INTERVAL 1 HOUR, a.berth_start)
+LEFT JOIN ves v ON v.time_window = time_bucket(INTERVAL 1 HOUR, a.berth_start)"""
+
+
+def _enrichment_sql() -> str:
+    from quayside.plans.enrichment import AIS_HOURLY_AGGREGATE_SQL, VESSEL_HOURLY_AGGREGATE_SQL
+    return VESSEL_AIS_ENRICHMENT_SQL.replace("{ais}", AIS_HOURLY_AGGREGATE_SQL).replace(
+        "{ves}", VESSEL_HOURLY_AGGREGATE_SQL.replace("WITH ", "WITH ", 1))

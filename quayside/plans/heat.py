@@ -170,3 +170,14 @@ SELECT "timestamp",
   nullif((x1 IS NOT NULL)::INT + (x2 IS NOT NULL)::INT + (x3 IS NOT NULL)::INT + (x4 IS NOT NULL)::INT
          + (x5 IS NOT NULL)::INT, 0) AS severity
 FROM s"""
+
+
+HEAT_SUMMARY_SQL = f"""WITH {YARD_CLEAN},
+c AS (SELECT isodow("timestamp") AS wd, hour("timestamp") AS hr, avg(yard_utilization_ratio) AS mu
+      FROM yard_clean WHERE yard_utilization_ratio IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT hr, avg(mu) AS cm FROM c GROUP BY 1),
+w AS (SELECT CAST(hour("timestamp") AS INTEGER) AS hr, avg(avg_truck_wait_min) AS mw FROM yard_clean
+      WHERE avg_truck_wait_min IS NOT NULL GROUP BY 1)
+SELECT (SELECT max(mu) FROM c) AS util_max, (SELECT min(mu) FROM c) AS util_min, (SELECT avg(cm) FROM h) AS util_mean,
+  (SELECT max(mw) FROM w) AS wait_max, (SELECT min(mw) FROM w) AS wait_min, (SELECT avg(mw) FROM w) AS wait_mean,
+  (SELECT hr FROM w ORDER BY mw DESC, hr LIMIT 1) AS peak_wait_hour"""

@@ -371,3 +371,34 @@ def _conformance_sql() -> str:
 
 # Holds for feeds whose declared columns are all present with their declared types.
 SCHEMA_CONFORMANCE_REPORT_SQL = _conformance_sql()
+
+
+ALIGNED_NUMERIC = ["berth_wait_hrs", "turnaround_hrs", "crane_containers_handled", "crane_crane_hours",
+                   "yard_yard_utilization_ratio", "yard_avg_truck_wait_min", "yard_congestion_index",
+                   "wx_wind_speed_mps", "wx_wave_height_m", "wx_rainfall_mm", "wx_visibility_km", "wx_temperature_c"]
+
+DESCRIBE_COLUMNS_SQL = f"""WITH {ALIGNED}
+""" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,
+  CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.05) AS p05, quantile_cont({c}, 0.25) AS p25,
+  quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, quantile_cont({c}, 0.95) AS p95,
+  CAST(max({c}) AS DOUBLE) AS max FROM aligned""" for c in ALIGNED_NUMERIC)
+
+CORRELATION_MATRIX_SQL = f"""WITH {ALIGNED}
+""" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+  CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2
+         OR coalesce(var_pop({a}) FILTER (WHERE {b} IS NOT NULL), 0) <= 1e-12 * avg({a} * {a}) FILTER (WHERE {b} IS NOT NULL)
+         OR coalesce(var_pop({b}) FILTER (WHERE {a} IS NOT NULL), 0) <= 1e-12 * avg({b} * {b}) FILTER (WHERE {a} IS NOT NULL)
+       THEN NULL ELSE {"1.0" if a == b else f"corr({a}, {b})"} END AS corr FROM aligned"""
+    for a in ALIGNED_NUMERIC for b in ALIGNED_NUMERIC)
+
+DATASET_PROFILE_SQL = f"""WITH {ALIGNED}
+SELECT count(*) AS rows, 18 AS columns, 12 AS numeric_columns, 2 AS categorical_columns,
+  sum({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in ["port_call_id", "vessel_id", "berth_start",
+   "crane_operation_start", "yard_timestamp", "wx_timestamp"] + ALIGNED_NUMERIC)}) AS missing_cells,
+  sum({" + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in ["port_call_id", "vessel_id", "berth_start",
+   "crane_operation_start", "yard_timestamp", "wx_timestamp"] + ALIGNED_NUMERIC)}) * 100.0 / (count(*) * 18)
+    AS missing_pct,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM aligned)) AS duplicate_rows
+FROM aligned"""

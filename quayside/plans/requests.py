@@ -288,7 +288,7 @@ SELECT request_id, 'crane_deployment' AS scenario, p AS proposed_cranes, u2 AS p
 FROM f"""
 
 
-OPTIMIZATION_REQUEST_BATCH_SQL = f"""WITH {OPT_REQUESTS},
+OPTIMIZATION_REQUEST_BATCH_SQL_BASE = f"""WITH {OPT_REQUESTS},
 v AS (SELECT request_id, current_yard_utilization AS u, risk AS r, min_cranes, max_cranes, safe_util, max_util,
         twh FROM opt_valid WHERE reject_reason IS NULL),
 a AS (SELECT *, least(2, floor(r) + 1) AS mr, CAST(greatest(1, floor(twh / 6)) AS INTEGER) AS n_windows FROM v),
@@ -301,5 +301,16 @@ SELECT request_id, n_windows, CASE WHEN infeasible THEN 'infeasible' ELSE 'optim
   CASE WHEN NOT infeasible THEN target END AS recommended_yard_util,
   CASE WHEN NOT infeasible THEN r * (1 - target / greatest(0.01, u)) END AS expected_risk_reduction,
   CASE WHEN NOT infeasible THEN r - r * (1 - target / greatest(0.01, u)) END AS after_risk,
-  CAST(CASE WHEN NOT infeasible THEN n_windows * cranes END AS INTEGER) AS total_cranes
+  CAST(CASE WHEN NOT infeasible THEN n_windows * cranes END AS INTEGER) AS total_cranes, r AS risk, twh
 FROM b"""
+
+OPTIMIZATION_REQUEST_BATCH_SQL = f"""SELECT * EXCLUDE (risk, twh) FROM ({OPTIMIZATION_REQUEST_BATCH_SQL_BASE})"""
+
+
+SCENARIO_COMPARISON_SQL = f"""WITH b AS ({BERTH_SCENARIO_SQL}), c AS ({CRANE_SCENARIO_SQL}),
+u AS (SELECT request_id, scenario, proposed_cranes, net_benefit_usd, recommendation FROM b
+      UNION ALL SELECT request_id, scenario, proposed_cranes, net_benefit_usd, recommendation FROM c)
+SELECT *, CAST(row_number() OVER (PARTITION BY request_id ORDER BY net_benefit_usd DESC, scenario,
+                                  proposed_cranes) AS INTEGER) AS rank,
+  row_number() OVER (PARTITION BY request_id ORDER BY net_benefit_usd DESC, scenario, proposed_cranes) = 1 AS best
+FROM u"""

@@ -298,3 +298,23 @@ e AS (SELECT f.split, t.wait_time_24h - t.berth_wait_hrs AS err FROM features f
       WHERE t.wait_time_24h IS NOT NULL AND t.berth_wait_hrs IS NOT NULL)
 SELECT split, count(*) AS rows, avg(abs(err)) AS mae, sqrt(avg(err * err)) AS rmse FROM e GROUP BY 1
 UNION ALL SELECT 'all', count(*), avg(abs(err)), sqrt(avg(err * err)) FROM e"""
+
+
+CLASSIFICATION_METRICS_SQL = f"""WITH {EVALUATION_ROWS_CTE},
+pc AS (SELECT c, count(*) FILTER (WHERE t = c AND p = c) AS tp, count(*) FILTER (WHERE p = c) AS np,
+         count(*) FILTER (WHERE t = c) AS nt FROM ev, range(3) r(c) GROUP BY c),
+m AS (SELECT c, CASE WHEN np = 0 THEN 0.0 ELSE tp / np END AS pr, CASE WHEN nt = 0 THEN 0.0 ELSE tp / nt END AS rc,
+        nt FROM pc),
+f AS (SELECT *, CASE WHEN pr + rc = 0 THEN 0.0 ELSE 2 * pr * rc / (pr + rc) END AS f1 FROM m),
+tot AS (SELECT count(*) AS n, count(*) FILTER (WHERE t = p) AS ok FROM ev)
+SELECT CAST(c AS VARCHAR) AS label, pr AS precision, rc AS recall, f1, nt AS support FROM f
+UNION ALL SELECT 'macro', avg(pr), avg(rc), avg(f1), (SELECT n FROM tot) FROM f
+UNION ALL SELECT 'weighted', sum(pr * nt) / (SELECT n FROM tot), sum(rc * nt) / (SELECT n FROM tot),
+  sum(f1 * nt) / (SELECT n FROM tot), (SELECT n FROM tot) FROM f
+UNION ALL SELECT 'accuracy', ok / n, ok / n, ok / n, n FROM tot"""
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {FEATURES},{YARD_SCORED},
+l AS (SELECT 'label' AS kind, split, delay_risk_24h AS class, count(*) AS n FROM features GROUP BY 2, 3),
+p AS (SELECT 'predicted' AS kind, 'all' AS split, risk AS class, count(*) AS n FROM yard_risk GROUP BY 3),
+u AS (SELECT * FROM l UNION ALL SELECT * FROM p)
+SELECT kind, split, CAST(class AS INTEGER) AS class, n, n / sum(n) OVER (PARTITION BY kind, split) AS share FROM u"""

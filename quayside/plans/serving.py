@@ -209,3 +209,34 @@ r AS (SELECT payload_id, received_at, CASE WHEN is_a THEN 'A' ELSE 'B' END AS la
              ELSE coalesce(CAST(b->>'$.current.precip_mm' AS DOUBLE), 0.0) END AS rainfall_mm
       FROM k WHERE is_a OR has_current)
 SELECT *, greatest(0.5, least(4.0, 0.3 * wind_speed_kmh / 3.6)) AS wave_height_m FROM r"""
+
+
+DECISIONS_MATCHED_CTE = f"""{YARD_CLEAN},{YARD_SCORED},
+win AS (SELECT CAST(floor((us - min(us) OVER ()) / (24 * 3600e6)) AS INTEGER) AS window_id, * FROM yard_risk),
+summary AS (SELECT window_id, avg(u) AS cu, avg(risk) AS cr, max(risk) AS mr FROM win GROUP BY window_id),
+recs AS (SELECT window_id, cr AS current_delay_risk,
+           CAST(CASE WHEN 10 * cr <= 0 THEN 0.56 WHEN 10 * cr <= 50 THEN 0.80 ELSE 0.95 END AS DOUBLE)
+             AS recommended_yard_util,
+           CASE WHEN mr >= 2 THEN 4 ELSE 2 END AS recommended_cranes FROM summary),
+origin AS (SELECT min(us) AS o FROM yard_risk),
+d AS (SELECT decision_id, lower(regexp_replace(decision_type, '^\\s+|\\s+$', '', 'g')) AS decision_type,
+        lower(regexp_replace(approval_status, '^\\s+|\\s+$', '', 'g')) AS approval_status,
+        actual_cranes_allocated, actual_yard_util_target, actual_delay_risk,
+        CAST(floor((epoch_us(window_start) - o) / (24 * 3600e6)) AS INTEGER) AS wid
+      FROM decisions, origin),
+m AS (SELECT d.*, r.window_id, r.current_delay_risk, r.recommended_yard_util, r.recommended_cranes
+      FROM d LEFT JOIN recs r ON r.window_id = d.wid)"""
+
+RECOMMENDED_VS_ACTUAL_SQL = f"""WITH {DECISIONS_MATCHED_CTE},
+g AS (SELECT *, CAST(actual_cranes_allocated - recommended_cranes AS INTEGER) AS crane_gap,
+        actual_yard_util_target - recommended_yard_util AS util_gap FROM m)
+SELECT decision_id, window_id, decision_type, approval_status, recommended_cranes, actual_cranes_allocated,
+  crane_gap, recommended_yard_util, actual_yard_util_target, util_gap,
+  CASE WHEN coalesce(crane_gap <> 0, false) OR coalesce(abs(util_gap) > 1e-9, false) THEN false
+       WHEN crane_gap IS NOT NULL OR util_gap IS NOT NULL THEN true END AS followed
+FROM g"""
+
+DECISION_EFFECTIVENESS_SQL = f"""WITH {DECISIONS_MATCHED_CTE}
+SELECT decision_type, approval_status, count(*) AS decisions, count(actual_delay_risk) AS with_outcome,
+  avg(actual_delay_risk) AS avg_actual_risk, avg(actual_delay_risk - current_delay_risk) AS avg_risk_change
+FROM m GROUP BY 1, 2"""
