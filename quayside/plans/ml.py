@@ -55,6 +55,18 @@ FEATURE_FAMILIES = [
 ]
 
 
+def tree_memory_mb(spark: SparkSession) -> int:
+    """Node-group buffer for tree training: an eighth of executor memory (or of
+    the local JVM heap), between 256 MiB and 1 GiB."""
+    conf = spark.sparkContext.getConf().get("spark.executor.memory", None)
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if conf and conf[-1].lower() in units and conf[:-1].isdigit():
+        mb = int(conf[:-1]) * units[conf[-1].lower()]
+    else:
+        mb = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory() / 2 ** 20
+    return int(max(256, min(1024, mb // 8)))
+
+
 def feature_columns(features_df: DataFrame, extra_exclude: list[str] = ()) -> list[str]:
     """Numeric columns of the feature table except target, split and time."""
     return numeric_features(features_df, [TARGET, "split", *extra_exclude])
@@ -114,7 +126,7 @@ def fit_forest(features_df: DataFrame, label: str = TARGET, num_trees: int = 400
     # Larger node groups per pass and cached node ids cut the number of passes for deep trees.
     rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=num_trees,
                                 maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=SEED,
-                                maxMemoryInMB=1024, cacheNodeIds=True,
+                                maxMemoryInMB=tree_memory_mb(features_df.sparkSession), cacheNodeIds=True,
                                 **({"weightCol": "w"} if weighted else {}))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), rf])
     return ForestModel(pipe.fit(t.withColumn(label, F.col(label).cast("double"))), feats, med)
@@ -343,7 +355,7 @@ def fit_boosted(features_df: DataFrame, rounds: int = 600, depth: int = 8, rate:
     train = filled(features_df.where(F.col("split") == "train"), feats, med) \
         .withColumn(TARGET, F.col(TARGET).cast("double"))
     gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=subsample, seed=SEED,
-                        maxMemoryInMB=1024, cacheNodeIds=True)
+                        maxMemoryInMB=tree_memory_mb(features_df.sparkSession), cacheNodeIds=True)
     ovr = OneVsRest(classifier=gbt, labelCol=TARGET, parallelism=3)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), ovr])
     return BoostedModel(pipe.fit(train), feats, med)
