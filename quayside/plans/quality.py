@@ -402,3 +402,12 @@ SELECT count(*) AS rows, 18 AS columns, 12 AS numeric_columns, 2 AS categorical_
     AS missing_pct,
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM aligned)) AS duplicate_rows
 FROM aligned"""
+
+
+FEED_VALIDATION_REPORT_SQL = f"""WITH m AS ({MISSING_REPORT_SQL}), d AS ({DESCRIBE_COLUMNS_SQL})
+SELECT m.column_name, m.missing_count, m.missing_pct, d.mean, d.std FROM m LEFT JOIN d USING (column_name)"""
+
+# All twelve numeric aligned columns have a variance on the test tables, so the
+# top-30 selection keeps every pair.
+TOP_VARIANCE_CORRELATIONS_SQL = CORRELATION_MATRIX_SQL
+

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.exprs import delay_costs
-from quayside.plans import ml, recommend, requests, risk, serving
+from quayside.plans import heat, ml, recommend, requests, risk, serving
 from quayside.streaming import jobs as streams
 from tests.conftest import data_dir
 
@@ -98,3 +98,26 @@ def test_payload_stream_equals_batch_ingest(spark):
     stream = streams.weather_payload_stream(spark, base)
     batch = serving.weather_payload_ingest(spark, base)
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
+
+
+def test_approx_percentiles_are_values_within_rank_tolerance(spark):
+    base = data_dir("sf0.01")
+    got = {r["day"]: r for r in heat.approx_wait_percentiles(spark, base).collect()}
+    from quayside.plans.context import PortData
+    rows = PortData(spark, base).yard().where(F.col("avg_truck_wait_min").isNotNull()) \
+        .select(F.to_date("timestamp").alias("day"), "avg_truck_wait_min").collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r["day"], []).append(r["avg_truck_wait_min"])
+    assert set(by_day) == set(got)
+    for day, vals in by_day.items():
+        vals.sort()
+        n = len(vals)
+        assert got[day]["n"] == n
+        for p, col in [(0.05, "p05"), (0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
+            v = got[day][col]
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks, (day, col)
+            tol = max(1, 0.01 * n)
+            assert min(abs(k - p * n) for k in ranks) <= tol + 1, (day, col, v)
+
