@@ -121,3 +121,26 @@ def test_approx_percentiles_are_values_within_rank_tolerance(spark):
             tol = max(1, 0.01 * n)
             assert min(abs(k - p * n) for k in ranks) <= tol + 1, (day, col, v)
 
+
+
+def test_sequences_match_brute_force(spark):
+    from quayside.plans.context import PortData
+    base = data_dir("sf0.01")
+    got = {r["port_call_id"]: (r["vessel_id"], r["label"], [list(v) for v in r["seq"]])
+           for r in ml.sequence_dataset(spark, base).collect()}
+    rows = ml.sequence_rows(PortData(spark, base)).select(
+        "port_call_id", "vessel_id", "berth_start", "delay_risk_24h", *ml.SEQUENCE_FEATURES).toPandas()
+    rows = rows.sort_values(["vessel_id", "berth_start", "port_call_id"])
+    want = {}
+    for vessel, g in rows.groupby("vessel_id", dropna=False):
+        g = g.reset_index(drop=True)
+        for i in range(8, len(g)):
+            prev = g.iloc[i - 8:i]
+            seq = [[None if v != v else float(v) for v in rec] for rec in prev[ml.SEQUENCE_FEATURES].itertuples(index=False)]
+            want[g.loc[i, "port_call_id"]] = (vessel, int(g.loc[i, "delay_risk_24h"]), seq)
+    assert set(got) == set(want)
+    for k, (v, lab, seq) in want.items():
+        gv, glab, gseq = got[k]
+        assert gv == v and glab == lab
+        for a, b in zip(gseq, seq):
+            assert all((x is None and y is None) or math.isclose(x, y, abs_tol=1e-12) for x, y in zip(a, b))
