@@ -144,3 +144,14 @@ def test_sequences_match_brute_force(spark):
         assert gv == v and glab == lab
         for a, b in zip(gseq, seq):
             assert all((x is None and y is None) or math.isclose(x, y, abs_tol=1e-12) for x, y in zip(a, b))
+
+
+def test_ais_hourly_stream_equals_batch(spark):
+    from quayside.plans import enrichment
+    base = data_dir("odd")
+    st = streams.ais_hourly_stream(spark, base)
+    bt = enrichment.ais_hourly_aggregate(spark, base)
+    j = st.join(bt, "time_window", "full")
+    assert st.count() == bt.count() == j.count()
+    assert j.where(F.col("ais_mmsi_nunique_approx") != F.col("ais_mmsi_nunique")).count() == 0
+    assert j.where(F.abs(st["ais_eta_hours_mean"] - bt["ais_eta_hours_mean"]) > 1e-9).count() == 0
