@@ -14,16 +14,17 @@ texts stay as they are. Rows with equal ids count as one document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.spans import by_document, merged_spans
 from quayside.llm.text import exploded, normalised_line, whole
 
 LINES = 3
 
 
 def line_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = LINES) -> DataFrame:
-    """(doc_id, window, start, stop): each window's hash and its first and last line number, from 0."""
+    """(doc_id, window, start, stop): each window's hash and its line range [start, stop), from 0."""
     hashed = F.filter(F.transform(F.split(whole(F.col(text)), "\n"), lambda line, i: F.struct(
         i.alias("i"), normalised_line(line).alias("line"))), lambda x: x["line"] != "")
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.transform(
@@ -31,7 +32,7 @@ def line_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     row = F.col("lines")
     windows = F.transform(F.sequence(F.lit(0), F.size(row) - size), lambda k: F.struct(
         F.xxhash64(*[F.get(row, k + j)["h"] for j in range(size)]).alias("window"),
-        F.get(row, k)["i"].alias("start"), F.get(row, k + (size - 1))["i"].alias("stop")))
+        F.get(row, k)["i"].alias("start"), (F.get(row, k + (size - 1))["i"] + 1).alias("stop")))
     return exploded(lines, ["doc_id"], F.when(F.size("lines") >= size, windows))
 
 
@@ -45,15 +46,9 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     later = (windows.join(first, "window")
              .where(~same | (F.col("start") > F.col("first.start")))
              # A window that overlaps its own first occurrence gives up only what lies behind it.
-             .select("doc_id", F.when(same, F.greatest("start", F.col("first.stop") + 1))
+             .select("doc_id", F.when(same, F.greatest("start", F.col("first.stop")))
                      .otherwise(F.col("start")).alias("start"), "stop"))
-    order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    opens = F.coalesce(F.col("start") > F.max("stop").over(before) + 1, F.lit(True))
-    return (later.withColumn("opens", opens.cast("int"))
-            .withColumn("span", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+    return by_document(merged_spans(later))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -66,9 +61,13 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     lines = F.split(F.col("row")[text], "\n")
     joined = joined.withColumn("lines", F.when(F.col("spans").isNotNull(), lines))
     cut, kept = F.col("spans"), F.col("lines")
-    gaps = F.transform(F.sequence(F.lit(0), F.size(cut)), lambda k: F.slice(
-        kept, F.coalesce(F.get(cut, k - 1)["stop"], F.lit(-1)) + 2,
-        F.coalesce(F.get(cut, k)["start"], F.size(kept)) - F.coalesce(F.get(cut, k - 1)["stop"], F.lit(-1)) - 1))
+
+    def between(k):
+        """The lines between the k-th span and the one before."""
+        start, stop = F.coalesce(F.get(cut, k - 1)["stop"], F.lit(0)), F.coalesce(F.get(cut, k)["start"], F.size(kept))
+        return F.slice(kept, start + 1, stop - start)
+
+    gaps = F.transform(F.sequence(F.lit(0), F.size(cut)), between)
     shorter = F.when(cut.isNull(), F.col("row")[text]).otherwise(F.array_join(F.flatten(gaps), "\n"))
     return joined.select(*[(shorter if c == text else F.col("row")[c]).alias(c) for c in docs.columns],
                          cut.alias("removed_spans"))

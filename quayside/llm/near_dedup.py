@@ -12,11 +12,13 @@ classes are compared:
    has fallen below ``miss``.
 3. The survivors' full shingle sets are compared.
 
-Documents that are linked, directly or through others, form a component. A
-large group of near copies is never expanded into all its pairs: classes are
-first compared with the smallest document they share a band with, then with the
-smallest of each band. Only classes that are still apart from the rest of a
-band are compared with all of it, so no link between components is lost.
+Documents that are linked, directly or through others, form a component, and
+only pairs in different components are compared. Each class first meets the
+smallest one it shares a band with, then the smallest of each band. In large
+groups of near copies that joins nearly all members. The few classes that are
+still apart from a band's largest component are compared with the whole band in
+blocks of signatures, so no link between components is lost and no list of all
+pairs of a group is ever made.
 
 Null texts and texts without words have no shingles and are linked with
 nothing. A text of fewer than five words is one shingle. Rows with equal ids
@@ -33,6 +35,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.llm.components import components
 from quayside.session import materialize
@@ -40,7 +43,9 @@ from quayside.session import materialize
 SHINGLE = 5
 BANDS, ROWS, VALUES, BATCH = 42, 6, 256, 32
 THRESHOLD_PERCENT = 85
-MISS = 1e-6
+MISS = 1e-4
+#: Signatures in a block, when a band is compared in blocks.
+BLOCK = 4096
 
 _rng = np.random.default_rng(20260101)
 _XOR = _rng.integers(0, 2**32, VALUES, dtype=np.uint32)[:, None]
@@ -137,26 +142,69 @@ def _confirm(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, signed: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the threshold."""
-    side = lambda df, id, value: df.select(F.col("doc_id").alias(id), F.col(value[0]).alias(value[1]))
-    close = (pairs.join(side(signed, "a", ("signature", "sig_a")), "a")
-             .join(side(signed, "b", ("signature", "sig_b")), "b")
-             .mapInPandas(_prune(least_matches(percent / 100, miss)), pairs.schema))
-    close = materialize(close)
-    wanted = close.select("a").union(close.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = materialize(texts.join(wanted, "doc_id", "left_semi"))
-    return materialize(close.join(side(texts, "a", ("text", "text_a")), "a").join(side(texts, "b", ("text", "text_b")), "b")
-                       .select("a", "b", "text_a", "text_b").mapInPandas(_confirm(percent), pairs.schema))
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) with text_a and text_b."""
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    texts = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    for side in ("b", "a"):
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    return pairs.select("a", "b", "text_a", "text_b")
+
+
+def _close(pairs: DataFrame, signed: DataFrame, needed: np.ndarray) -> DataFrame:
+    """The pairs (a, b) that pass the pruning."""
+    of = lambda side: signed.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sig_{side}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").mapInPandas(_prune(needed), pairs.schema)
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the threshold."""
+    return materialize(_with_texts(materialize(pairs), docs).mapInPandas(_confirm(percent), pairs.schema))
 
 
 def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of bands that still hold several components, with their components."""
+    """The groups that still hold several components: key, doc_id, component, and the
+    group's first document."""
     rows = (shared.join(components(links), F.col("doc_id") == F.col("id"), "left")
-            .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.min("doc_id").alias("first")).where("low < high").select("band", "first"))
-    return materialize(rows.join(mixed, "band"))
+            .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    mixed = (rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                     F.min("doc_id").alias("first"))
+             .where("low < high").select("key", "first"))
+    return materialize(rows.join(mixed, "key"))
+
+
+def _compare_blocks(needed: np.ndarray):
+    """Of one block of members and one of outsiders, the pairs that pass the pruning."""
+    def run(df: pd.DataFrame) -> pd.DataFrame:
+        values = np.frombuffer(b"".join(df["signature"]), np.uint8).reshape(-1, VALUES)
+        ids, component, outside = df["doc_id"].to_numpy(), df["component"].to_numpy(), df["outside"].to_numpy(dtype=bool)
+        rest, found = values[~outside], []
+        for i in np.flatnonzero(outside):
+            left = np.flatnonzero(component[~outside] != component[i])
+            matches = np.zeros(len(left), dtype=int)
+            for k, least in enumerate(needed):
+                part = slice(k * BATCH, (k + 1) * BATCH)
+                matches += (rest[left, part] == values[i, part]).sum(axis=1)
+                left, matches = left[matches >= least], matches[matches >= least]
+            other = ids[~outside][left]
+            found.append(pd.DataFrame({"a": np.maximum(other, ids[i]), "b": np.minimum(other, ids[i])}))
+        return pd.concat(found) if found else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+    return run
+
+
+def _outsiders(apart: DataFrame, signed: DataFrame, needed: np.ndarray, schema: StructType) -> DataFrame:
+    """Close pairs (a, b) of a band's members with those outside its largest component."""
+    sizes = apart.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                    (F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    rows = apart.join(main, "key").join(signed.select("doc_id", "signature"), "doc_id")
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks") + 1), F.explode(F.sequence(F.lit(0), "blocks"))
+    columns = ["key", "doc_id", "component", "signature"]
+    members = rows.select(*columns, own.alias("block"), every.alias("other"), F.lit(False).alias("outside"))
+    outside = (rows.where("component <> main")
+               .select(*columns, every.alias("block"), own.alias("other"), F.lit(True).alias("outside")))
+    return (members.union(outside).groupBy("key", "block", "other")
+            .applyInPandas(_compare_blocks(needed), schema).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -168,32 +216,26 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         _sign, f"doc_id {kind}, n_shingles long, digest binary, bands array<long>, signature binary"))
     classes = materialize(signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class")))
     reps = signed.join(classes, (signed["doc_id"] == classes["class"]) & (signed["digest"] == classes["digest"]), "left_semi")
-    rows = reps.select("doc_id", F.explode("bands").alias("band"))
-    crowded = rows.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
-    shared = materialize(rows.join(crowded.select("band", "first"), "band"))
+    rows = reps.select("doc_id", F.explode("bands").alias("key"))
+    crowded = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+    shared = materialize(rows.join(crowded.select("key", "first"), "key"))
 
     pair = lambda a, b: [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
-    compare = lambda pairs: _links(pairs, reps, docs, percent, miss)
+    # To begin with, each class against the smallest one that it shares a band with.
     tried = materialize(shared.groupBy("doc_id").agg(F.min("first").alias("first")).where("doc_id <> first")
                         .select(*pair("doc_id", "first")))
-    links = compare(tried)
-
-    # Each band's smallest document against those that it isn't joined with yet.
-    apart = _apart(shared.select("band", "doc_id"), links)
-    first = apart.where("doc_id = first").select("band", F.col("component").alias("lead"))
-    pairs = materialize(apart.join(first, "band").where("component <> lead").select(*pair("doc_id", "first"))
-                        .distinct().join(tried, ["a", "b"], "left_anti"))
-    links, tried = links.union(compare(pairs)), tried.union(pairs)
-
-    # What is outside the largest component of a band, against all of the band.
-    apart = _apart(apart.select("band", "doc_id"), links)
-    sizes = apart.groupBy("band", "component").count()
-    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = (apart.join(main, "band").where("component <> main")
-               .select("band", F.col("doc_id").alias("other"), F.col("component").alias("apart")))
-    pairs = materialize(apart.join(outside, "band").where("component <> apart").select(*pair("doc_id", "other"))
-                        .distinct().join(tried, ["a", "b"], "left_anti"))
-    links = links.union(compare(pairs))
+    needed = least_matches(percent / 100, miss)
+    links = _confirmed(_close(tried, reps, needed), docs, percent)
+
+    # Then the smallest one of each band against those that it isn't joined with yet.
+    apart = _apart(shared.select("key", "doc_id"), links)
+    first = apart.where("doc_id = first").select("key", F.col("component").alias("main"))
+    pairs = apart.join(first, "key").where("component <> main").select(*pair("doc_id", "first")).distinct()
+    pairs = _close(pairs.join(tried, ["a", "b"], "left_anti"), reps, needed)
+    links = links.union(_confirmed(pairs, docs, percent))
+
+    apart = _apart(apart.select("key", "doc_id"), links)
+    links = links.union(_confirmed(_outsiders(apart, reps, needed, tried.schema), docs, percent))
 
     return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
             .join(components(links), F.col("class") == F.col("id"), "left")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.text import SPACE, SPACED_WORD, count_spaced_words, exploded, normalised_line, whole
+from quayside.session import materialize
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -112,8 +113,8 @@ def kept(words_left: Column) -> Column:
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
           max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
-    """One row per document: doc_id, the measures, words_left without boilerplate
-    lines, base_failed and kept."""
+    """One row per document: doc_id, the measures, base_failed, kept, the hashes of its
+    boilerplate lines (null if none) and words_left without them."""
     measured = with_measures(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
     measured = measured.select("doc_id", *MEASURES, hashed_lines(F.col("text")).alias("lines"))
     found = documents_with_boilerplate(docs, doc_id, text, host, max_docs)
@@ -121,24 +122,23 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                        F.lit(0).cast("long"), lambda a, x: a + x["words"])
     return (measured.join(found, "doc_id", "left")
             .withColumn("words_left", F.col("n_words") - F.coalesce(gone, F.lit(0)))
-            .select("doc_id", *MEASURES, "words_left", base_failed().alias("base_failed"),
-                    kept(F.col("words_left")).alias("kept")))
+            .select("doc_id", *MEASURES, base_failed().alias("base_failed"), kept(F.col("words_left")).alias("kept"),
+                    "boilerplate", "words_left"))
 
 
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                     max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
-    """The documents that pass, with all their columns and without their boilerplate lines."""
-    found = documents_with_boilerplate(docs, doc_id, text, host, max_docs)
-    rows = with_measures(docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"),
-                                     F.col(text).alias("text"))).where(~base_failed())
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
-        "boilerplate", F.xxhash64(normalised_line(line)))), "\n")
-    rows = (rows.join(found, "doc_id", "left")
-            .withColumn("text", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(left)))
-    return (rows.where(kept(count_spaced_words(F.col("text"))))
-            .select(*[(F.col("text") if c == text else F.col("row")[c]).alias(c) for c in docs.columns]))
+    """The documents that pass, with all their columns and without their boilerplate lines.
+    Rows with equal ids must have equal texts."""
+    # Written first: a filter on the verdict would otherwise repeat all measures.
+    verdict = materialize(judge(docs, doc_id, text, host, max_docs).select(F.col("doc_id").alias("_id"), "kept", "boilerplate"))
+    rows = docs.join(verdict.where("kept").dropDuplicates(["_id"]), docs[doc_id] == F.col("_id"))
+    lines = F.filter(F.split(docs[text], "\n"), lambda line: ~F.array_contains(
+        "boilerplate", F.xxhash64(normalised_line(line))))
+    left = F.when(F.col("boilerplate").isNull(), docs[text]).otherwise(F.array_join(lines, "\n"))
+    return rows.select(*[(left if c == text else docs[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("words_left")
+    return judge(spark.read.parquet(f"{base_dir}/documents.parquet")).drop("boilerplate", "words_left")
