@@ -1,7 +1,7 @@
 """Benchmark decontamination with an FM-index per shard of the training texts.
 
 Texts are cut into plain words (lower-cased ASCII) and packed into shards of
-about two million words. Each shard gets an FM-index: its words in the order of
+about a million words. Each shard gets an FM-index: its words in the order of
 the suffixes that follow them, held in a wavelet matrix that answers "how often
 does word w occur before position p", and every sixteenth suffix position. Test
 phrases are found by backward search, all at once, and located by walking to
@@ -19,16 +19,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import slices, word_hashes
+
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 PHRASE = 10
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 SAMPLE = 16
 #: Most bytes of test items that are sent to each task.
 MAX_ITEM_BYTES = 64 << 20
@@ -38,12 +39,6 @@ def words_of(text: str | None) -> list[bytes]:
     return WORD.findall(text.encode("utf-8", "surrogatepass").lower()) if text else []
 
 
-def hashes(words: list[bytes]) -> np.ndarray:
-    flat = np.empty(len(words), dtype=object)
-    flat[:] = words
-    return pd.util.hash_array(flat, categorize=False)
-
-
 def suffix_order(s: np.ndarray, bits: int) -> np.ndarray:
     """Start positions of all suffixes of s in sorted order. The first sort looks at as many
     symbols as fit into 62 bits; each later one doubles that for suffixes that are still equal."""
@@ -150,7 +145,7 @@ def phrase_table(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     rows, lengths, items = [np.zeros((0, PHRASE), np.uint64)], [], []
     for item, text in enumerate(texts):
         if words := words_of(text):
-            h, n = hashes(words), min(PHRASE, len(words))
+            h, n = word_hashes(words), min(PHRASE, len(words))
             windows = np.lib.stride_tricks.sliding_window_view(h, n)
             rows.append(np.pad(windows, ((0, 0), (PHRASE - n, 0))))
             lengths += [n] * len(windows)
@@ -158,13 +153,13 @@ def phrase_table(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.concatenate(rows), np.array(lengths, dtype=np.int64), np.array(items, dtype=np.int64)
 
 
-def _search_shard(ids: list, words: list[list[bytes]], phrases: tuple, names: list[str]) -> pd.DataFrame:
+def _search_shard(ids: list, words: list[np.ndarray], phrases: tuple, names: list[str]) -> pd.DataFrame:
     lengths = np.array([len(w) for w in words])
     starts = np.cumsum(lengths + 1) - lengths - 1
     is_word = np.ones(lengths.sum() + len(words), dtype=bool)
     is_word[starts + lengths] = False
     hashed = np.zeros(len(is_word), dtype=np.uint64)
-    hashed[is_word] = hashes(list(chain.from_iterable(words)))
+    hashed[is_word] = np.concatenate(words)
     table, sizes, items = phrases
     phrase, start = FMIndex(hashed, is_word).find(table, sizes)
     doc = np.searchsorted(starts, start, side="right") - 1
@@ -183,10 +178,10 @@ def _search_shard(ids: list, words: list[list[bytes]], phrases: tuple, names: li
 def _search(phrases: tuple, names: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, words, size = [], [], 0
-        for df in batches:
+        for df in slices(batches):
             for doc_id, text in zip(df["doc_id"], df["text"]):
                 ids.append(doc_id)
-                words.append(words_of(text))
+                words.append(word_hashes(words_of(text)))
                 size += len(words[-1]) + 1
                 if size >= SHARD_WORDS:
                     yield _search_shard(ids, words, phrases, names)
@@ -223,7 +218,7 @@ def cut_words(text: str, spans: list) -> str:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in batches:
+    for df in slices(batches):
         yield df.assign(text=[cut_words(t, s) for t, s in zip(df["text"], df["spans"])])[["doc_id", "text"]]
 
 

@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.llm.batches import slices, word_hashes
 from quayside.llm.components import components
 from quayside.session import materialize
 
@@ -57,11 +58,8 @@ _WORD = _rng.integers(0, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 def shingle_sets(texts: pd.Series) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     words = [t.encode("utf-8", "surrogatepass").lower().split() if t else [] for t in texts]
-    flat = np.empty(sum(map(len, words)) + SHINGLE, dtype=object)
-    flat[:] = b""
-    flat[:-SHINGLE] = [w for ws in words for w in ws]
-    hashed = pd.util.hash_array(flat, categorize=False)
-    n = len(flat) - SHINGLE
+    hashed = word_hashes([w for ws in words for w in ws] + [b""] * SHINGLE)
+    n = len(hashed) - SHINGLE
     mixed = sum((hashed[j:n + j] * _WORD[j] for j in range(1, SHINGLE)), hashed[:n] * _WORD[0])
     mixed ^= mixed >> np.uint64(29)
     at = 0
@@ -84,7 +82,7 @@ def minhash(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in batches:
+    for df in slices(batches):
         rows = []
         for shingles in shingle_sets(df["text"]):
             if not len(shingles):
@@ -94,8 +92,7 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             bands = (least[:BANDS * ROWS].reshape(BANDS, ROWS) * _BAND).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)
             rows.append((len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
                          bands.view(np.int64), (least >> np.uint32(24)).astype(np.uint8).tobytes()))
-        yield pd.concat([df[["doc_id"]].reset_index(drop=True),
-                         pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "signature"])], axis=1)
+        yield pd.concat([df[["doc_id"]], pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "signature"])], axis=1)
 
 
 def least_matches(threshold: float, miss: float) -> np.ndarray:
@@ -128,7 +125,7 @@ def _prune(needed: np.ndarray):
 
 def _confirm(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for df in batches:
+        for df in slices(batches):
             sets: dict[int, np.ndarray] = {}
             for ids, texts in (("a", "text_a"), ("b", "text_b")):
                 new = df[~df[ids].isin(sets)].drop_duplicates(ids)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import slices, word_hashes
 from quayside.llm.spans import by_document, merged_spans
 
 PHRASE_WORDS = 5
@@ -37,9 +38,7 @@ def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    flat = np.empty(len(words), dtype=object)
-    flat[:] = words
-    h = pd.util.hash_array(flat, categorize=False)
+    h = word_hashes(words)
     anchor = h[1:] * _ODD[0] + h[:-1] * _ODD[1]
     ends = np.flatnonzero((anchor >> np.uint64(20)) % np.uint64(PHRASE_WORDS) == 0) + 2
     edges = np.unique(np.concatenate([[0], ends, [len(words)]]))
@@ -51,13 +50,11 @@ def units(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in batches:
-        for at in range(0, len(df), 500):
-            part = df.iloc[at:at + 500]
-            found = [units(t) for t in part["text"]]
-            digest, start, stop = (np.concatenate(x) for x in zip(*found))
-            yield pd.DataFrame({"digest": digest, "doc_id": part["doc_id"].repeat([len(f[0]) for f in found]).to_numpy(),
-                                "start": start, "stop": stop})
+    for df in slices(batches):
+        found = [units(t) for t in df["text"]]
+        digest, start, stop = (np.concatenate(x) for x in zip(*found))
+        yield pd.DataFrame({"digest": digest, "doc_id": df["doc_id"].repeat([len(f[0]) for f in found]).to_numpy(),
+                            "start": start, "stop": stop})
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -80,7 +77,7 @@ def cut_text(text: str, spans: list) -> tuple[str, list[dict]]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in batches:
+    for df in slices(batches):
         done = [(t, None) if s is None else cut_text(t, s) for t, s in zip(df["text"], df["spans"])]
         yield pd.DataFrame({"doc_id": df["doc_id"], "text": [d[0] for d in done], "removed": [d[1] for d in done]})
 
