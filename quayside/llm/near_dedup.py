@@ -17,7 +17,7 @@ only pairs in different components are compared. Each class first meets the
 smallest one it shares a band with, then the smallest of each band. In large
 groups of near copies that joins nearly all members. The few classes that are
 still apart from a band's largest component are compared with the whole band in
-blocks of signatures, so no link between components is lost and no list of all
+blocks, within tasks, so no link between components is lost and no list of all
 pairs of a group is ever made.
 
 Null texts and texts without words have no shingles and are linked with
@@ -46,7 +46,7 @@ BANDS, ROWS, VALUES, BATCH = 42, 6, 256, 32
 THRESHOLD_PERCENT = 85
 MISS = 1e-4
 #: Signatures in a block, when a band is compared in blocks.
-BLOCK = 4096
+BLOCK = 1024
 
 _rng = np.random.default_rng(20260101)
 _XOR = _rng.integers(0, 2**32, VALUES, dtype=np.uint32)[:, None]
@@ -170,38 +170,60 @@ def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(rows.join(mixed, "key"))
 
 
-def _compare_blocks(needed: np.ndarray):
-    """Of one block of members and one of outsiders, the pairs that pass the pruning."""
+def _low_halves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sorted lower halves of each text's shingle hashes."""
+    for df in slices(batches):
+        yield pd.DataFrame({"doc_id": df["doc_id"], "shingles": [
+            np.sort(x.astype(np.uint32)).tobytes() for x in shingle_sets(df["text"])]})
+
+
+def _compare_blocks(needed: np.ndarray, percent: int):
+    """Of one block of members and one of outsiders, the pairs whose signatures pass the
+    pruning and whose halved hashes reach the threshold."""
     def run(df: pd.DataFrame) -> pd.DataFrame:
         values = np.frombuffer(b"".join(df["signature"]), np.uint8).reshape(-1, VALUES)
+        sets = [np.frombuffer(x, np.uint32) for x in df["shingles"]]
+        bands, key = np.stack(df["bands"]), df["key"].iloc[0]
         ids, component, outside = df["doc_id"].to_numpy(), df["component"].to_numpy(), df["outside"].to_numpy(dtype=bool)
-        rest, found = values[~outside], []
+        members, found = np.flatnonzero(~outside), [pd.DataFrame({"a": ids[:0], "b": ids[:0]})]
         for i in np.flatnonzero(outside):
-            left = np.flatnonzero(component[~outside] != component[i])
+            left = members[component[members] != component[i]]
             matches = np.zeros(len(left), dtype=int)
             for k, least in enumerate(needed):
                 part = slice(k * BATCH, (k + 1) * BATCH)
-                matches += (rest[left, part] == values[i, part]).sum(axis=1)
+                matches += (values[left, part] == values[i, part]).sum(axis=1)
                 left, matches = left[matches >= least], matches[matches >= least]
-            other = ids[~outside][left]
-            found.append(pd.DataFrame({"a": np.maximum(other, ids[i]), "b": np.minimum(other, ids[i])}))
-        return pd.concat(found) if found else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+            # A pair is looked at in the first band that it shares.
+            shared = bands[left] == bands[i]
+            left = left[bands[i][shared.argmax(axis=1)] == key]
+            if len(left):
+                size = np.array([len(sets[j]) for j in left])
+                every, own = np.concatenate([sets[j] for j in left]), sets[i]
+                there = own[np.searchsorted(own, every).clip(max=len(own) - 1)] == every
+                both = np.add.reduceat(there.astype(int), np.cumsum(size) - size)
+                other = ids[left[100 * both >= percent * (size + len(own) - both)]]
+                found.append(pd.DataFrame({"a": np.maximum(other, ids[i]), "b": np.minimum(other, ids[i])}))
+        return pd.concat(found)
     return run
 
 
-def _outsiders(apart: DataFrame, signed: DataFrame, needed: np.ndarray, schema: StructType) -> DataFrame:
+def _outsiders(apart: DataFrame, signed: DataFrame, docs: DataFrame, percent: int, miss: float, schema: StructType) -> DataFrame:
     """Close pairs (a, b) of a band's members with those outside its largest component."""
     sizes = apart.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     (F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    rows = apart.join(main, "key").join(signed.select("doc_id", "signature"), "doc_id")
+    texts = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sets = texts.mapInPandas(_low_halves, f"doc_id {kind}, shingles binary")
+    both = materialize(signed.select("doc_id", "signature", "bands").join(sets, "doc_id"))
+    rows = apart.join(main, "key").join(both, "doc_id")
     own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks") + 1), F.explode(F.sequence(F.lit(0), "blocks"))
-    columns = ["key", "doc_id", "component", "signature"]
+    columns = ["key", "doc_id", "component", "signature", "bands", "shingles"]
     members = rows.select(*columns, own.alias("block"), every.alias("other"), F.lit(False).alias("outside"))
     outside = (rows.where("component <> main")
                .select(*columns, every.alias("block"), own.alias("other"), F.lit(True).alias("outside")))
     return (members.union(outside).groupBy("key", "block", "other")
-            .applyInPandas(_compare_blocks(needed), schema).distinct())
+            .applyInPandas(_compare_blocks(least_matches(percent / 100, miss), percent), schema).distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -232,7 +254,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = links.union(_confirmed(pairs, docs, percent))
 
     apart = _apart(apart.select("key", "doc_id"), links)
-    links = links.union(_confirmed(_outsiders(apart, reps, needed, tried.schema), docs, percent))
+    links = links.union(_confirmed(_outsiders(apart, reps, docs, percent, miss, tried.schema), docs, percent))
 
     return (signed.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left")
             .join(components(links), F.col("class") == F.col("id"), "left")
