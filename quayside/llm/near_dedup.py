@@ -141,10 +141,8 @@ def _confirm(percent: int):
 
 def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) with text_a and text_b."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = materialize(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     for side in ("b", "a"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.select("a", "b", "text_a", "text_b")
 
 
@@ -212,7 +210,7 @@ def _outsiders(apart: DataFrame, signed: DataFrame, docs: DataFrame, percent: in
     sizes = apart.groupBy("key", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     (F.sum("n") / BLOCK).cast("int").alias("blocks"))
-    texts = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = texts.mapInPandas(_low_halves, f"doc_id {kind}, shingles binary")
     both = materialize(signed.select("doc_id", "signature", "bands").join(sets, "doc_id"))
@@ -239,6 +237,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     crowded = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
     shared = materialize(rows.join(crowded.select("key", "first"), "key"))
 
+    # The only texts that are read from now on.
+    docs = materialize(docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     pair = lambda a, b: [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
     # To begin with, each class against the smallest one that it shares a band with.
     tried = materialize(shared.groupBy("doc_id").agg(F.min("first").alias("first")).where("doc_id <> first")
