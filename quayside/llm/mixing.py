@@ -161,8 +161,8 @@ def mixed_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", so
     parts = F.transform(F.sequence("first", last), lambda b: F.struct(b.alias("block"), F.array_join(F.slice(
         F.col("words"), (skip(b) + 1).cast("int"), F.lit(block) - F.greatest(F.col("start") - b * block, F.lit(0)).cast("int")), " ").alias("part")))
     packed = (cut.where("size > 0").select("source_no", "source", "start", "doc_id", F.explode_outer(parts).alias("x"))
-              .groupBy("source_no", "source", "x.block")
-              .agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "x.part"))).alias("parts"))
+              .select("source_no", "source", "start", "doc_id", "x.*").groupBy("source_no", "block")
+              .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("start", "doc_id", "part"))).alias("parts"))
               .select("source_no", "source", "block", F.col("parts.doc_id").alias("doc_ids"),
                       F.array_join("parts.part", " ").alias("text")))
     return (drawn_blocks(docs.sparkSession, sources, block, seed).join(packed, ["source_no", "block"])
