@@ -22,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import slices, word_hashes
+from quayside.llm.batches import ROWS, slices, word_hashes
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 PHRASE = 10
@@ -191,15 +192,20 @@ def _search(phrases: tuple, names: list[str]):
     return run
 
 
-def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-               item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_words, the merged word spans [start, stop) that
-    occur in test items, and the ids of those items; both null if there are none."""
+def _phrases(items: DataFrame, item_id: str, item_text: str) -> tuple[tuple, list[str]]:
+    """The phrases of all test items, and the items' ids."""
     size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     if size > MAX_ITEM_BYTES:
         raise ValueError(f"test items hold {size} bytes; search them in parts of up to {MAX_ITEM_BYTES}")
     rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")), item_text).collect()
-    phrases, names = phrase_table([r[1] for r in rows]), [r[0] for r in rows]
+    return phrase_table([r[1] for r in rows]), [r[0] for r in rows]
+
+
+def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
+               item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """One row per document: doc_id, n_words, the merged word spans [start, stop) that
+    occur in test items, and the ids of those items; both null if there are none."""
+    phrases, names = _phrases(items, item_id, item_text)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(_search(phrases, names), f"doc_id {kind}, n_words long, "
@@ -217,21 +223,31 @@ def cut_words(text: str, spans: list) -> str:
     return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for df in slices(batches):
-        yield df.assign(text=[cut_words(t, s) for t, s in zip(df["text"], df["spans"])])[["doc_id", "text"]]
+def _remove(phrases: tuple, names: list[str], text: str):
+    def cut(rows: list[pa.RecordBatch], words: list[np.ndarray]) -> pa.Table:
+        table = pa.Table.from_batches(rows)
+        spans = _search_shard(list(range(len(words))), words, phrases, names)["spans"]
+        texts = [t.as_py() if s is None else cut_words(t.as_py(), s) for t, s in zip(table[text], spans)]
+        at = table.schema.get_field_index(text)
+        return table.set_column(at, table.schema.field(at), pa.array(texts, table.schema.field(at).type))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, words = [], []
+        for batch in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
+            rows.append(batch)
+            words += [word_hashes(words_of(t.as_py())) for t in batch[text]]
+            if sum(map(len, words)) >= SHARD_WORDS:
+                yield from cut(rows, words).to_batches()
+                rows, words = [], []
+        if rows:
+            yield from cut(rows, words).to_batches()
+    return run
 
 
-def remove_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All rows and columns of docs, with the words that occur in test items cut out of
-    the texts. Documents with equal ids must have equal texts."""
-    hit = find_items(docs, items, doc_id, text).where("spans is not null").dropDuplicates(["doc_id"])
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).dropDuplicates(["doc_id"])
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    shorter = (rows.join(hit.select("doc_id", "spans"), "doc_id").mapInPandas(_cut, f"doc_id {kind}, text string")
-               .select(F.col("doc_id").alias("_id"), F.col("text").alias("_text")))
-    joined = docs.join(shorter, docs[doc_id] == shorter["_id"], "left")
-    return joined.select(*[(F.coalesce("_text", docs[text]) if c == text else docs[c]).alias(c) for c in docs.columns])
+def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
+                 item_text: str = "text") -> DataFrame:
+    """All rows and columns of docs, with the words that occur in test items cut out of the texts."""
+    return docs.mapInArrow(_remove(*_phrases(items, item_id, item_text), text), docs.schema)
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
