@@ -22,7 +22,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.exprs import HOUR_MICROS, micros
@@ -194,6 +194,10 @@ def previous_row(df: DataFrame, time_col: str, tie_cols: Sequence[str],
     return x.select(*df.columns, *[got.getField(n).alias(n) for n in out_names])
 
 
+#: Centred values as exact decimals, below 10^8; a larger one fails the job instead of blurring its result.
+EXACT = "decimal(18,10)"
+
+
 def trailing_stats(df: DataFrame, time_col: str, value_cols: Sequence[str],
                    hours: Sequence[int], names: dict[str, str] | None = None,
                    target_rows: int = TARGET_ROWS, splits: list[float] | None = None) -> DataFrame:
@@ -201,49 +205,55 @@ def trailing_stats(df: DataFrame, time_col: str, value_cols: Sequence[str],
     non-null count, mean and sample std over rows with time in (t - w, t]
     (rows sharing t all inside). Columns ``<name>_roll_{n,mean,std}_<w>h``.
 
-    Values are centred on the table mean before summing, so the differences
-    of prefix sums keep their precision.
+    Values are centred on the table mean before summing. Deviations come from
+    sums of decimals (ten places), whose differences are exact, so distant
+    outliers don't blur them.
     """
     names = names or {c: c for c in value_cols}
     mom = moments(df, value_cols)
     aggs = []
     for i, c in enumerate(value_cols):
         x = F.col(c) - mom[c][0]
-        aggs += [F.count(c).alias(f"n{i}"), F.sum(x).alias(f"s{i}"), F.sum(x * x).alias(f"q{i}")]
+        aggs += [F.count(c).alias(f"n{i}"), F.sum(x).alias(f"s{i}"),
+                 F.sum(x.cast(EXACT)).alias(f"d{i}"), F.sum(x.cast(EXACT) * x.cast(EXACT)).alias(f"q{i}")]
     inst = df.where(F.col(time_col).isNotNull()).groupBy(time_col).agg(*aggs)
     inst = inst.withColumn("_t", micros(time_col))
     if splits is None:
         splits = bucket_splits(inst, "_t", target_rows)
     inst = apply_buckets(inst, "_t", splits)
-    sums = [f"{p}{i}" for i in range(len(value_cols)) for p in "nsq"]
+    sums = [f"{p}{i}" for i in range(len(value_cols)) for p in "nsdq"]
     run_w = Window.partitionBy(BUCKET).orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
     running = inst.select(time_col, "_t", BUCKET, *[F.sum(s).over(run_w).alias(s) for s in sums])
     totals = inst.groupBy(BUCKET).agg(*[F.sum(s).alias(s) for s in sums])
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(BUCKET, *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"c_{s}")
                                     for s in sums])
+
+    def added(s: str) -> Column:
+        """Running sum plus carry; decimals are narrowed first, or the sum would lose a place."""
+        kind = {"d": "decimal(37,10)", "q": "decimal(37,20)"}.get(s[0])
+        total, before_it = F.col(s), F.col(f"c_{s}")
+        return total.cast(kind) + before_it.cast(kind) if kind else total + before_it
+
     prefix = running.join(F.broadcast(carry), BUCKET, "left").select(
-        time_col, "_t", *[(F.col(s) + F.col(f"c_{s}")).alias(s) for s in sums])
+        time_col, "_t", *[added(s).alias(s) for s in sums])
     queries = prefix.select(time_col, "_t", *sums,
                             F.explode(F.array(*[F.lit(h) for h in hours])).alias("_w"))
     looked = asof_lookup(queries, prefix, F.col("_t") - F.col("_w") * F.lit(HOUR_MICROS),
                          F.col("_t"), right_cols=sums, prefix="o_", direction="backward",
                          splits=splits)
     outs = []
-    eps = 2.220446049250313e-16
     for i, c in enumerate(value_cols):
         n = F.col(f"n{i}") - F.coalesce(F.col(f"o_n{i}"), F.lit(0))
-        s_hi, s_lo = F.col(f"s{i}"), F.coalesce(F.col(f"o_s{i}"), F.lit(0.0))
-        q_hi, q_lo = F.col(f"q{i}"), F.coalesce(F.col(f"o_q{i}"), F.lit(0.0))
-        s, q = s_hi - s_lo, q_hi - q_lo
-        mean = F.when(n > 0, mom[c][0] + s / n)
-        num = q - s * s / n
-        # Rounding noise of the differenced prefix sums; a numerator inside it
-        # cannot be told from zero (all values in the frame equal).
-        noise = F.lit(8 * eps) * (F.abs(q_hi) + F.abs(q_lo)
-                                  + 2 * F.abs(s) * (F.abs(s_hi) + F.abs(s_lo)) / n)
-        num = F.when(num <= noise, F.lit(0.0)).otherwise(num)
-        var = F.when(n > 1, num / (n - 1))
+        mean = F.when(n > 0, mom[c][0] + (F.col(f"s{i}") - F.coalesce(F.col(f"o_s{i}"), F.lit(0.0))) / n)
+        d, q = (F.col(f"{p}{i}").cast(wide) - F.coalesce(F.col(f"o_{p}{i}"), F.lit(0)).cast(wide)
+                for p, wide in (("d", "decimal(37,10)"), ("q", "decimal(37,20)")))
+        # n * q - d^2 is exact where it fits into a decimal, so equal values have no spread at all.
+        short = d.try_cast("decimal(19,10)")
+        exact = q.try_cast("decimal(28,20)") * n.try_cast("decimal(10,0)") - short * short
+        d, q = d.cast("double"), q.cast("double")
+        num = F.coalesce(exact.cast("double") / n, q - d * d / n)
+        var = F.when(n > 1, F.greatest(num, F.lit(0.0)) / (n - 1))
         outs.append((names[c], n, mean, F.sqrt(var)))
     per = looked.select(time_col, "_w", *[F.struct(nn.alias("n"), m.alias("mean"), sd.alias("std"))
                                           .alias(nm) for nm, nn, m, sd in outs])

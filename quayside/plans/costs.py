@@ -33,7 +33,8 @@ def call_delay_costs(calls_raw: DataFrame, costs_raw: DataFrame) -> DataFrame:
     """Delay cost per call (first row per call id) with the vessel's or default rates."""
     calls = first_per_key(calls_raw.select("port_call_id", "vessel_id", "vessel_type",
                                            "actual_arrival", "berth_start", ORDER), ["port_call_id"])
-    h = F.greatest(F.lit(0.0), hours_between("berth_start", "actual_arrival"))
+    wait = hours_between("berth_start", "actual_arrival")
+    h = F.when(wait.isNotNull(), F.greatest(F.lit(0.0), wait))
     j = calls.join(vessel_rates(costs_raw), F.trim(calls["vessel_id"]) == F.col("rate_vessel"), "left")
     fuel = F.coalesce(F.col("vessel_fuel_rate"), F.lit(DEFAULT_FUEL_USD_PER_HOUR))
     co2 = F.coalesce(F.col("vessel_co2_rate"), F.lit(DEFAULT_CO2_KG_PER_HOUR))
@@ -138,7 +139,8 @@ rates AS (SELECT trim(vessel_id) AS rv,
           FROM (SELECT *, row_number() OVER () AS _row FROM vessel_costs)
           QUALIFY row_number() OVER (PARTITION BY trim(vessel_id) ORDER BY _row) = 1),
 j AS (SELECT c.port_call_id, c.vessel_id, c.vessel_type,
-        greatest(0.0, (epoch_us(c.berth_start) - epoch_us(c.actual_arrival)) / 3.6e9) AS h,
+        CASE WHEN c.berth_start IS NOT NULL AND c.actual_arrival IS NOT NULL
+             THEN greatest(0.0, (epoch_us(c.berth_start) - epoch_us(c.actual_arrival)) / 3.6e9) END AS h,
         coalesce(r.fr, 3000.0) AS fuel, coalesce(r.cr, 500.0) AS co2,
         CASE WHEN r.fr IS NOT NULL THEN 'vessel' ELSE 'default' END AS rate_source
       FROM calls c LEFT JOIN rates r ON trim(c.vessel_id) = r.rv),

@@ -44,15 +44,9 @@ REQUEST_FEATURES = {
     "is_weekend": "is_weekend",
 }
 
-# Feature families by ordered keyword lists: the first family whose keyword
-# occurs in the lower-cased feature name wins; the rest are "Other".
-FEATURE_FAMILIES = [
-    ("Yard & Gate", ["yard", "gate", "truck", "throughput", "gate_in", "gate_out"]),
-    ("Crane & Berth", ["crane", "berth", "quay", "qc", "sts", "gantry", "rtg", "mhc", "straddle", "tug"]),
-    ("Weather", ["wind", "rain", "wave", "temp", "visibility", "weather"]),
-    ("Temporal", ["hour", "day", "weekday", "month", "week", "time", "lag", "roll_mean", "roll_std",
-                  "rolling"]),
-]
+#: Family of a feature by the table it was taken from, which its name begins with.
+FAMILY_OF_TABLE = {"yard": "Yard & Gate", "crane": "Crane & Berth", "berth": "Crane & Berth", "wx": "Weather"}
+DATE_PARTS = ("hour", "weekday", "month", "is_weekend")
 
 
 def tree_memory_mb(spark: SparkSession) -> int:
@@ -172,15 +166,10 @@ def perturbation_scores(model: ForestModel, rows: DataFrame, key: str, max_featu
 
 
 def family_of(feature: F.Column) -> F.Column:
-    low = F.lower(feature)
-    out = None
-    for name, words in FEATURE_FAMILIES:
-        cond = None
-        for wd in words:
-            c = low.contains(wd)
-            cond = c if cond is None else cond | c
-        out = F.when(cond, name) if out is None else out.when(cond, name)
-    return out.otherwise("Other")
+    """Family of a feature: its source table's, "Temporal" for date parts, else "Other"."""
+    table = F.substring_index(feature, "_", 1)
+    families = F.create_map(*[F.lit(x) for pair in FAMILY_OF_TABLE.items() for x in pair])
+    return F.when(feature.isin(*DATE_PARTS), F.lit("Temporal")).otherwise(F.coalesce(families[table], F.lit("Other")))
 
 
 # Query entry points -------------------------------------------------------
@@ -225,12 +214,13 @@ def train_wait_regression(spark: SparkSession, base_dir: str, ridge_alpha: float
     med = train_medians(feats_df, feats)
     data = filled(feats_df, feats, med)
     train = data.where(F.col("split") == "train")
-    n = train.count()
+    # Spark scales the penalty by the target's deviation and the number of rows.
+    n, deviation = train.agg(F.count("*"), F.coalesce(F.stddev("wait_time_24h"), F.lit(1.0))).first()
     asm = VectorAssembler(inputCols=feats, outputCol="features")
     models = {
         "linear": LinearRegression(labelCol="wait_time_24h", regParam=0.0, standardization=False,
                                    solver="normal"),
-        "ridge": LinearRegression(labelCol="wait_time_24h", regParam=ridge_alpha / max(n, 1),
+        "ridge": LinearRegression(labelCol="wait_time_24h", regParam=ridge_alpha * deviation / max(n, 1),
                                   elasticNetParam=0.0, standardization=False, solver="normal"),
     }
     parts = []
@@ -399,7 +389,8 @@ def global_attribution(spark: SparkSession, base_dir: str, top: int = 15) -> Dat
     feats = PortData(spark, base_dir).features()
     model = fit_forest(feats)
     val = filled(feats.where(F.col("split") == "validation"), model.features, model.medians)
-    per_row = perturbation_scores(model, val, "port_call_id", keep=len(model.features))
+    per_row = perturbation_scores(model, val, "port_call_id", max_features=len(model.features),
+                                  keep=len(model.features))
     glob = per_row.groupBy("feature").agg(F.avg("importance").alias("importance"))
     glob = glob.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
     out = glob.where(F.col("rank") <= top).select(F.lit("global").alias("kind"),
@@ -445,26 +436,17 @@ def explanation_text(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_forest(pd_.features())
     rows = filled(request_features(valid_requests(pd_), model.features), model.features, model.medians)
     scored = model.score(rows)
-    imp = perturbation_scores(model, rows, "request_id", keep=5)
+    imp = perturbation_scores(model, rows, "request_id", max_features=len(model.features), keep=5)
     vals = rows.select("request_id", F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in model.features])))
     top = imp.join(vals, ["request_id", "feature"]).groupBy("request_id").agg(
         F.sort_array(F.collect_list(F.struct((-F.col("importance")).alias("k"), "feature", "value")))
         .alias("drivers"))
-    top3 = F.slice("drivers", 1, 3)
-
-    def mentions(words):
-        return F.exists(top3, lambda d: F.lower(d["feature"]).rlike("|".join(words)))
-
     lines = F.transform("drivers", lambda d: F.format_string(
-        "%s (%.2f)", F.initcap(F.regexp_replace(d["feature"], "_", " ")), d["value"]))
-    text = F.concat_ws(" ", F.format_string("Predicted delay risk: %s.", risk_label("predicted_risk_class")),
-                       F.concat(F.lit("Main drivers: "), F.array_join(lines, "; "), F.lit(".")),
-                       F.when(mentions(["yard"]), F.lit("Yard occupancy is pushing congestion.")),
-                       F.when(mentions(["weather", "wind", "rain"]),
-                              F.lit("Weather is adding to the delay risk.")),
-                       F.when(mentions(["crane", "berth"]),
-                              F.lit("Crane or berth capacity is limiting turnaround.")))
+        "%s = %.2f (%s, moves the probability by %.1f points)", F.replace(d["feature"], F.lit("_"), F.lit(" ")),
+        d["value"], family_of(d["feature"]), -100 * d["k"]))
+    text = F.concat_ws(" ", F.format_string("Delay risk is %s.", F.lower(risk_label("predicted_risk_class"))),
+                       F.concat(F.lit("It depends most on "), F.array_join(lines, "; "), F.lit(".")))
     return scored.select("request_id", "predicted_risk_class").join(top, "request_id", "left") \
         .select("request_id", risk_label("predicted_risk_class").alias("predicted_risk_label"),
                 text.alias("explanation"))
@@ -486,17 +468,17 @@ def build_sequences(rows: DataFrame, group: str | None, w: int, feats: list[str]
     """
     g = group or "_all"
     if group is None:
-        rows = rows.withColumn(g, F.lit(None).cast("string"))
+        rows = rows.withColumn(g, F.lit(""))
     ranked = rank_in_order(rows, micros("berth_start"), ["port_call_id"], group_col=g)
     vec = F.array(*[F.col(f).cast("double") for f in feats])
     src = ranked.select(g, "pos", vec.alias("vec"))
     copies = src.select(g, F.explode(F.sequence(F.lit(1), F.lit(w))).alias("j"), "pos", "vec") \
         .select(g, (F.col("pos") + F.col("j")).alias("pos"), (F.lit(w) - F.col("j")).alias("slot"), "vec")
     targets = ranked.where(F.col("pos") >= w).select("port_call_id", g, "pos", F.col(TARGET).alias("label"))
-    j = targets.join(copies, [g, "pos"], "inner" if group else "inner")
+    j = targets.join(copies, [g, "pos"])
     return j.groupBy("port_call_id", g, "label").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("slot", "vec"))), lambda x: x["vec"]).alias("seq")) \
-        .select("port_call_id", F.col(g).alias("vessel_id"), "seq", F.col("label").cast("int"))
+        .select("port_call_id", (F.col(g) if group else F.lit(None).cast("string")).alias("vessel_id"), "seq", F.col("label").cast("int"))
 
 
 def sequence_rows(pd_: PortData) -> DataFrame:

@@ -147,7 +147,7 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     path gives an empty table of that schema instead of an error."""
     if not _exists(spark, path):
         return spark.createDataFrame([], ddl(name))
-    return spark.read.schema(ddl(name)).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(ddl(name)).option("header", True).option("enforceSchema", False).csv(path)
 
 
 def load_table(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
