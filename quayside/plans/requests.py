@@ -7,6 +7,8 @@ the request table, so a day of requests is one job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,8 +78,9 @@ def validate_optimization_requests(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("avg_truck_wait_min"), F.lit(0.0)).alias("wait"))
 
 
-def answer_requests(valid: DataFrame) -> DataFrame:
-    """Forward 6 h windows per request and the closed-form recommendation.
+def answer_requests(valid: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Forward 6 h windows per request and the closed-form recommendation,
+    followed by the columns of the requests that are to be kept.
 
     Every window of a request carries the same averages, so one expression
     per request gives the per-window answer and the totals.
@@ -101,7 +104,7 @@ def answer_requests(valid: DataFrame) -> DataFrame:
         F.when(ok, target).alias("recommended_yard_util"),
         F.when(ok, reduction).alias("expected_risk_reduction"),
         F.when(ok, r - reduction).alias("after_risk"),
-        F.when(ok, n_windows * cranes).cast("int").alias("total_cranes"))
+        F.when(ok, n_windows * cranes).cast("int").alias("total_cranes"), *keep)
 
 
 def answered_requests(pd_: PortData) -> DataFrame:

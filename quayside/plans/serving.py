@@ -40,13 +40,17 @@ def normalize_decisions(raw: DataFrame) -> DataFrame:
         F.char_length(notes).cast("int").alias("note_chars"))
 
 
+def with_window_ids(decisions: DataFrame, yard: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Normalised decisions with the id of the recommendation window they fall into."""
+    origin = scored_readings(yard).select(F.min(micros("timestamp"))).first()[0]
+    wid = F.floor((micros("window_start") - F.lit(origin)) / F.lit(window_hours * HOUR_MICROS)).cast("int")
+    return normalize_decisions(decisions).withColumn("window_id", wid)
+
+
 def decisions_with_windows(decisions: DataFrame, yard: DataFrame, window_hours: int = 24) -> DataFrame:
     """Normalised decisions with the recommendation of their window (left join)."""
-    origin = scored_readings(yard).select(F.min(micros("timestamp"))).first()[0]
     recs = recommend_windows(summarize_windows(yard, window_hours))
-    wid = F.floor((micros("window_start") - F.lit(origin)) / F.lit(window_hours * HOUR_MICROS)).cast("int")
-    d = normalize_decisions(decisions).withColumn("window_id", wid)
-    return d.join(recs, "window_id", "left")
+    return with_window_ids(decisions, yard, window_hours).join(recs, "window_id", "left")
 
 
 # Query entry points -------------------------------------------------------

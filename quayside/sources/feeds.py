@@ -136,7 +136,7 @@ def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_tr
                                    F.col("_metadata.row_index").alias("row")).alias(ORDER))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -145,7 +145,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A CSV feed with a header, read with its declared schema; a missing
     path gives an empty table of that schema instead of an error."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], ddl(name))
     return spark.read.schema(ddl(name)).option("header", True).option("enforceSchema", False).csv(path)
 
@@ -153,7 +153,7 @@ def read_feed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 def load_table(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
     """``base``.parquet when it exists, else ``base``.csv (declared schema when
     ``name`` names a feed, inferred otherwise)."""
-    if _exists(spark, f"{base}.parquet"):
+    if path_exists(spark, f"{base}.parquet"):
         return spark.read.parquet(f"{base}.parquet")
     if name in FEED_SCHEMAS:
         return read_feed_csv(spark, f"{base}.csv", name)

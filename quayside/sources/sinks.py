@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quayside.sources.feeds import path_exists
+
 
 def _csv_safe(df: DataFrame) -> DataFrame:
     """Drop hidden columns and turn nested values into JSON text for CSV."""
@@ -71,6 +73,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     return path
 
 
+def append_new_rows(df: DataFrame, path: str, key: list[str]) -> str:
+    """Append the rows whose key the stored table doesn't hold yet; repeats in df count once."""
+    df = df.dropDuplicates(key)
+    if path_exists(df.sparkSession, path):
+        df = df.join(df.sparkSession.read.parquet(path).select(*key), key, "left_anti")
+    return append_table(df, path)
+
+
 def replace_partition(df: DataFrame, path: str, partition_col: str) -> str:
     """Overwrite only the partitions present in ``df`` (idempotent re-runs keyed by that column)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
