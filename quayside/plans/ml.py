@@ -253,26 +253,30 @@ def multi_horizon_models(pd_: PortData) -> dict[int, ForestModel]:
     return models
 
 
-def multi_horizon_training(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One forest per horizon (24/48/72 h) with per-horizon test scores."""
-    pd_ = PortData(spark, base_dir)
-    parts = []
-    models = multi_horizon_models(pd_)
-    for h, model in models.items():
+def horizon_scores(pd_: PortData) -> DataFrame:
+    """Row counts and test scores per horizon; a horizon whose labels don't allow a fit has null scores."""
+    models, out = multi_horizon_models(pd_), None
+    for h in HORIZONS:
         rows = _horizon_rows(pd_, h)
-        test = model.score(rows.where(F.col("split") == "test"))
-        ev = accuracy_macro_f1(test.select(F.col("label").cast("int").alias("true_class"),
-                                           F.col("predicted_risk_class").alias("pred_class"),
-                                           F.lit(h).alias("horizon_hours")), ["horizon_hours"])
-        train_n = rows.where(F.col("split") == "train").count()
-        parts.append(ev.select(F.col("horizon_hours").cast("int"), F.lit(train_n).cast("long").alias("train_rows"),
-                               F.col("rows").alias("test_rows"), "accuracy", "macro_f1"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        part = rows.agg(F.lit(h).cast("int").alias("horizon_hours"), F.count_if(F.col("split") == "train").alias("train_rows"),
+                        F.count_if(F.col("split") == "test").alias("test_rows"))
+        if h in models:
+            test = models[h].score(rows.where(F.col("split") == "test"))
+            scores = accuracy_macro_f1(test.select(F.col("label").cast("int").alias("true_class"),
+                                                   F.col("predicted_risk_class").alias("pred_class"),
+                                                   F.lit(h).cast("int").alias("horizon_hours")), ["horizon_hours"])
+            part = part.join(scores.select("horizon_hours", "accuracy", "macro_f1"), "horizon_hours", "left")
+        else:
+            part = part.withColumns({c: F.lit(None).cast("double") for c in ("accuracy", "macro_f1")})
+        out = part if out is None else out.unionByName(part)
     return out
 
 
+def multi_horizon_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One forest per horizon (24/48/72 h) with per-horizon test scores."""
+    return horizon_scores(PortData(spark, base_dir))
+
+
 def batch_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest scores for every valid logged scoring request."""
     pd_ = PortData(spark, base_dir)

@@ -101,7 +101,7 @@ def write_payload_ingest(spark: SparkSession, base_dir: str, weather_path: str,
     append_table(weather_payload_ingest(spark, base_dir), weather_path)
     skipped = weather_payload_skips(spark, base_dir)
     append_table(skipped, quarantine_path)
-    return spark.read.parquet(quarantine_path).count()
+    return skipped.count()
 
 
 def write_sequence_training(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:

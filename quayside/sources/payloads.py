@@ -26,8 +26,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     a = F.from_json("body", LAYOUT_A, {"mode": "PERMISSIVE"})
     b = F.from_json("body", LAYOUT_B, {"mode": "PERMISSIVE"})
     d = payloads.select("*", a.alias("_a"), b.alias("_b"))
-    is_a = F.col("_a.main").isNotNull() & F.col("_a.wind").isNotNull()
-    is_b = F.col("_b.current").isNotNull() & ~is_a
+    # from_json ignores what follows the first value; inside brackets the whole body must be one value.
+    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<string>")
+    whole = F.coalesce(F.size(values) == 1, F.lit(False))
+    is_a = whole & F.col("_a.main").isNotNull() & F.col("_a.wind").isNotNull()
+    is_b = whole & F.col("_b.current").isNotNull() & ~is_a
     layout = F.when(is_a, "A").when(is_b, "B")
     vis_a = F.col("_a.visibility")
     wind = F.when(is_a, F.coalesce(F.col("_a.wind.speed") * 3.6, F.lit(0.0))) \

@@ -24,9 +24,10 @@ def _csv_safe(df: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, formats: tuple[str, ...] = ("parquet", "csv"),
                 skip_empty: bool = True, partition_by: list[str] | None = None) -> dict[str, str] | None:
-    """Overwrite ``path``.parquet / ``path``.csv; nothing is written for an empty result."""
+    """Overwrite ``path``.parquet / ``path``.csv. Nothing is written for an empty
+    result, unless an earlier one has to be replaced."""
     out = df.drop(*[c for c in df.columns if c.startswith("_")])
-    if skip_empty and out.isEmpty():
+    if skip_empty and not any(path_exists(df.sparkSession, f"{path}.{fmt}") for fmt in formats) and out.isEmpty():
         return None
     written = {}
     for fmt in formats:

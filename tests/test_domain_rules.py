@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +156,12 @@ def test_ais_hourly_stream_equals_batch(spark):
     assert st.count() == bt.count() == j.count()
     assert j.where(F.col("ais_mmsi_nunique_approx") != F.col("ais_mmsi_nunique")).count() == 0
     assert j.where(F.abs(st["ais_eta_hours_mean"] - bt["ais_eta_hours_mean"]) > 1e-9).count() == 0
+
+
+def test_horizons_with_one_label_class_keep_their_row(spark):
+    rows = spark.range(50).selectExpr("cast(id as string) as port_call_id", "1 as delay_risk_24h", "1 as delay_risk_48h",
+                                      "cast(null as int) as delay_risk_72h")
+    data = SimpleNamespace(targets=lambda: rows, features=lambda: rows.select("port_call_id", "delay_risk_24h"))
+    got = {r.horizon_hours: r for r in ml.horizon_scores(data).collect()}
+    assert set(got) == {24, 48, 72} and all(r.accuracy is None and r.macro_f1 is None for r in got.values())
+    assert got[24].train_rows > got[24].test_rows > 0 and got[72].train_rows == 0

@@ -8,7 +8,8 @@ import tempfile
 
 from quayside.functions.names import resolve, snake, snake_case_columns, to_number, to_timestamp_or_null
 from quayside.sources.feeds import load_table, read_feed_csv
-from quayside.sources.sinks import read_impact
+from quayside.sources.payloads import parse_payloads
+from quayside.sources.sinks import read_impact, write_table
 
 
 def test_missing_csv_gives_an_empty_typed_table(spark):
@@ -45,3 +46,19 @@ def test_names_and_coercion(spark):
     r = df.select(to_number("val").alias("v"), to_number("a_b").alias("bad"),
                   to_timestamp_or_null("ts").alias("t"), to_timestamp_or_null("a_b").alias("badt")).first()
     assert r["v"] == 12.5 and r["bad"] is None and r["t"] is not None and r["badt"] is None
+
+
+def test_only_whole_json_bodies_are_parsed(spark):
+    # Made-up bodies; the later ones are damaged on purpose.
+    good = '{"main": {"temp": 20}, "wind": {"speed": 1.0}, "dt": 0}'
+    bodies = [good, f" {good}\n", good + " and more", good + good, f"{good},{good}", good[:-1], "", "[]", None]
+    df = spark.createDataFrame(list(enumerate(bodies)), "payload_id int, body string")
+    assert [r.layout for r in parse_payloads(df).orderBy("payload_id").collect()] == ["A", "A"] + [None] * 7
+
+
+def test_an_empty_result_replaces_an_earlier_one(spark, tmp_path):
+    rows, path = spark.range(3), f"{tmp_path}/report"
+    assert write_table(rows.where("id < 0"), path) is None
+    write_table(rows, path)
+    write_table(rows.where("id < 0"), path)
+    assert spark.read.parquet(f"{path}.parquet").count() == 0
