@@ -5,8 +5,8 @@ between white space). Documents with equal sets form one class, and only the
 classes are compared:
 
 1. A 256-value MinHash signature is cut into 42 bands of six values. Classes
-   that share a band are candidates; at similarity 0.85 a pair is missed with
-   probability 2e-9.
+   that share a band are candidates; a pair is missed with probability 3e-6 at
+   similarity 0.80, and 2e-9 at 0.85.
 2. Candidates' signatures are compared in batches of 32 values. After each one
    a pair is dropped if the posterior probability that it reaches the threshold
    has fallen below ``miss``.
@@ -43,7 +43,7 @@ from quayside.session import materialize
 
 SHINGLE = 5
 BANDS, ROWS, VALUES, BATCH = 42, 6, 256, 32
-THRESHOLD_PERCENT = 85
+THRESHOLD_PERCENT = 80
 MISS = 1e-4
 #: Signatures in a block, when a band is compared in blocks.
 BLOCK = 1024
@@ -264,4 +264,4 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's near-duplicate component; the smallest id of each is kept."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
-    return near_duplicates(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates(docs, percent=85).withColumn("kept", F.col("doc_id") == F.col("component_id"))

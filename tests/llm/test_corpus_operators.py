@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quayside.llm import (chat_format, fm_index, license_scan, line_dedup, mixing, near_dedup, quality_classifier,
                           quality_rules, substring_dedup, warc_archive)
 from tests.conftest import data_dir
@@ -29,7 +30,8 @@ def table(spark, texts):
 ODD = [None, "", " \n\t ", "one", "Éa éa é", "\n".join(["same line here"] * 9)]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_match_brute_force(spark, percent):
     r, texts = random.Random(3), list(ODD)
     for seed in range(12):
         words = prose(seed, 80).split()
@@ -46,13 +48,23 @@ def test_near_duplicates_match_brute_force(spark):
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    got = {x.doc_id: (x.n_shingles, x.component_id) for x in near_dedup.near_duplicates(table(spark, texts)).collect()}
+    found = near_dedup.near_duplicates(table(spark, texts), percent=percent)
+    got = {x.doc_id: (x.n_shingles, x.component_id) for x in found.collect()}
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_training_mix_has_one_of_copies_from_80_percent_on(spark):
+    words = prose(1, 104).split()
+    # Of 100 shingles each, 90 are shared: a similarity of 0.82.
+    copy = [f"new{i}" if i in (30, 70) else w for i, w in enumerate(words)]
+    docs = table(spark, [" ".join(words), " ".join(copy), prose(2, 104)])
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 2}
+    assert {r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {0, 2}
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     needed = near_dedup.least_matches(0.85, 1e-4)
     assert list(needed) == sorted(needed) and all(m < 0.85 * 32 * (k + 1) for k, m in enumerate(needed))
