@@ -2,13 +2,14 @@
 
 Each text is measured by itself (length, symbols, repeated lines and repeated
 eight-word windows). Across documents, every normalised line is hashed and
-counted per host; lines that more than ``max_docs`` documents of a host carry
-in different surroundings are boilerplate. They are taken out, and documents
-with too little left are rejected.
+counted per host; lines that documents with more than ``max_docs`` different
+bodies carry are boilerplate. They are taken out, and documents with too little
+left are rejected.
 
-A line is only boilerplate if at least half of its documents show different
-neighbouring lines around it. Copies of one document repeat their lines with
-the same neighbours, so a much-copied text isn't mistaken for boilerplate.
+A document's body is what it doesn't share with more than ``max_docs`` others
+of its host, told by the first words of its longest line. Copies of one
+document have no body or nearly always the same one, so a much-copied text
+isn't mistaken for boilerplate, and headers and footers may have any length.
 
 Everything runs as DataFrame expressions. Counts are combined before each
 shuffle, so one very common line or one host with most rows costs one row per
@@ -29,6 +30,7 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_DOCS_PER_HOST = 100
 MIN_SHARE_LEFT = 0.5
+OPENING_WORDS = 5
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -69,35 +71,35 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def hashed_lines(text: Column) -> Column:
-    """Each line with a word: the hash of its normal form and its number of words."""
+    """Each line with a word: the hash of its normal form, its number of words and the hash of its first ones."""
     lines = F.filter(F.transform(F.split(whole(text), "\n"), normalised_line), lambda line: line != "")
     return F.transform(lines, lambda line: F.struct(
-        F.xxhash64(line).alias("line"), count_spaced_words(line).alias("words")))
-
-
-def boilerplate_lines(lines: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
-    """(host, line) of the lines that more than max_docs documents of a host carry
-    in different surroundings. ``lines`` has host and lines (see hashed_lines)."""
-    near = F.transform("lines", lambda x, i: F.struct(
-        x["line"].alias("line"), i.alias("i"),
-        F.xxhash64(F.get(F.col("lines"), i - 1)["line"], F.get(F.col("lines"), i + 1)["line"]).alias("near")))
-    once = exploded(lines.select("host", F.array_sort(near).alias("near")), ["host"], F.filter(
-        "near", lambda x, i: (i == 0) | (F.get(F.col("near"), i - 1)["line"] != x["line"])))
-    return (once.groupBy("host", "line", "near").agg(F.count("*").alias("docs"))
-            .groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.count("*").alias("surroundings"))
-            .where((F.col("docs") > max_docs) & (2 * F.col("surroundings") >= F.col("docs")))
-            .select("host", "line"))
-
-
-def documents_with_boilerplate(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                               host: str = "source", max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
-    """(doc_id, boilerplate): the hashes of the boilerplate lines that each affected document has."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                        hashed_lines(F.col(text)).alias("lines"))
-    own = exploded(lines, ["doc_id", "host"], F.array_distinct(F.transform(
+        F.xxhash64(line).alias("line"), count_spaced_words(line).alias("words"),
+        F.xxhash64(F.substring_index(line, " ", OPENING_WORDS)).alias("opening")))
+
+
+def with_shared_lines(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
+    """Add to docs (doc_id, host, lines: see hashed_lines) ``shared``, those of its lines that more than
+    max_docs documents of the host carry, and ``body``, which tells its own text from others (null if too short)."""
+    once = exploded(docs, ["doc_id", "host"], F.array_distinct(F.transform(
         "lines", lambda x: F.struct(x["line"].alias("line")))))
-    return (own.join(boilerplate_lines(lines, max_docs), ["host", "line"])
-            .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate")))
+    common = once.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
+    shared = (once.join(common.select("host", "line"), ["host", "line"])
+              .groupBy("doc_id").agg(F.collect_set("line").alias("shared")))
+    own = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("shared", x["line"]), F.lit(False)))
+    n_own = F.aggregate("own", F.lit(0).cast("long"), lambda a, x: a + x["words"])
+    longest = F.array_max(F.transform("own", lambda x: F.struct(x["words"], x["opening"].alias("opening"))))
+    return (docs.join(shared, "doc_id", "left").withColumn("own", own)
+            .withColumn("body", F.when(n_own >= MIN_WORDS, longest["opening"])).drop("own"))
+
+
+def boilerplate_lines(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
+    """(host, line) of the lines that documents with more than max_docs different bodies
+    carry. ``docs`` has host, shared and body (see with_shared_lines)."""
+    bodies = docs.where("body is not null")
+    return (bodies.select("host", "body", F.explode("shared").alias("line")).distinct()
+            .groupBy("host", "line").agg(F.count("*").alias("bodies"))
+            .where(F.col("bodies") > max_docs).select("host", "line"))
 
 
 def base_failed() -> Column:
@@ -115,9 +117,14 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
           max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
     """One row per document: doc_id, the measures, base_failed, kept, the hashes of its
     boilerplate lines (null if none) and words_left without them."""
-    measured = with_measures(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")))
-    measured = measured.select("doc_id", *MEASURES, hashed_lines(F.col("text")).alias("lines"))
-    found = documents_with_boilerplate(docs, doc_id, text, host, max_docs)
+    measured = with_measures(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                                         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
+    measured = measured.select("doc_id", "host", *MEASURES, hashed_lines(F.col("text")).alias("lines"))
+    # Written first: the boilerplate lines and the verdict both need it.
+    measured = materialize(with_shared_lines(measured, max_docs))
+    found = (measured.select("doc_id", "host", F.explode("shared").alias("line"))
+             .join(boilerplate_lines(measured, max_docs), ["host", "line"])
+             .groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate")))
     gone = F.aggregate(F.filter("lines", lambda x: F.array_contains("boilerplate", x["line"])),
                        F.lit(0).cast("long"), lambda a, x: a + x["words"])
     return (measured.join(found, "doc_id", "left")

@@ -144,6 +144,18 @@ def test_boilerplate_goes_but_copies_stay(spark):
     assert len(left) == 24 and all(menu not in t for t in left.values()) and left[12] == texts[12]
 
 
+def test_long_headers_and_footers_go_beside_copies(spark):
+    header, footer = [prose(700 + i, 6) for i in range(3)], [prose(710 + i, 45) for i in range(2)]
+    bodies = [prose(i, 80) + "\n" + prose(i + 500, 80) for i in range(12)]
+    copied = "\n".join([*header, prose(900, 60), prose(901, 60), *footer])
+    texts = ["\n".join([*header, b, *footer]) for b in [*bodies, *[prose(i + 600, 40) for i in range(3)]]] + [copied] * 40
+    docs = table(spark, texts).withColumn("source", F.lit("one"))
+    left = {r.doc_id: r.text for r in quality_rules.clean_documents(docs, max_docs=10).collect()}
+    assert [left.get(i) for i in range(12)] == bodies
+    # Pages with more template than text are rejected.
+    assert not {12, 13, 14} & set(left)
+
+
 def test_repeated_lines_and_passages(spark):
     a = [prose(i, 12) for i in range(8)]
     texts = ["\n".join(a), "\n".join(["new start", *a[2:6], "new end"]), "\n".join(a[:2]), *ODD]
