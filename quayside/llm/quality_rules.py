@@ -2,9 +2,10 @@
 
 Each text is measured by itself (length, symbols, repeated lines and repeated
 eight-word windows). Across documents, every normalised line is hashed and
-counted per host; lines that documents with more than ``max_docs`` different
-bodies carry are boilerplate. They are taken out, and documents with too little
-left are rejected.
+counted per host; lines that stand beside more than a twentieth of the host's
+different bodies are boilerplate, so the verdict is alike at every table size.
+In small hosts it takes more than ``max_docs`` bodies. Boilerplate is taken out,
+and documents with too little left are rejected.
 
 A document's body is what it doesn't share with more than ``max_docs`` others
 of its host, told by the first words of its longest line. Copies of one
@@ -28,7 +29,9 @@ from quayside.session import materialize
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_DOCS_PER_HOST = 100
+#: Boilerplate stands on more than this share of a host's pages, and on more than MIN_DOCS.
+MAX_PERCENT_OF_HOST = 5
+MIN_DOCS = 3
 MIN_SHARE_LEFT = 0.5
 OPENING_WORDS = 5
 
@@ -78,7 +81,7 @@ def hashed_lines(text: Column) -> Column:
         F.xxhash64(F.substring_index(line, " ", OPENING_WORDS)).alias("opening")))
 
 
-def with_shared_lines(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
+def with_shared_lines(docs: DataFrame, max_docs: int = MIN_DOCS) -> DataFrame:
     """Add to docs (doc_id, host, lines: see hashed_lines) ``shared``, those of its lines that more than
     max_docs documents of the host carry, and ``body``, which tells its own text from others (null if too short)."""
     once = exploded(docs, ["doc_id", "host"], F.array_distinct(F.transform(
@@ -93,13 +96,15 @@ def with_shared_lines(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> Dat
             .withColumn("body", F.when(n_own >= MIN_WORDS, longest["opening"])).drop("own"))
 
 
-def boilerplate_lines(docs: DataFrame, max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
-    """(host, line) of the lines that documents with more than max_docs different bodies
-    carry. ``docs`` has host, shared and body (see with_shared_lines)."""
+def boilerplate_lines(docs: DataFrame, max_docs: int = MIN_DOCS) -> DataFrame:
+    """(host, line) of the lines that stand beside more than MAX_PERCENT_OF_HOST of a host's
+    different bodies, and more than max_docs. ``docs`` has host, shared and body (see with_shared_lines)."""
     bodies = docs.where("body is not null")
+    hosts = bodies.select("host", "body").distinct().groupBy("host").agg(F.count("*").alias("all_bodies"))
     return (bodies.select("host", "body", F.explode("shared").alias("line")).distinct()
             .groupBy("host", "line").agg(F.count("*").alias("bodies"))
-            .where(F.col("bodies") > max_docs).select("host", "line"))
+            .where(F.col("bodies") > max_docs).join(hosts, "host")
+            .where(100 * F.col("bodies") > MAX_PERCENT_OF_HOST * F.col("all_bodies")).select("host", "line"))
 
 
 def base_failed() -> Column:
@@ -114,7 +119,7 @@ def kept(words_left: Column) -> Column:
 
 
 def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-          max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
+          max_docs: int = MIN_DOCS) -> DataFrame:
     """One row per document: doc_id, the measures, base_failed, kept, the hashes of its
     boilerplate lines (null if none) and words_left without them."""
     measured = with_measures(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
@@ -134,7 +139,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
 
 
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-                    max_docs: int = MAX_DOCS_PER_HOST) -> DataFrame:
+                    max_docs: int = MIN_DOCS) -> DataFrame:
     """The documents that pass, with all their columns and without their boilerplate lines.
     Rows with equal ids must have equal texts."""
     # Written first: a filter on the verdict would otherwise repeat all measures.

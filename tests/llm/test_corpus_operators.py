@@ -156,6 +156,15 @@ def test_long_headers_and_footers_go_beside_copies(spark):
     assert not {12, 13, 14} & set(left)
 
 
+@pytest.mark.parametrize("size", [50, 500])
+def test_boilerplate_is_a_share_of_the_host(spark, size):
+    often, seldom = "home about contact login", "thank you for reading"
+    texts = [prose(i, 40) + (f"\n{often}" if i % 10 == 0 else "") + (f"\n{seldom}" if i % 50 < 2 else "") for i in range(size)]
+    docs = table(spark, texts).withColumn("source", F.lit("one"))
+    left = [r.text for r in quality_rules.clean_documents(docs).collect()]
+    assert len(left) == size and sum(often in t for t in left) == 0 and sum(seldom in t for t in left) == size // 25
+
+
 def test_repeated_lines_and_passages(spark):
     a = [prose(i, 12) for i in range(8)]
     texts = ["\n".join(a), "\n".join(["new start", *a[2:6], "new end"]), "\n".join(a[:2]), *ODD]
