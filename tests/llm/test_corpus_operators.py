@@ -181,6 +181,13 @@ def test_repeated_lines_and_passages(spark):
     assert texts[1][span.start:span.stop] in passage
 
 
+def test_short_repeated_lines_and_copies_go(spark):
+    line, short = prose(60, 6), "a short text"
+    texts = [f"{prose(61, 30)}\n{line}\n{prose(62, 30)}", f"{prose(63, 30)}\n {line.upper()}\n{prose(64, 30)}", short, short]
+    left = [r.text for r in substring_dedup.remove_repeated_passages(table(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], f"{prose(63, 30)}\n \n{prose(64, 30)}", short, ""]
+
+
 def test_license_rules(spark):
     texts = ["Released under the MIT License. Under the MIT license, too", "Apache License, Version 2.0", "see CC-BY-NC 4.0",
              "licensed under the GNU General Public License, version 3", "spdx-license-identifier: BSD-3-Clause", *ODD]
