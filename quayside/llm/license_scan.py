@@ -1,6 +1,6 @@
 """Licence scans: ordered signature rules over the words of each text.
 
-A cheap search for a few key words decides which texts are scanned at all, and
+A cheap search for what every rule needs decides which texts are scanned at all, and
 each rule has a key word of its own that must occur before its regex is tried.
 Rules work on the plain words in lower case, joined by single spaces. They
 come in three priorities: identifier tags and licence wording first, then grants
@@ -18,14 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.text import PLAIN_WORD, count_plain_words, exploded, whole
+from quayside.llm.text import NO_WORD, PLAIN_WORD, count_plain_words, exploded, whole
 
 #: Phrases whose every place is counted, with their labels.
 BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 #: label | key word | how the licence is named, over lower-case words with single spaces.
 NAMES = """
-mit | mit | (?:the )?(?:mit|expat)(?: x11)?
+mit | mit | (?:the )?mit(?: x11)?
+mit | expat | (?:the )?expat(?: x11)?
 apache-2 | apache | (?:the )?apache(?: software)?(?: public)?(?: license| licence)?(?: version| v)? ?2(?: 0)?
 apache-1 | apache | (?:the )?apache(?: software)?(?: license| licence)?(?: version| v)? ?1(?: [01])?
 gpl-3 | general | (?:the )?(?:gnu )?general public license(?: version| v)? ?3(?: 0)?
@@ -64,7 +65,8 @@ artistic-2 | artistic | (?:the )?(?:perl )?artistic license(?: version)? ?2(?: 0
 artistic-1 | artistic | (?:the )?(?:perl )?artistic
 unlicense | unlicense | (?:the )?unlicense
 wtfpl | wtfpl | (?:the )?wtfpl
-psf-2 | python | (?:the )?(?:python software foundation|psf)(?: version 2)?
+psf-2 | python | (?:the )?python software foundation(?: version 2)?
+psf-2 | psf | (?:the )?psf(?: version 2)?
 php-3 | php | (?:the )?php(?: license version)?(?: 3 01?)?
 postgresql | postgresql | (?:the )?postgresql
 openssl | openssl | (?:the )?openssl
@@ -110,17 +112,24 @@ proprietary | reserved | all rights reserved
 
 GRANT = "(?:licen[cs]ed|released|distributed|published|available|provided|shared)(?: to you)? (?:under|with)(?: the terms of)? "
 CONFIDENCE = {1: 1.0, 2: 0.9, 3: 0.6}
-#: Texts with none of these words have no detection.
-KEY = r"(?i)licen[cs]|gpl|mpl|eupl|cddl|ofl|openrail|wtfpl|cc0|public.domain|rights.reserved|hereby|redistribut|cc[^0-9a-z]+by"
+
+
+def _rows(table: str) -> list[list[str]]:
+    return [[x.strip() for x in line.split(" | ")] for line in table.strip().splitlines()]
+
+
+#: Texts without a match have no detection: names count only within a grant or beside the word
+#: licence, wording has its key words, and the base phrases stand for themselves.
+KEY = "(?i)" + "|".join(["licen[cs]e", *sorted({key for _, key, _ in _rows(WORDING)}),
+                         *(x.strip().replace(" ", NO_WORD) for x in (GRANT, *BASE_PHRASES))])
 
 
 def rules() -> list[tuple[int, str, str, str]]:
     """(priority, label, key word, regex) of every rule, in order: three per name, one per wording."""
-    rows = lambda table: [[x.strip() for x in line.split(" | ")] for line in table.strip().splitlines()]
-    made = [(1, label, key, wording) for label, key, wording in rows(WORDING)]
+    made = [(1, label, key, wording) for label, key, wording in _rows(WORDING)]
     for priority, pattern in ((1, "spdx license identifier {}(?: only| or later)?"), (2, GRANT + "{}(?: licen[cs]e)?"),
                               (3, "{}(?: public)? licen[cs]e")):
-        made += [(priority, label, key, pattern.format(f"(?:{name})")) for label, key, name in rows(NAMES)]
+        made += [(priority, label, key, pattern.format(f"(?:{name})")) for label, key, name in _rows(NAMES)]
     return made
 
 

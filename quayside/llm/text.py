@@ -14,6 +14,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 #: Digits, ASCII letters of either case and everything outside ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates plain words.
+NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def whole(text: Column) -> Column:

@@ -199,6 +199,15 @@ def test_license_rules(spark):
     assert len(license_scan.rules()) > 200
 
 
+def test_every_licence_name_is_found_by_itself(spark):
+    named = {"Released under Apache 2.0": "apache-2", "Released under MIT": "mit", "Distributed under the BSD 3-Clause": "bsd-3-clause",
+             "Published under Creative Commons Attribution 4.0": "cc-by", "Expat license": "mit", "PSF license": "psf-2",
+             "placed in the public\n domain": "public-domain", "All  rights\nreserved": "proprietary", "CC -- BY, NC": "cc-by-nc",
+             "provided to you\nunder the terms of the ISC": "isc"}
+    got = {r.doc_id: r.labels.split(",") for r in license_scan.scan(table(spark, list(named))).collect()}
+    assert all(label in got[i] for i, label in enumerate(named.values())), got
+
+
 def test_only_complete_conversations_are_rendered(spark):
     """The chat turns are made up for the test."""
     turns = [("a", 0, "user", "hi"), ("b", 0, "user", "hi"), ("b", 1, "assistant", "hello"), ("b", 1, "assistant", "hello"),
