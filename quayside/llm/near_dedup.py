@@ -91,13 +91,13 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             least = minhash(shingles)
             bands = (least[:BANDS * ROWS].reshape(BANDS, ROWS) * _BAND).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)
             rows.append((len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(),
-                         bands.view(np.int64), (least >> np.uint32(24)).astype(np.uint8).tobytes()))
+                         bands.view(np.int64), least.astype(np.uint8).tobytes()))
         yield pd.concat([df[["doc_id"]], pd.DataFrame(rows, columns=["n_shingles", "digest", "bands", "signature"])], axis=1)
 
 
 def least_matches(threshold: float, miss: float) -> np.ndarray:
     """Matches needed after each batch: with fewer, a pair reaches the threshold with
-    a posterior probability below miss (uniform prior; values are cut to 8 bits)."""
+    a posterior probability below miss (uniform prior; values are cut to their lowest 8 bits)."""
     t = threshold + (1 - threshold) / 256
     needed = []
     for n in range(BATCH, VALUES + 1, BATCH):

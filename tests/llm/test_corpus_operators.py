@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ def test_pruning_keeps_pairs_at_the_threshold():
     assert list(needed) == sorted(needed) and all(m < 0.85 * 32 * (k + 1) for k, m in enumerate(needed))
 
 
+def test_signatures_of_long_unrelated_texts_differ():
+    texts = pd.DataFrame({"doc_id": [0, 1], "text": [prose(1, 3000), prose(2, 3000)]})
+    a, b = (np.frombuffer(x, np.uint8) for x in next(near_dedup._sign(iter([texts])))["signature"])
+    assert (a == b).sum() < 16
+
+
 def test_test_items_are_found_and_cut(spark):
     items = [prose(100, 25), "tiny item", None, "", prose(101, 10)]
     texts = [*ODD, "before " + items[0].upper() + ", after", "a tiny-item b", prose(100, 9), items[0] + " " + items[4], prose(102, 300)]
