@@ -43,8 +43,8 @@ def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     docs = _with_words(docs)
-    kept = near_dedup.near_duplicates(docs, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    copies = near_dedup.near_duplicates(docs, percent=80).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ another one is dropped by an anti-join; of equal conversations the one with the
 smallest id stays. What remains is rendered with role marks.
 
 Repeated rows count once. Turns are ordered by number (null first), then role
-and text. A null role is written as ``user`` and a null text as empty. The
+and text. Turns with a null id form one conversation. A null role is written as ``user`` and a null text as empty. The
 hashes of popular first turns are made distinct before the join.
 """
 
@@ -43,7 +43,8 @@ def rendered(turns: DataFrame) -> DataFrame:
                          F.coalesce("text", F.lit("")).alias("text")).distinct()
     lines = F.transform(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))), lambda t: F.concat(
         F.lit(OPEN), t["role"], F.lit("\n"), t["text"], F.lit(f"{CLOSE}\n")))
-    return (turns.join(longest_conversations(turns), "conv_id", "left_semi")
+    kept = longest_conversations(turns).select(F.col("conv_id").alias("kept"))
+    return (turns.join(kept, F.col("conv_id").eqNullSafe(F.col("kept")), "left_semi")
             .groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.array_join(lines, "").alias("text")))
 
 

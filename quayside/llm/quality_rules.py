@@ -118,11 +118,14 @@ def kept(words_left: Column) -> Column:
     return ~base_failed() & ~depleted
 
 
-def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
-          max_docs: int = MIN_DOCS) -> DataFrame:
-    """One row per document: doc_id, the measures, base_failed, kept, the hashes of its
-    boilerplate lines (null if none) and words_left without them."""
-    measured = with_measures(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+def _key(doc_id: Column, text: Column, host: Column) -> Column:
+    """Tells documents apart in joins; unlike a null id by itself, it equals itself."""
+    return F.struct(doc_id.alias("id"), F.xxhash64(text, host).alias("content"))
+
+
+def _verdicts(docs: DataFrame, doc_id: str, text: str, host: str, max_docs: int) -> DataFrame:
+    """The result of judge with the document's key (see _key) as doc_id."""
+    measured = with_measures(docs.select(_key(F.col(doc_id), F.col(text), F.col(host)).alias("doc_id"), F.col(text).alias("text"),
                                          F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
     measured = measured.select("doc_id", "host", *MEASURES, hashed_lines(F.col("text")).alias("lines"))
     # Written first: the boilerplate lines and the verdict both need it.
@@ -138,13 +141,19 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
                     "boilerplate", "words_left"))
 
 
+def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
+          max_docs: int = MIN_DOCS) -> DataFrame:
+    """One row per document: doc_id, the measures, base_failed, kept, the hashes of its
+    boilerplate lines (null if none) and words_left without them."""
+    return _verdicts(docs, doc_id, text, host, max_docs).withColumn("doc_id", F.col("doc_id.id"))
+
+
 def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                     max_docs: int = MIN_DOCS) -> DataFrame:
-    """The documents that pass, with all their columns and without their boilerplate lines.
-    Rows with equal ids must have equal texts."""
+    """The documents that pass, with all their columns and without their boilerplate lines."""
     # Written first: a filter on the verdict would otherwise repeat all measures.
-    verdict = materialize(judge(docs, doc_id, text, host, max_docs).select(F.col("doc_id").alias("_id"), "kept", "boilerplate"))
-    rows = docs.join(verdict.where("kept").dropDuplicates(["_id"]), docs[doc_id] == F.col("_id"))
+    verdict = materialize(_verdicts(docs, doc_id, text, host, max_docs).select(F.col("doc_id").alias("_id"), "kept", "boilerplate"))
+    rows = docs.join(verdict.where("kept").dropDuplicates(["_id"]), _key(docs[doc_id], docs[text], docs[host]) == F.col("_id"))
     lines = F.filter(F.split(docs[text], "\n"), lambda line: ~F.array_contains(
         "boilerplate", F.xxhash64(normalised_line(line))))
     left = F.when(F.col("boilerplate").isNull(), docs[text]).otherwise(F.array_join(lines, "\n"))

@@ -7,7 +7,7 @@ by a join on the digest, which is checked against the bytes that were read.
 
 Of records with equal payloads, the one with the largest id is the response and
 the others revisit it; payloads below ``min_bytes`` are always responses. Null
-payloads count as empty. Rows with equal ids must have equal payloads.
+payloads count as empty, and a null id is the smallest. Rows with equal ids must have equal payloads.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ def base32(hexadecimal: Column, digits: int = 40) -> Column:
 
 
 def _record_id(page_id: Column) -> Column:
-    h = F.md5(F.concat(F.lit("page "), page_id.cast("string")))
+    # Pages without an id are named by address and content.
+    h = F.md5(F.coalesce(F.concat(F.lit("page "), page_id.cast("string")), F.concat_ws(" ", F.lit("address"), "url", "digest")))
     return F.concat(F.lit("<urn:uuid:"), *[x for i, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
                                            for x in (F.lit("-" if i > 1 else ""), F.substring(h, i, n))], F.lit(">"))
 
@@ -41,7 +42,8 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     last = rows.groupBy("digest").agg(F.max("page_id").alias("last"))
     rows = rows.join(last, "digest")
-    revisit = (F.col("page_id") != F.col("last")) & (F.octet_length("payload") >= min_bytes)
+    holder = F.col("page_id").eqNullSafe(F.col("last"))
+    revisit = ~holder & (F.octet_length("payload") >= min_bytes)
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
     header = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
@@ -52,7 +54,7 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.sha1("payload")))),
         field("Content-Length", F.when(revisit, 0).otherwise(F.octet_length("payload")).cast("string")), F.lit(CRLF))
     return rows.select("page_id", header.alias("header"), "payload", "digest",
-                       F.when(revisit, F.col("last")).alias("refers_to"), (F.col("page_id") == F.col("last")).alias("holder"))
+                       F.when(revisit, F.col("last")).alias("refers_to"), holder.alias("holder"))
 
 
 def write_archive(records: DataFrame, path: str) -> None:

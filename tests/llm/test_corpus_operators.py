@@ -242,6 +242,20 @@ def test_classifier_scores_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in quality_classifier.scored(odd, model).collect())
 
 
+def test_rows_with_a_null_id_stay(spark, tmp_path):
+    """The chat turns are made up for the test."""
+    docs = spark.createDataFrame([(None, prose(1, 60), "a", "x"), (None, "too short", "a", "x"), (1, prose(2, 60), None, "x")], DOCS)
+    clean = quality_rules.clean_documents(docs)
+    assert {r.text for r in clean.collect()} == {prose(1, 60), prose(2, 60)}
+    assert corpus_pipeline.one_of_each(spark, clean, "").count() == 2
+    turns = spark.createDataFrame([(None, 0, "user", "hi"), ("b", 0, "user", "hello")], "conv_id string, turn int, role string, text string")
+    assert {r.conv_id for r in chat_format.rendered(turns).collect()} == {None, "b"}
+    pages = spark.createDataFrame([(None, "u1", "x"), (None, "u2", "y"), (3, "u3", "y")], "page_id long, url string, html string")
+    warc_archive.write_archive(warc_archive.page_records(pages), f"{tmp_path}/a")
+    records = [bytes(r.record) for r in warc_archive.read_records(spark, f"{tmp_path}/a").collect()]
+    assert len(records) == 3 and sum(b"WARC-Type: revisit" in r for r in records) == 1
+
+
 @pytest.mark.parametrize("run", [
     near_dedup.near_duplicates, quality_rules.clean_documents, line_dedup.remove_repeated_lines,
     substring_dedup.remove_repeated_passages, license_scan.scan, mixing.taken_words, mixing.mixed_blocks])
