@@ -39,11 +39,12 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     digest (SHA-256), and holder: whether it is the one that keeps the payload."""
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "UTF-8")
     rows = pages.select(F.col(page_id).alias("page_id"), F.coalesce(F.col(url), F.lit("")).alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    # What the headers say of a payload is worked out first, so that only the payload table moves payloads.
+    rows = rows.withColumns({"digest": F.sha2("payload", 256), "sha1": F.sha1("payload"), "size": F.octet_length("payload")})
     last = rows.groupBy("digest").agg(F.max("page_id").alias("last"))
     rows = rows.join(last, "digest")
     holder = F.col("page_id").eqNullSafe(F.col("last"))
-    revisit = ~holder & (F.octet_length("payload") >= min_bytes)
+    revisit = ~holder & (F.col("size") >= min_bytes)
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
     header = F.concat(
         F.lit(f"WARC/1.1{CRLF}"),
@@ -51,8 +52,8 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
         field("WARC-Record-ID", _record_id(F.col("page_id"))),
         field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", "")),
         F.when(revisit, field("WARC-Refers-To", _record_id(F.col("last")))).otherwise(F.lit("")),
-        field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.sha1("payload")))),
-        field("Content-Length", F.when(revisit, 0).otherwise(F.octet_length("payload")).cast("string")), F.lit(CRLF))
+        field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("sha1")))),
+        field("Content-Length", F.when(revisit, 0).otherwise(F.col("size")).cast("string")), F.lit(CRLF))
     return rows.select("page_id", header.alias("header"), "payload", "digest",
                        F.when(revisit, F.col("last")).alias("refers_to"), holder.alias("holder"))
 
