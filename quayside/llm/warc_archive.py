@@ -42,7 +42,8 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     # What the headers say of a payload is worked out first, so that only the payload table moves payloads.
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "sha1": F.sha1("payload"), "size": F.octet_length("payload")})
     last = rows.groupBy("digest").agg(F.max("page_id").alias("last"))
-    rows = rows.join(last, "digest")
+    # A left join, which Spark leaves out where only payloads are read.
+    rows = rows.join(last, "digest", "left")
     holder = F.col("page_id").eqNullSafe(F.col("last"))
     revisit = ~holder & (F.col("size") >= min_bytes)
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
@@ -60,7 +61,7 @@ def page_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
 def write_archive(records: DataFrame, path: str) -> None:
     """Write records (see page_records) as an archive into a new folder."""
-    records.where("holder").select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
+    records.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{path}/payloads")
     records.select("page_id", "header", "digest", "refers_to").write.parquet(f"{path}/headers")
 
 
