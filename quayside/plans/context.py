@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans import cleaning
+from quayside.plans.model_store import ModelStore
 from quayside.session import materialize
 from quayside.sources.feeds import Feeds
 
@@ -23,7 +24,7 @@ class PortData:
         self.base_dir = base_dir
         self.feeds = Feeds(spark, base_dir)
         self.salt = salt
-        self._memo: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame | ModelStore] = {}
 
     def _get(self, key, build, persist=False):
         if key not in self._memo:
@@ -66,9 +67,13 @@ class PortData:
         from quayside.plans.features import build_feature_table
         return self._get("features", lambda: build_feature_table(self.targets()), persist=True)
 
+    def models(self) -> ModelStore:
+        """Stored models for the present state of the training feeds."""
+        return self._get("models", lambda: ModelStore.of(self.spark, self.base_dir))
+
     def release(self) -> None:
         """Drop persisted tables of this run."""
         for df in self._memo.values():
-            if df.is_cached:
+            if isinstance(df, DataFrame) and df.is_cached:
                 df.unpersist()
         self._memo.clear()

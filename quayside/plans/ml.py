@@ -4,15 +4,15 @@ Training data is the feature table; missing values are filled with exact
 train-split medians (literals) and class imbalance is handled with a
 balanced weight column. Trees and linear models are distributed Spark ML
 estimators; scoring is ``transform`` plus ``vector_to_array``, so batches of
-requests are scored as one job. Perturbation importances explode each row
+requests are scored as one job. Training jobs store their model; scoring jobs
+load it and fit only where none is stored. Perturbation importances explode each row
 into one copy per feature (a bounded fan-out) and score all copies at once.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       OneVsRest, RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.exprs import argmax3, micros, risk_label
+from quayside.operators.boosting import fit_boosted_trees, score_boosted_trees, tree_importances
 from quayside.operators.ordered import rank_in_order
 from quayside.plans.context import PortData
 from quayside.plans.features import HORIZONS
+from quayside.plans.model_store import ModelStore
 from quayside.plans.requests import validate_risk_requests
-from quayside.plans.risk import accuracy_macro_f1, numeric_features, train_medians
+from quayside.plans.risk import accuracy_macro_f1, numeric_features, smooth_risk, train_medians
+from quayside.session import materialize
 
 TARGET = "delay_risk_24h"
 SEED = 42
@@ -82,9 +85,9 @@ def with_class_weights(train: DataFrame, label: str = TARGET) -> DataFrame:
     return train.join(F.broadcast(w), label)
 
 
-def probability_columns(scored: DataFrame, prob_col: str = "probability") -> DataFrame:
+def probability_columns(scored: DataFrame, arr: F.Column | None = None) -> DataFrame:
     """probability_low/medium/high (padded to three classes), class, max probability."""
-    arr = vector_to_array(prob_col)
+    arr = vector_to_array("probability") if arr is None else arr
     p = [F.coalesce(F.get(arr, i), F.lit(0.0)) for i in range(3)]
     total = p[0] + p[1] + p[2]
     p = [x / total for x in p]
@@ -94,8 +97,10 @@ def probability_columns(scored: DataFrame, prob_col: str = "probability") -> Dat
         "max_probability", F.greatest("probability_low", "probability_medium", "probability_high"))
 
 
-class ForestModel:
-    """The trained delay-risk forest with its feature list and fill values."""
+class PipelineScorer:
+    """A trained Spark ML classifier with its feature list and fill values."""
+
+    version: str | None = None
 
     def __init__(self, model: PipelineModel, feats: list[str], medians: dict[str, float | None]):
         self.model, self.features, self.medians = model, feats, medians
@@ -104,13 +109,56 @@ class ForestModel:
         return probability_columns(self.model.transform(filled(df, self.features, self.medians)))
 
     def importances(self) -> list[tuple[str, float]]:
-        imp = self.model.stages[-1].featureImportances.toArray()
-        return list(zip(self.features, [float(v) for v in imp]))
+        """One per feature for trees, none for other classifiers."""
+        imp = getattr(self.model.stages[-1], "featureImportances", None)
+        return [] if imp is None else list(zip(self.features, [float(v) for v in imp.toArray()]))
+
+    def write(self, path: str) -> None:
+        self.model.write().save(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, feats: list[str], medians: dict[str, float | None]) -> PipelineScorer:
+        return cls(PipelineModel.load(path), feats, medians)
+
+
+class BoostedScorer:
+    """Boosted trees for the three delay-risk classes, kept as a table with a row per tree."""
+
+    version: str | None = None
+
+    def __init__(self, trees: DataFrame, feats: list[str], medians: dict[str, float | None]):
+        self.trees, self.features, self.medians = trees, feats, medians
+
+    def score(self, df: DataFrame) -> DataFrame:
+        scored = score_boosted_trees(filled(df, self.features, self.medians), self.trees, self.features)
+        return probability_columns(scored, F.col("probabilities"))
+
+    def importances(self) -> list[tuple[str, float]]:
+        return tree_importances(self.trees, self.features)
+
+    def write(self, path: str) -> None:
+        self.trees.write.parquet(path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, feats: list[str], medians: dict[str, float | None]) -> BoostedScorer:
+        return cls(spark.read.parquet(path), feats, medians)
+
+
+class RuleScorer:
+    """The fallback without training data: smooth probabilities from yard utilisation."""
+
+    version, features = None, ["yard_yard_utilization_ratio"]
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return probability_columns(df.withColumn("_p", F.array(*smooth_risk(F.col(self.features[0])))), F.col("_p")).drop("_p")
+
+
+TYPES = {t.__name__: t for t in (PipelineScorer, BoostedScorer)}
 
 
 def fit_forest(features_df: DataFrame, label: str = TARGET, num_trees: int = 400, max_depth: int = 12,
                min_leaf: int = 20, weighted: bool = True, extra_exclude: list[str] = (),
-               train: DataFrame | None = None) -> ForestModel:
+               train: DataFrame | None = None) -> PipelineScorer:
     feats = feature_columns(features_df, extra_exclude)
     train = train if train is not None else features_df.where(F.col("split") == "train")
     med = train_medians(train.withColumn("split", F.lit("train")), feats)
@@ -123,16 +171,74 @@ def fit_forest(features_df: DataFrame, label: str = TARGET, num_trees: int = 400
                                 maxMemoryInMB=tree_memory_mb(features_df.sparkSession), cacheNodeIds=True,
                                 **({"weightCol": "w"} if weighted else {}))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), rf])
-    return ForestModel(pipe.fit(t.withColumn(label, F.col(label).cast("double"))), feats, med)
+    return PipelineScorer(pipe.fit(t.withColumn(label, F.col(label).cast("double"))), feats, med)
+
+
+def fit_boosted(features_df: DataFrame, rounds: int = 600, **settings) -> BoostedScorer:
+    """Boosted trees on the train split (see ``quayside.operators.boosting`` for the settings and the rows used)."""
+    feats = feature_columns(features_df)
+    med = train_medians(features_df, feats)
+    train = filled(features_df.where(F.col("split") == "train"), feats, med)
+    return BoostedScorer(materialize(fit_boosted_trees(train, feats, TARGET, rounds=rounds, **settings)), feats, med)
+
+
+def fit_classifier(features_df: DataFrame, estimator) -> PipelineScorer:
+    """Any Spark ML classifier on the train split, unweighted."""
+    feats = feature_columns(features_df)
+    med = train_medians(features_df, feats)
+    train = filled(features_df.where((F.col("split") == "train") & F.col(TARGET).isNotNull()), feats, med)
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), estimator])
+    return PipelineScorer(pipe.fit(train.withColumn(TARGET, F.col(TARGET).cast("double"))), feats, med)
+
+
+def fit_logistic(features_df: DataFrame) -> PipelineScorer:
+    return fit_classifier(features_df, LogisticRegression(labelCol=TARGET, family="multinomial", maxIter=1000))
+
+
+def fit_tree(features_df: DataFrame) -> PipelineScorer:
+    return fit_classifier(features_df, DecisionTreeClassifier(labelCol=TARGET, maxDepth=4, minInstancesPerNode=20, seed=SEED))
+
+
+def fit_quick_forest(features_df: DataFrame) -> PipelineScorer:
+    """A small forest for serving while the full one isn't trained yet."""
+    return fit_forest(features_df, num_trees=100, max_depth=10, min_leaf=10)
+
+
+FITS = {"forest": fit_forest, "boosted": fit_boosted, "logistic": fit_logistic, "tree": fit_tree, "quick": fit_quick_forest}
+
+
+def train(pd_: PortData, kind: str):
+    """Fit a model of this kind on the present feature table and store it."""
+    model = FITS[kind](pd_.features())
+    model.version = pd_.models().save(kind, model)
+    return model
 
 
-def request_features(requests: DataFrame, feats: list[str]) -> DataFrame:
+def trained(pd_: PortData, kind: str):
+    """The stored model of this kind; trained only where none is stored for these feeds."""
+    return pd_.models().load(kind, TYPES) or train(pd_, kind)
+
+
+def request_scorer(pd_: PortData, least_rows: int = 100):
+    """(source, model): the first that is available of the stored forest, a small forest
+    fitted once, and the rule."""
+    for source, kind in (("saved", "forest"), ("quick", "quick")):
+        model = pd_.models().load(kind, TYPES)
+        if model is not None:
+            return source, model
+    labelled = (F.col("split") == "train") & F.col(TARGET).isNotNull()
+    if pd_.features().where(labelled).count() > least_rows:
+        return "quick", train(pd_, "quick")
+    return "heuristic", RuleScorer()
+
+
+def request_features(requests: DataFrame, feats: list[str], keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Requests as model rows: named features from the request, others null (filled later)."""
     cols = {f: F.lit(None).cast("double") for f in feats}
     for key, feat in REQUEST_FEATURES.items():
         if feat in cols and key in requests.columns:
             cols[feat] = F.col(key).cast("double")
-    return requests.select("request_id", *[c.alias(f) for f, c in cols.items()])
+    return requests.select(*keep, *[c.alias(f) for f, c in cols.items()])
 
 
 def valid_requests(pd_: PortData) -> DataFrame:
@@ -144,7 +250,7 @@ def _scored_output(s: DataFrame, key: str) -> DataFrame:
                     "probability_high", "max_probability")
 
 
-def perturbation_scores(model: ForestModel, rows: DataFrame, key: str, max_features: int = 30,
+def perturbation_scores(model: PipelineScorer, rows: DataFrame, key: str, max_features: int = 30,
                         keep: int = 20, factor: float = 0.8) -> DataFrame:
     """|p'(c) - p(c)| per row and feature after scaling that feature by ``factor``:
     c is the row's predicted class and p its probability. Keeps the ``keep``
@@ -174,35 +280,27 @@ def family_of(feature: F.Column) -> F.Column:
 
 # Query entry points -------------------------------------------------------
 
+def _held_out_scores(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    pd_ = PortData(spark, base_dir)
+    scored = train(pd_, kind).score(pd_.features().where(F.col("split").isin("validation", "test")))
+    return scored.select("port_call_id", "predicted_risk_class", "probability_low", "probability_medium",
+                         "probability_high", "max_probability", "split")
+
+
 def train_delay_risk_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest scores for every validation and test row of the feature table."""
-    feats = PortData(spark, base_dir).features()
-    model = fit_forest(feats)
-    held = feats.where(F.col("split").isin("validation", "test"))
-    return model.score(held).select("port_call_id", "predicted_risk_class", "probability_low",
-                                    "probability_medium", "probability_high", "max_probability", "split")
+    return _held_out_scores(spark, base_dir, "forest")
 
 
 def train_baseline_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Multinomial logistic regression and a shallow tree, scored per held-out split."""
-    feats_df = PortData(spark, base_dir).features()
-    feats = feature_columns(feats_df)
-    med = train_medians(feats_df, feats)
-    data = filled(feats_df, feats, med).withColumn(TARGET, F.col(TARGET).cast("double"))
-    asm = VectorAssembler(inputCols=feats, outputCol="features")
-    models = {
-        "logistic": LogisticRegression(labelCol=TARGET, family="multinomial", maxIter=1000, standardization=True),
-        "tree": DecisionTreeClassifier(labelCol=TARGET, maxDepth=4, minInstancesPerNode=20, seed=SEED),
-    }
-    parts = []
-    for name, est in models.items():
-        m = Pipeline(stages=[asm, est]).fit(data.where(F.col("split") == "train"))
-        scored = m.transform(data.where(F.col("split").isin("validation", "test")))
-        parts.append(scored.select(F.lit(name).alias("model"), "split",
-                                   F.col(TARGET).cast("int").alias("true_class"),
-                                   F.col("prediction").cast("int").alias("pred_class")))
-    rows = parts[0].unionByName(parts[1])
-    return accuracy_macro_f1(rows, ["model", "split"]).select("model", "split", "rows", "accuracy", "macro_f1")
+    pd_ = PortData(spark, base_dir)
+    held = pd_.features().where(F.col("split").isin("validation", "test"))
+    logistic, tree = (train(pd_, kind).score(held).select(
+        F.lit(kind).alias("model"), "split", F.col(TARGET).cast("int").alias("true_class"),
+        F.col("predicted_risk_class").alias("pred_class")) for kind in ("logistic", "tree"))
+    return accuracy_macro_f1(logistic.unionByName(tree), ["model", "split"]).select(
+        "model", "split", "rows", "accuracy", "macro_f1")
 
 
 def train_wait_regression(spark: SparkSession, base_dir: str, ridge_alpha: float = 1.0) -> DataFrame:
@@ -241,7 +339,7 @@ def _horizon_rows(pd_: PortData, h: int) -> DataFrame:
     return rows.withColumn("split", F.when(u < 0.70, "train").when(u < 0.85, "validation").otherwise("test"))
 
 
-def multi_horizon_models(pd_: PortData) -> dict[int, ForestModel]:
+def multi_horizon_models(pd_: PortData) -> dict[int, PipelineScorer]:
     models = {}
     for h in HORIZONS:
         rows = _horizon_rows(pd_, h)
@@ -280,7 +378,7 @@ def multi_horizon_training(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_risk_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest scores for every valid logged scoring request."""
     pd_ = PortData(spark, base_dir)
-    model = fit_forest(pd_.features())
+    model = trained(pd_, "forest")
     s = model.score(request_features(valid_requests(pd_), model.features))
     return _scored_output(s, "request_id").withColumn(
         "predicted_risk_label", risk_label("predicted_risk_class")).select(
@@ -312,77 +410,59 @@ def multi_horizon_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("horizon_hours", F.col("horizon_hours").cast("int"))
 
 
-class BoostedModel:
-    """One-vs-rest gradient-boosted trees for the three delay-risk classes."""
-
-    def __init__(self, model: PipelineModel, feats: list[str], medians: dict[str, float | None]):
-        self.model, self.features, self.medians = model, feats, medians
-
-    def score(self, df: DataFrame) -> DataFrame:
-        raw = vector_to_array(F.col("rawPrediction"))
-        out = self.model.transform(filled(df, self.features, self.medians))
-        # Each class's margin becomes a logistic probability; the three are normalised to sum to 1.
-        probs = [F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.coalesce(F.get(raw, i), F.lit(-1e3))))
-                 for i in range(3)]
-        total = probs[0] + probs[1] + probs[2]
-        out = out.withColumns({"probability_low": probs[0] / total, "probability_medium": probs[1] / total,
-                               "probability_high": probs[2] / total})
-        cls = argmax3(F.col("probability_low"), F.col("probability_medium"), F.col("probability_high"))
-        return out.withColumn("predicted_risk_class", cls).withColumn(
-            "max_probability", F.greatest("probability_low", "probability_medium", "probability_high"))
-
-    def importances(self) -> list[tuple[str, float]]:
-        models = self.model.stages[-1].models
-        sums = [0.0] * len(self.features)
-        for m in models:
-            for i, v in enumerate(m.featureImportances.toArray()):
-                sums[i] += float(v)
-        total = sum(sums) or 1.0
-        return list(zip(self.features, [v / total for v in sums]))
-
-
-def fit_boosted(features_df: DataFrame, rounds: int = 600, depth: int = 8, rate: float = 0.05,
-                subsample: float = 0.8) -> BoostedModel:
-    """Boosted trees per class (one-vs-rest, the three fitted in parallel)."""
-    feats = feature_columns(features_df)
-    med = train_medians(features_df, feats)
-    train = filled(features_df.where(F.col("split") == "train"), feats, med) \
-        .withColumn(TARGET, F.col(TARGET).cast("double"))
-    gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, subsamplingRate=subsample, seed=SEED,
-                        maxMemoryInMB=tree_memory_mb(features_df.sparkSession), cacheNodeIds=True)
-    ovr = OneVsRest(classifier=gbt, labelCol=TARGET, parallelism=3)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"), ovr])
-    return BoostedModel(pipe.fit(train), feats, med)
-
-
 def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boosted-tree scores for every validation and test row of the feature table."""
-    feats = PortData(spark, base_dir).features()
-    model = fit_boosted(feats)
-    held = feats.where(F.col("split").isin("validation", "test"))
-    return model.score(held).select("port_call_id", "predicted_risk_class", "probability_low",
-                                    "probability_medium", "probability_high", "max_probability", "split")
-
-
-def feature_importance(spark: SparkSession, base_dir: str, top: int = 50,
-                       models: tuple[str, ...] = ("forest",)) -> DataFrame:
-    """Ranked feature importances of the trained delay-risk forest (and of the
-    boosted trees when ``models`` names them; they take far longer to fit)."""
-    feats = PortData(spark, base_dir).features()
-    rows = []
-    if "forest" in models:
-        rows += [("forest", f, v) for f, v in fit_forest(feats).importances()]
-    if "boosted" in models:
-        rows += [("boosted", f, v) for f, v in fit_boosted(feats).importances()]
+    return _held_out_scores(spark, base_dir, "boosted")
+
+
+def feature_importance(spark: SparkSession, base_dir: str, top: int = 50) -> DataFrame:
+    """Ranked feature importances of the trained forest and the boosted trees."""
+    pd_ = PortData(spark, base_dir)
+    rows = [(kind, f, v) for kind in ("forest", "boosted") for f, v in trained(pd_, kind).importances()]
     imp = spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
     return imp.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
 
 
+def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All delay-risk models on the same held-out rows, beside always guessing the most
+    frequent class; the best on the validation rows is recorded as the one to serve."""
+    pd_ = PortData(spark, base_dir)
+    feats = pd_.features().where(F.col(TARGET).isNotNull())
+    held = feats.where(F.col("split").isin("validation", "test"))
+    counts = feats.where(F.col("split") == "train").groupBy(TARGET).count()
+    most = counts.orderBy(F.desc("count"), TARGET).select(TARGET).first()
+    guesses = held.select(F.lit("majority").alias("model"), "split", F.col(TARGET).alias("true_class"),
+                          F.lit(most[0] if most else 0).alias("pred_class"))
+    drivers = []
+    for kind in ("logistic", "tree", "forest", "boosted"):
+        scored = trained(pd_, kind).score(held)
+        guesses = guesses.unionByName(scored.select(F.lit(kind).alias("model"), "split", F.col(TARGET).alias("true_class"),
+                                                    F.col("predicted_risk_class").alias("pred_class")))
+        drivers.append(pd_.models().importances(kind).withColumn("model", F.lit(kind)))
+    top = drivers[0].unionByName(drivers[1]).unionByName(drivers[2]).unionByName(drivers[3]).groupBy("model").agg(
+        F.min_by("feature", F.struct(-F.col("importance"), "feature")).alias("top_feature"))
+    scores = accuracy_macro_f1(guesses, ["model", "split"])
+    of = lambda split, c: F.max(F.when(F.col("split") == split, F.col(c)))
+    wide = scores.groupBy("model").agg(*[
+        (F.coalesce(of(split, c), F.lit(0)) if c == "rows" else of(split, c)).alias(f"{split}_{c}")
+        for split in ("validation", "test") for c in ("rows", "accuracy", "macro_f1")])
+    # Five rows at most, so one task may rank them.
+    best = Window.orderBy(F.desc("validation_macro_f1"), "model")
+    out = materialize(wide.join(top, "model", "left").withColumn("rank", F.row_number().over(best).cast("int"))
+                      .withColumn("selected", F.col("rank") == 1)
+                      .select("model", "validation_rows", "validation_accuracy", "validation_macro_f1", "test_rows",
+                              "test_accuracy", "test_macro_f1", "top_feature", "rank", "selected"))
+    chosen = out.where("selected").first()
+    if chosen:
+        pd_.models().choose(chosen["model"])
+    return out
+
+
 def perturbation_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-20 local importances per valid request by scaling each feature by 0.8."""
     pd_ = PortData(spark, base_dir)
-    model = fit_forest(pd_.features())
+    model = trained(pd_, "forest")
     rows = filled(request_features(valid_requests(pd_), model.features), model.features, model.medians)
     return perturbation_scores(model, rows, "request_id")
 
@@ -390,8 +470,8 @@ def perturbation_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def global_attribution(spark: SparkSession, base_dir: str, top: int = 15) -> DataFrame:
     """Mean absolute perturbation attribution over the validation split (top 15),
     plus the attributions of one low-risk and one high-risk example row."""
-    feats = PortData(spark, base_dir).features()
-    model = fit_forest(feats)
+    pd_ = PortData(spark, base_dir)
+    feats, model = pd_.features(), trained(pd_, "forest")
     val = filled(feats.where(F.col("split") == "validation"), model.features, model.medians)
     per_row = perturbation_scores(model, val, "port_call_id", max_features=len(model.features),
                                   keep=len(model.features))
@@ -412,7 +492,7 @@ def global_attribution(spark: SparkSession, base_dir: str, top: int = 15) -> Dat
 
 def feature_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest importances grouped into five feature families and ranked within each."""
-    model = fit_forest(PortData(spark, base_dir).features())
+    model = trained(PortData(spark, base_dir), "forest")
     imp = spark.createDataFrame(model.importances(), "feature string, importance double")
     g = imp.withColumn("family", family_of(F.col("feature")))
     w = Window.partitionBy("family").orderBy(F.desc(F.abs("importance")), "feature")
@@ -437,7 +517,7 @@ def request_feature_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 def explanation_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plain-language explanation per scored request: label, top five drivers, interpretations."""
     pd_ = PortData(spark, base_dir)
-    model = fit_forest(pd_.features())
+    model = trained(pd_, "forest")
     rows = filled(request_features(valid_requests(pd_), model.features), model.features, model.medians)
     scored = model.score(rows)
     imp = perturbation_scores(model, rows, "request_id", max_features=len(model.features), keep=5)

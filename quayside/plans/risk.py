@@ -39,16 +39,20 @@ def heuristic_scores(yard: DataFrame) -> DataFrame:
                                                   "probability_high"))
 
 
-def smooth_probabilities(yard: DataFrame) -> DataFrame:
-    """Smooth three-class probabilities from utilisation z in [0, 1]."""
-    z = F.col("yard_utilization_ratio")
+def smooth_risk(z: F.Column) -> list[F.Column]:
+    """Probabilities of low, medium and high risk from utilisation z in [0, 1]."""
     low = F.greatest(F.lit(0.0), 1 - 2 * z) + 1e-6
     med = F.greatest(F.lit(0.0), 1 - F.abs(2 * z - 1)) + 1e-6
     high = F.greatest(F.lit(0.0), 2 * z - 1) + 1e-6
-    total = low + med + high
-    out = yard.where(z.isNotNull()).select("timestamp", (low / total).alias("probability_low"),
-                                           (med / total).alias("probability_medium"),
-                                           (high / total).alias("probability_high"))
+    return [p / (low + med + high) for p in (low, med, high)]
+
+
+def smooth_probabilities(yard: DataFrame) -> DataFrame:
+    """Smooth three-class probabilities per cleaned yard reading with utilisation."""
+    z = F.col("yard_utilization_ratio")
+    low, med, high = smooth_risk(z)
+    out = yard.where(z.isNotNull()).select("timestamp", low.alias("probability_low"), med.alias("probability_medium"),
+                                           high.alias("probability_high"))
     return out.withColumn("predicted_risk_class", argmax3(F.col("probability_low"),
                                                           F.col("probability_medium"),
                                                           F.col("probability_high")))

@@ -8,18 +8,16 @@ plain appends add new rows with their creation time.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.plans import ml
 from quayside.plans.context import PortData
 from quayside.plans.requests import validate_optimization_requests, validate_risk_requests
-from quayside.plans.risk import accuracy_macro_f1, heuristic_scores
+from quayside.plans.risk import heuristic_scores
 from quayside.plans.serving import backfill_grid
 from quayside.sources.feeds import ORDER
-from quayside.sources.sinks import append_table, write_json_rows, write_table, write_text
+from quayside.sources.sinks import append_table, write_json_rows, write_table
 
 PREDICTION_COLUMNS = ["timestamp", "predicted_risk_class", "predicted_risk_label", "probability_low",
                       "probability_medium", "probability_high", "max_probability"]
@@ -68,23 +66,6 @@ def write_backfill(spark: SparkSession, base_dir: str, out_dir: str, backfill_id
     return path
 
 
-def save_forest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Fit the forest; save it with its feature list, importances (CSV) and test metrics (JSON)."""
-    feats = PortData(spark, base_dir).features()
-    model = ml.fit_forest(feats)
-    model.model.write().overwrite().save(f"{out_dir}/forest")
-    write_text(spark, [json.dumps({"features": model.features, "medians": model.medians})],
-               f"{out_dir}/forest_features")
-    write_table(spark.createDataFrame(model.importances(), "feature string, importance double"),
-                f"{out_dir}/forest_importance", formats=("csv",))
-    test = model.score(feats.where(F.col("split") == "test"))
-    metrics = accuracy_macro_f1(test.select(F.col("delay_risk_24h").alias("true_class"),
-                                            F.col("predicted_risk_class").alias("pred_class"),
-                                            F.lit("test").alias("split")), ["split"])
-    write_json_rows(metrics, f"{out_dir}/forest_test_metrics")
-    return {"model": f"{out_dir}/forest", "importance": f"{out_dir}/forest_importance.csv"}
-
-
 def save_horizon_models(spark: SparkSession, base_dir: str, out_dir: str) -> list[str]:
     """Fit and save one forest per horizon."""
     saved = []
