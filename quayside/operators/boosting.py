@@ -105,7 +105,7 @@ def fit_boosted_trees(rows: DataFrame, features: list[str], label: str, classes:
     dealt = rows.select(*[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)],
                         F.col(label).cast("int").alias("label"), F.explode(slots).alias("slot"))
 
-    def fit(key, df: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, df: pd.DataFrame) -> pd.DataFrame:
         slot, width = int(key[0]), len(features)
         # Rows in a fixed order, so that a repeated task gives the same trees.
         df = df.sort_values([*df.columns[:width], "label"], kind="stable")

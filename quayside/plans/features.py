@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.exprs import HOUR_MICROS, micros
@@ -97,33 +97,85 @@ def time_quantile_split(df: DataFrame, time_col: str, q_train: float = 0.70,
     return df.withColumn("split", split)
 
 
-FEATURE_VALUES = {"yard_yard_utilization_ratio": "yard_yard_utilization_ratio",
-                  "yard_avg_truck_wait_min": "yard_avg_truck_wait_min"}
+DATE_PARTS = ["hour", "day", "weekday", "month", "is_weekend"]
+FEATURE_VALUES = ["yard_yard_utilization_ratio", "yard_avg_truck_wait_min"]
+WAIT_VALUES = ["berth_wait_hrs", "turnaround_hrs", "yard_yard_utilization_ratio", "yard_congestion_index"]
+REFINED_VALUES = [*FEATURE_VALUES, "wx_wind_speed_mps", "wx_wave_height_m", "wx_rainfall_mm", "wx_visibility_km",
+                  "wx_temperature_c"]
 
 
-def build_feature_table(targets: DataFrame) -> DataFrame:
-    """Model-ready rows: targets with a 24 h label, date parts, trailing and lag features, split."""
-    rows = targets.where(F.col("delay_risk_24h").isNotNull())
-    base = rows.select(*[c for c in ALIGNED_COLUMNS if c != "vessel_id"], "delay_risk_24h")
-    base = base.withColumns({
+def with_history(rows: DataFrame, values: list[str]) -> DataFrame:
+    """Date parts of berth_start, and per value its trailing means and deviations and its previous value."""
+    rows = rows.withColumns({
         "hour": F.hour("berth_start"), "day": F.dayofmonth("berth_start"),
         "weekday": F.weekday("berth_start"), "month": F.month("berth_start"),
         "is_weekend": (F.weekday("berth_start") >= 5).cast("int")})
-    vals = list(FEATURE_VALUES)
-    splits = bucket_splits(base.select(micros("berth_start").alias("_t")), "_t")
-    roll = trailing_stats(base, "berth_start", vals, TRAILING_HOURS, FEATURE_VALUES, splits=splits)
-    base = base.join(roll, "berth_start", "left")
-    base = previous_row(base, "berth_start", ["port_call_id"], vals, [f"{v}_lag" for v in vals],
-                        splits=splits)
-    base = time_quantile_split(base, "berth_start")
-    feature_cols = []
-    for v in vals:
-        for h in TRAILING_HOURS:
-            feature_cols += [f"{v}_roll_mean_{h}h", f"{v}_roll_std_{h}h"]
-        feature_cols.append(f"{v}_lag")
-    return base.select(*[c for c in ALIGNED_COLUMNS if c != "vessel_id"],
-                       "hour", "day", "weekday", "month", "is_weekend",
-                       *feature_cols, "delay_risk_24h", "split")
+    splits = bucket_splits(rows.select(micros("berth_start").alias("_t")), "_t")
+    roll = trailing_stats(rows, "berth_start", values, TRAILING_HOURS, splits=splits)
+    return previous_row(rows.join(roll, "berth_start", "left"), "berth_start", ["port_call_id"], values,
+                        [f"{v}_lag" for v in values], splits=splits)
+
+
+def history_columns(values: list[str]) -> list[str]:
+    """Names of the columns that with_history adds, in order."""
+    return [*DATE_PARTS, *[c for v in values for c in (
+        *[f"{v}_roll_{s}_{h}h" for h in TRAILING_HOURS for s in ("mean", "std")], f"{v}_lag")]]
+
+
+def build_feature_table(targets: DataFrame) -> DataFrame:
+    """Model-ready rows: targets with a 24 h label, date parts, trailing and lag features, split."""
+    now = [c for c in ALIGNED_COLUMNS if c != "vessel_id"]
+    rows = targets.where(F.col("delay_risk_24h").isNotNull()).select(*now, "delay_risk_24h")
+    rows = time_quantile_split(with_history(rows, FEATURE_VALUES), "berth_start")
+    return rows.select(*now, *history_columns(FEATURE_VALUES), "delay_risk_24h", "split")
+
+
+def congestion_levels(aligned: DataFrame) -> DataFrame:
+    """Per aligned call its congestion score (sum of three z-scores) and level."""
+    cols = ["yard_congestion_index", "yard_yard_utilization_ratio", "berth_wait_hrs"]
+    mom = moments(aligned, cols)
+    score = None
+    for c in cols:
+        z = zscore(c, *mom[c])
+        score = z if score is None else score + z
+    level = (F.when(F.col("congestion_score").isNull(), None)
+             .when(F.col("congestion_score") <= 0, "Low")
+             .when(F.col("congestion_score") <= 1, "Medium").otherwise("High"))
+    return aligned.select("port_call_id", score.alias("congestion_score")).withColumn("congestion_level", level)
+
+
+def level_ahead(now: DataFrame, column: str, ahead: Column) -> Column:
+    """Level of a future value against the present distribution: Low and High lie over half a deviation off the mean."""
+    m, s = moments(now, [column])[column]
+    half = 0.5 * F.when(s.isNull() | (s == 0), F.lit(1.0)).otherwise(s)
+    return F.when(ahead.isNull(), None).when(ahead <= m - half, "Low").when(ahead <= m + half, "Medium").otherwise("High")
+
+
+def with_all(rows: DataFrame, targets: list[str]) -> DataFrame:
+    """Rows that have every target, split by time."""
+    return time_quantile_split(rows.dropna(subset=targets), "berth_start")
+
+
+def build_wait_table(aligned: DataFrame, targets: DataFrame) -> DataFrame:
+    """Current state, its history, and the berth waits and congestion level to predict."""
+    now = [c for c in ALIGNED_COLUMNS if c != "vessel_id"]
+    waits = [f"wait_time_{h}h" for h in HORIZONS]
+    rows = with_history(targets.select(*now, *waits), WAIT_VALUES).join(congestion_levels(aligned), "port_call_id")
+    return with_all(rows, [*waits, "congestion_level"]).select(
+        *now, *history_columns(WAIT_VALUES), "congestion_score", *waits, "congestion_level", "split")
+
+
+def build_refined_table(targets: DataFrame) -> DataFrame:
+    """Yard and weather state with its history, and what will change: the berth wait against now, and
+    the congestion level a day ahead. Present wait, turnaround and congestion, which the targets are made of, stay out."""
+    hidden = ("vessel_id", "berth_wait_hrs", "turnaround_hrs", "yard_congestion_index")
+    now, deltas = [c for c in ALIGNED_COLUMNS if c not in hidden], [f"wait_delta_{h}h" for h in HORIZONS]
+    series = hourly_series(targets, "berth_start", "yard_congestion_index")
+    ahead = future_values(targets, "berth_start", series, [24], name="_ahead")
+    ahead = ahead.withColumn("future_congestion_level", level_ahead(targets, "yard_congestion_index", F.col("_ahead")))
+    rows = with_history(ahead.select(*now, *deltas, "future_congestion_level"), REFINED_VALUES)
+    return with_all(rows, [*deltas, "future_congestion_level"]).select(
+        *now, *history_columns(REFINED_VALUES), *deltas, "future_congestion_level", "split")
 
 
 # Query entry points -------------------------------------------------------
@@ -170,11 +222,7 @@ def future_congestion_level(spark: SparkSession, base_dir: str) -> DataFrame:
     series = hourly_series(yard, "timestamp", "congestion_index")
     rows = future_values(yard.select("timestamp", "congestion_index"), "timestamp", series, [24],
                          name="future_congestion")
-    m, s = moments(yard, ["congestion_index"])["congestion_index"]
-    s1 = F.when(s.isNull() | (s == 0), F.lit(1.0)).otherwise(s)
-    f = F.col("future_congestion")
-    level = (F.when(f.isNull(), None).when(f <= m - 0.5 * s1, "Low")
-             .when(f <= m + 0.5 * s1, "Medium").otherwise("High"))
+    level = level_ahead(yard, "congestion_index", F.col("future_congestion"))
     return rows.select("timestamp", "congestion_index", "future_congestion",
                        level.alias("future_congestion_level"))
 
@@ -200,17 +248,18 @@ def previous_reading_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def congestion_score_level(spark: SparkSession, base_dir: str) -> DataFrame:
     """Congestion score (sum of three z-scores) and level per aligned call."""
-    a = PortData(spark, base_dir).aligned()
-    cols = ["yard_congestion_index", "yard_yard_utilization_ratio", "berth_wait_hrs"]
-    mom = moments(a, cols)
-    score = None
-    for c in cols:
-        z = zscore(c, *mom[c])
-        score = z if score is None else score + z
-    level = (F.when(F.col("congestion_score").isNull(), None)
-             .when(F.col("congestion_score") <= 0, "Low")
-             .when(F.col("congestion_score") <= 1, "Medium").otherwise("High"))
-    return a.select("port_call_id", score.alias("congestion_score")).withColumn("congestion_level", level)
+    return congestion_levels(PortData(spark, base_dir).aligned())
+
+
+def wait_time_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model table for future berth waits and the congestion level."""
+    pd_ = PortData(spark, base_dir)
+    return build_wait_table(pd_.aligned(), pd_.targets())
+
+
+def refined_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model table for changes of the berth wait and the congestion level a day ahead."""
+    return build_refined_table(PortData(spark, base_dir).targets())
 
 
 def time_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -354,3 +403,39 @@ def _enrichment_sql() -> str:
     from quayside.plans.enrichment import AIS_HOURLY_AGGREGATE_SQL, VESSEL_HOURLY_AGGREGATE_SQL
     return VESSEL_AIS_ENRICHMENT_SQL.replace("{ais}", AIS_HOURLY_AGGREGATE_SQL).replace(
         "{ves}", VESSEL_HOURLY_AGGREGATE_SQL.replace("WITH ", "WITH ", 1))
+
+
+def _history_sql(source: str, values: list[str], targets: list[str]) -> str:
+    """Date parts, trailing statistics, lags and split over a CTE's rows; rows without a target go after the statistics."""
+    trailing = [f"{fn}({v}) OVER (ORDER BY epoch_us(berth_start) RANGE BETWEEN {h * 3600000000 - 1} PRECEDING AND CURRENT ROW) "
+                f"AS {v}_roll_{name}_{h}h" for v in values for h in TRAILING_HOURS
+                for fn, name in (("avg", "mean"), ("stddev_samp", "std"))]
+    lags = [f"lag({v}) OVER (ORDER BY berth_start, port_call_id) AS {v}_lag" for v in values]
+    return f"""history AS (
+  SELECT *, CAST(hour(berth_start) AS INTEGER) AS hour, CAST(day(berth_start) AS INTEGER) AS day,
+    CAST(isodow(berth_start) - 1 AS INTEGER) AS weekday, CAST(month(berth_start) AS INTEGER) AS month,
+    CAST(isodow(berth_start) >= 6 AS INTEGER) AS is_weekend, {", ".join(trailing + lags)} FROM {source}),
+whole AS (SELECT * FROM history WHERE {" AND ".join(f"{t} IS NOT NULL" for t in targets)}),
+q AS (SELECT quantile_cont(epoch_us(berth_start), 0.70) AS q70, quantile_cont(epoch_us(berth_start), 0.85) AS q85 FROM whole)
+SELECT whole.*, CASE WHEN epoch_us(berth_start) <= q70 THEN 'train' WHEN epoch_us(berth_start) <= q85 THEN 'validation'
+  ELSE 'test' END AS split FROM whole, q"""
+
+
+WAIT_TIME_FEATURE_TABLE_SQL = f"""WITH a AS ({ALIGNED_DATASET_SQL}), t AS ({DELAY_TARGETS_SQL}),
+c AS ({CONGESTION_SCORE_LEVEL_SQL}),
+now AS (SELECT a.* EXCLUDE (vessel_id), congestion_score, congestion_level, wait_time_24h, wait_time_48h, wait_time_72h
+  FROM a JOIN t USING (port_call_id) JOIN c USING (port_call_id)),
+{_history_sql("now", WAIT_VALUES, ["wait_time_24h", "wait_time_48h", "wait_time_72h", "congestion_level"])}"""
+
+REFINED_FEATURE_TABLE_SQL = f"""WITH a AS ({ALIGNED_DATASET_SQL}), t AS ({DELAY_TARGETS_SQL}),
+placed AS (SELECT * FROM a WHERE berth_start IS NOT NULL),
+{hourly_interpolation("placed", "berth_start", "yard_congestion_index", "rc")},
+st AS (SELECT avg(yard_congestion_index) AS m, coalesce(nullif(stddev_pop(yard_congestion_index), 0), 1) AS s FROM placed),
+lh AS (SELECT max(h) AS lh FROM rc_spine),
+f AS (SELECT p.port_call_id, CASE WHEN r.interp IS NULL THEN NULL WHEN r.interp <= m - 0.5 * s THEN 'Low'
+    WHEN r.interp <= m + 0.5 * s THEN 'Medium' ELSE 'High' END AS future_congestion_level
+  FROM st, lh, placed p LEFT JOIN rc_spine r
+    ON r.h = least(CAST(floor((2 * epoch_us(p.berth_start) + 3600000000 - 1) / 7200000000) AS BIGINT), lh) + 24),
+now AS (SELECT a.* EXCLUDE (vessel_id, berth_wait_hrs, turnaround_hrs, yard_congestion_index), wait_delta_24h, wait_delta_48h,
+    wait_delta_72h, future_congestion_level FROM a JOIN t USING (port_call_id) JOIN f USING (port_call_id)),
+{_history_sql("now", REFINED_VALUES, ["wait_delta_24h", "wait_delta_48h", "wait_delta_72h", "future_congestion_level"])}"""

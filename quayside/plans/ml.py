@@ -416,9 +416,13 @@ def train_boosted_trees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, base_dir: str, top: int = 50) -> DataFrame:
-    """Ranked feature importances of the trained forest and the boosted trees."""
-    pd_ = PortData(spark, base_dir)
-    rows = [(kind, f, v) for kind in ("forest", "boosted") for f, v in trained(pd_, kind).importances()]
+    """Ranked feature importances of the trained forest and the boosted trees. They sum to 1; in a
+    model that never splits, all features count the same."""
+    pd_, rows = PortData(spark, base_dir), []
+    for kind in ("forest", "boosted"):
+        found = trained(pd_, kind).importances()
+        total = sum(v for _, v in found)
+        rows += [(kind, f, v / total if total else 1 / len(found)) for f, v in found]
     imp = spark.createDataFrame(rows, "model string, feature string, importance double")
     w = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
     return imp.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
