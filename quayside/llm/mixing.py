@@ -21,11 +21,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from quayside.llm.text import SPACED_WORD, count_spaced_words, whole
+from quayside.llm.text import SPACE, SPACED_WORD, count_spaced_words, whole
 from quayside.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -148,25 +148,41 @@ def taken_words(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
                     F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken")))
 
 
+def _ends(parts: Column) -> Column:
+    """Characters up to each end of a document, in a text whose parts are joined with a line break after each end."""
+    def after(state: Column, part: Column) -> Column:
+        at = state["at"] + F.length(part["part"])
+        return F.struct(F.when(part["ends"], at + 1).otherwise(at).alias("at"),
+                        F.when(part["ends"], F.array_append(state["ends"], at)).otherwise(state["ends"]).alias("ends"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
+    return F.aggregate(parts, start, after, lambda state: state["ends"])
+
+
 def mixed_blocks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                  block: int = BLOCK, seed: int = 0) -> DataFrame:
-    """The mix itself: shard, position, source, the ids of the documents in each block, and its text."""
+    """The mix itself: shard, position, source, the ids of the documents in each block, its text, and
+    ``ends``, the lengths of the text up to each place where a document ends.
+
+    Words keep the white space around them, so the parts of a document give back its text. A
+    line break, which isn't part of any document, follows each end.
+    """
     placed, sources = laid_out(docs, doc_id, text, source)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    words = F.regexp_extract_all(whole(F.col("text")), F.lit(f"({SPACED_WORD})"))
+    words = F.regexp_extract_all(whole(F.col("text")), F.lit(rf"((?:\A{SPACE})?{SPACED_WORD}(?:{SPACE})?)"))
     cut = (placed.join(texts.dropDuplicates(["doc_id", "text_hash"]), ["doc_id", "text_hash"])
            .withColumn("words", words).withColumn("first", F.floor(F.col("start") / block)))
     last = F.floor((F.col("start") + F.col("size") - 1) / block)
     skip = lambda b: F.greatest(b * block - F.col("start"), F.lit(0))
     parts = F.transform(F.sequence("first", last), lambda b: F.struct(b.alias("block"), F.array_join(F.slice(
-        F.col("words"), (skip(b) + 1).cast("int"), F.lit(block) - F.greatest(F.col("start") - b * block, F.lit(0)).cast("int")), " ").alias("part")))
+        F.col("words"), (skip(b) + 1).cast("int"), F.lit(block) - F.greatest(F.col("start") - b * block, F.lit(0)).cast("int")), "").alias("part"), (b == last).alias("ends")))
     packed = (cut.where("size > 0").select("source_no", "source", "start", "doc_id", F.explode_outer(parts).alias("x"))
               .select("source_no", "source", "start", "doc_id", "x.*").groupBy("source_no", "block")
-              .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("start", "doc_id", "part"))).alias("parts"))
-              .select("source_no", "source", "block", F.col("parts.doc_id").alias("doc_ids"),
-                      F.array_join("parts.part", " ").alias("text")))
+              .agg(F.first("source").alias("source"), F.sort_array(F.collect_list(F.struct("start", "doc_id", "part", "ends"))).alias("parts"))
+              .select("source_no", "source", "block", F.col("parts.doc_id").alias("doc_ids"), F.array_join(
+                  F.transform("parts", lambda p: F.concat(p["part"], F.when(p["ends"], "\n").otherwise(""))), "").alias("text"),
+                  _ends(F.col("parts")).alias("ends")))
     return (drawn_blocks(docs.sparkSession, sources, block, seed).join(packed, ["source_no", "block"])
-            .select("shard", "position", "source", "doc_ids", "text"))
+            .select("shard", "position", "source", "doc_ids", "text", "ends"))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

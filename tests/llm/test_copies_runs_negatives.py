@@ -181,3 +181,25 @@ def test_headers_state_size_and_digest_of_the_whole_payload(spark):
         assert lines["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
         assert lines["WARC-Type"] == ("response" if last == r.page_id else "revisit")
         assert int(lines["Content-Length"]) == (len(body) if last == r.page_id else 0)
+
+
+# The training mix ------------------------------------------------------------------------
+
+def test_texts_come_back_from_the_mix(spark):
+    from quayside.llm import mixing
+    r = random.Random(8)
+    # No text is longer than a block, so it has two parts at most, and the first one's block begins earlier.
+    texts = ["  " * (i % 2) + "".join(f"w{r.randrange(99)}" + r.choice([" ", "\n", "\n\n    ", "\t"]) for _ in range(r.randint(1, 14)))
+             + "end" * (i % 3) for i in range(90)]
+    docs = spark.createDataFrame([(i, t, "one") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    parts = {}
+    start = {x.doc_id: x.start for x in mixing.laid_out(docs)[0].collect()}
+    for b in mixing.mixed_blocks(docs, block=16).collect():
+        stops, at = list(b.ends), 0
+        for k, i in enumerate(b.doc_ids):
+            # All documents of a block end in it, but for the last one perhaps.
+            stop = stops[k] if k < len(stops) else len(b.text)
+            parts.setdefault(i, set()).add((min(start[j] for j in b.doc_ids), b.text[at:stop]))
+            assert k >= len(stops) or b.text[stop] == "\n"
+            at = stop + 1
+    assert {i: "".join(t for _, t in sorted(p)) for i, p in parts.items()} == dict(enumerate(texts))
