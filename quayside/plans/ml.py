@@ -584,8 +584,12 @@ def sequence_dataset(spark: SparkSession, base_dir: str, w: int = 8, feats: list
     return seq
 
 
-def sequence_model_training(spark: SparkSession, base_dir: str, w: int = 8, passes: int = 6) -> DataFrame:
-    """Weighted classifier over flattened sequences with a positional split; best of up to six passes."""
+def sequence_passes(spark: SparkSession, base_dir: str, w: int = 8, passes: int = 6) -> DataFrame:
+    """Scores per training pass and split of a weighted classifier over flattened sequences, split by
+    position. ``kept`` marks the pass with the best validation score; the first of equals.
+
+    The optimiser takes the same steps each time, so a fit with p steps is the p-th pass of one training.
+    """
     pd_ = PortData(spark, base_dir)
     seq = sequence_dataset(spark, base_dir, w)
     starts = pd_.features().select("port_call_id", "berth_start")
@@ -598,20 +602,23 @@ def sequence_model_training(spark: SparkSession, base_dir: str, w: int = 8, pass
         .otherwise("train")
     width = w * len(SEQUENCE_FEATURES)
     flat = F.flatten("seq")
-    data = ranked.select("port_call_id", F.col("label").cast("double").alias("label"), split.alias("split"),
-                         *[F.coalesce(F.get(flat, i), F.lit(0.0)).alias(f"f{i}") for i in range(width)])
-    asm = VectorAssembler(inputCols=[f"f{i}" for i in range(width)], outputCol="features")
-    data = asm.transform(data)
-    train = with_class_weights(data.where(F.col("split") == "train"), "label")
-    best = None
+    data = materialize(ranked.select(F.col("label").cast("double").alias("label"), split.alias("split"),
+                                     *[F.coalesce(F.get(flat, i), F.lit(0.0)).alias(f"f{i}") for i in range(width)]))
+    data = VectorAssembler(inputCols=[f"f{i}" for i in range(width)], outputCol="features").transform(data)
+    train_rows = with_class_weights(data.where(F.col("split") == "train"), "label")
+    history = []
     for p in range(1, passes + 1):
         model = LogisticRegression(labelCol="label", weightCol="w", maxIter=p, family="multinomial",
-                                   standardization=True).fit(train)
-        ev = accuracy_macro_f1(model.transform(data).select(
+                                   standardization=True).fit(train_rows)
+        scores = accuracy_macro_f1(model.transform(data).select(
             "split", F.col("label").cast("int").alias("true_class"),
             F.col("prediction").cast("int").alias("pred_class")), ["split"])
-        val = ev.where(F.col("split") == "validation").select("macro_f1").first()
-        score = val[0] if val else 0.0
-        if best is None or score > best[0]:
-            best = (score, ev)
-    return best[1].select("split", "rows", "accuracy", "macro_f1")
+        history += [(p, r["split"], r["rows"], r["accuracy"], r["macro_f1"]) for r in scores.collect()]
+    best = max(range(1, passes + 1), key=lambda p: (sum(r[4] for r in history if r[:2] == (p, "validation")), -p))
+    return spark.createDataFrame([(*r, r[0] == best) for r in history],
+                                 "pass int, split string, rows long, accuracy double, macro_f1 double, kept boolean")
+
+
+def sequence_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores of the best of six passes over the vessels' call sequences, per split."""
+    return sequence_passes(spark, base_dir).where("kept").select("split", "rows", "accuracy", "macro_f1")

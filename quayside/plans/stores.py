@@ -86,8 +86,9 @@ def write_payload_ingest(spark: SparkSession, base_dir: str, weather_path: str,
 
 
 def write_sequence_training(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Sequence model metrics written as JSON (the per-pass choice is inside the job)."""
-    metrics = ml.sequence_model_training(spark, base_dir)
+    """Write the scores of every training pass as CSV and those of the pass that is kept as JSON."""
+    history = ml.sequence_passes(spark, base_dir)
+    write_table(history, f"{out_dir}/sequence_history", formats=("csv",))
+    metrics = history.where("kept").select("split", "rows", "accuracy", "macro_f1")
     write_json_rows(metrics, f"{out_dir}/sequence_metrics")
-    write_table(metrics, f"{out_dir}/sequence_history", formats=("csv",))
     return metrics

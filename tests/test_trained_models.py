@@ -102,7 +102,7 @@ def test_changed_files_have_another_version(spark, tmp_path):
 
 def test_models_are_compared_on_the_same_rows_and_loaded_afterwards(spark, monkeypatch):
     base = data_dir("sf0.001")
-    small = {"forest": lambda f: ml.fit_forest(f, num_trees=10, max_depth=5), "boosted": lambda f: ml.fit_boosted(f, 20)}
+    small = {"forest": lambda f: ml.fit_forest(f, num_trees=10, max_depth=5, min_leaf=2), "boosted": lambda f: ml.fit_boosted(f, 20)}
     monkeypatch.setattr(ml, "FITS", {**ml.FITS, **small})
     models = {r.model: r for r in ml.model_comparison(spark, base).collect()}
     assert set(models) == {"logistic", "tree", "forest", "boosted", "majority"}
@@ -123,3 +123,16 @@ def test_models_are_compared_on_the_same_rows_and_loaded_afterwards(spark, monke
     scores = ml.batch_risk_scoring(spark, base).collect()
     assert source == "saved" and model.version and scores
     assert all(abs(r.probability_low + r.probability_medium + r.probability_high - 1) < 1e-9 for r in scores)
+
+
+def test_every_sequence_pass_is_written_and_the_best_kept(spark, tmp_path):
+    from quayside.plans import stores
+    metrics = stores.write_sequence_training(spark, data_dir("sf0.001"), str(tmp_path)).collect()
+    history = spark.read.option("header", True).option("inferSchema", True).csv(f"{tmp_path}/sequence_history.csv").collect()
+    assert {r["pass"] for r in history} == set(range(1, 7)) and len(history) == 18
+    n = sum(r.rows for r in metrics)
+    assert {r.split: r.rows for r in metrics} == {
+        "test": n * 15 // 100, "validation": (n - n * 15 // 100) * 15 // 100, "train": n - n * 15 // 100 - (n - n * 15 // 100) * 15 // 100}
+    validation = {r["pass"]: r.macro_f1 for r in history if r.split == "validation"}
+    (kept,) = {r["pass"] for r in history if r.kept}
+    assert validation[kept] == max(validation.values()) and spark.read.json(f"{tmp_path}/sequence_metrics.json").count() == 3
