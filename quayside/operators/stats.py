@@ -2,11 +2,11 @@
 
 * ``moments`` returns scalar-subquery columns (mean, population deviation)
   that Spark computes once and broadcasts, so plans stay lazy.
-* ``exact_quantiles`` finds exact order statistics by histogram refinement:
-  each pass counts values per bucket of the current bracket (at most
-  ``bins`` groups per wanted rank), narrows the bracket to the bucket holding
-  the rank, and once a bracket holds at most ``small`` values sorts just
-  those. Memory per task is bounded; the driver only sees bucket counts.
+* ``exact_quantiles`` finds exact order statistics of all columns in a few
+  aggregates over the table as it is. A sketch gives two values that a wanted
+  rank lies between for certain; the next aggregate counts up to them and, once
+  at most ``small`` values are left between them, sorts just those. Memory per
+  task is bounded; the driver sees counts and those last values.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[Column, Column]]:
@@ -61,116 +60,70 @@ def zscore(c: str, mean: Column, std: Column, zero_as_one: bool = True) -> Colum
     return (F.col(c) - mean) / den
 
 
+def _between(x: Column, low: float | None, high: float | None) -> Column:
+    """x where it lies strictly between two bounds, null elsewhere."""
+    inside = x.isNotNull()
+    if low is not None:
+        inside &= x > low
+    if high is not None:
+        inside &= x < high
+    return F.when(inside, x)
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], *,
-                    bins: int = 1024, small: int = 20000, max_passes: int = 64
-                    ) -> dict[str, dict[float, float | None]]:
+                    bins: int = 1024, small: int = 20000) -> dict[str, dict[float, float | None]]:
     """Exact quantiles with linear interpolation at position p*(n-1).
 
     Nulls and NaN are skipped. Returns ``{col: {p: value}}``; a column without
-    values maps every p to None.
+    values maps every p to None. ``bins`` is the accuracy of the sketch.
     """
-    cols = list(cols)
-    spark = df.sparkSession
+    cols, accuracy = list(cols), max(bins, 64)
     if not cols:
         return {}
-    long = (df.select(F.explode(F.array(*[
-                F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v"))
-                for i, c in enumerate(cols)])).alias("e"))
-              .select("e.k", "e.v")
-              .where(F.col("v").isNotNull() & ~F.isnan("v")))
-    long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    doubles = [F.col(c).cast("double") for c in cols]
+    rows = df.select(*[F.when(~F.isnan(x), x).alias(f"v{i}") for i, x in enumerate(doubles)]).persist(StorageLevel.MEMORY_AND_DISK)
+    found: dict[tuple[int, int], float] = {}
     try:
-        stats = {r["k"]: (r["n"], r["lo"], r["hi"]) for r in
-                 long.groupBy("k").agg(F.count("*").alias("n"), F.min("v").alias("lo"),
-                                       F.max("v").alias("hi")).collect()}
-        plan: dict[tuple[int, float], tuple[int, int, float] | None] = {}
-        brackets: dict[tuple, set[int]] = {}
-        for i in range(len(cols)):
-            n = stats.get(i, (0, None, None))[0]
-            for p in probs:
-                if n == 0:
-                    plan[(i, p)] = None
-                    continue
-                pos = p * (n - 1)
-                r0 = int(math.floor(pos))
-                r1 = min(r0 + 1, n - 1)
-                plan[(i, p)] = (r0, r1, pos - r0)
-                _, lo, hi = stats[i]
-                brackets.setdefault((i, lo, hi, 0, n), set()).update({r0, r1})
-        values: dict[tuple[int, int], float] = {}
-        for _ in range(max_passes):
-            if not brackets:
-                break
-            todo: dict[tuple, set[int]] = {}
-            for b, ranks in brackets.items():
-                if b[1] == b[2]:
-                    for r in ranks:
-                        values[(b[0], r)] = b[1]
-                else:
-                    todo[b] = ranks
-            brackets = {}
-            small_b = [(b, r) for b, r in todo.items() if b[4] <= small]
-            big_b = [(b, r) for b, r in todo.items() if b[4] > small]
-            if small_b:
-                rows = [(bid, b[0], float(b[1]), float(b[2]), sorted(r - b[3] + 1 for r in rs),
-                         sorted(rs)) for bid, (b, rs) in enumerate(small_b)]
-                schema = T.StructType([
-                    T.StructField("bid", T.IntegerType()), T.StructField("bk", T.IntegerType()),
-                    T.StructField("blo", T.DoubleType()), T.StructField("bhi", T.DoubleType()),
-                    T.StructField("pos", T.ArrayType(T.IntegerType())),
-                    T.StructField("ranks", T.ArrayType(T.LongType()))])
-                bdf = spark.createDataFrame(rows, schema)
-                picked = (long.join(F.broadcast(bdf), (F.col("k") == F.col("bk"))
-                                    & F.col("v").between(F.col("blo"), F.col("bhi")))
-                          .groupBy("bid", "pos", "ranks")
-                          .agg(F.sort_array(F.collect_list("v")).alias("vs"))
-                          .select("bid", "ranks",
-                                  F.transform("pos", lambda p: F.element_at("vs", p)).alias("got"))
-                          .collect())
-                for row in picked:
-                    k = small_b[row["bid"]][0][0]
-                    for r, v in zip(row["ranks"], row["got"]):
-                        values[(k, r)] = v
-            if big_b:
-                rows = [(bid, b[0], float(b[1]), float(b[2])) for bid, (b, _) in enumerate(big_b)]
-                bdf = spark.createDataFrame(rows, "bid int, bk int, blo double, bhi double")
-                width = (F.col("bhi") - F.col("blo"))
-                bucket = F.least(F.floor((F.col("v") - F.col("blo")) / width * F.lit(bins)),
-                                 F.lit(bins - 1)).cast("int")
-                hist = (long.join(F.broadcast(bdf), (F.col("k") == F.col("bk"))
-                                  & F.col("v").between(F.col("blo"), F.col("bhi")))
-                        .groupBy("bid", bucket.alias("bucket"))
-                        .agg(F.count("*").alias("n"), F.min("v").alias("lo"),
-                             F.max("v").alias("hi"))
-                        .collect())
-                per: dict[int, list] = {}
-                for row in hist:
-                    per.setdefault(row["bid"], []).append(row)
-                for bid, (b, ranks) in enumerate(big_b):
-                    cells = sorted(per.get(bid, []), key=lambda r: r["bucket"])
-                    for r in ranks:
-                        rel = r - b[3]
-                        before = 0
-                        for cell in cells:
-                            if before <= rel < before + cell["n"]:
-                                key = (b[0], cell["lo"], cell["hi"], b[3] + before, cell["n"])
-                                brackets.setdefault(key, set()).add(r)
-                                break
-                            before += cell["n"]
-        out: dict[str, dict[float, float | None]] = {}
-        for i, c in enumerate(cols):
-            out[c] = {}
-            for p in probs:
-                spec = plan[(i, p)]
-                if spec is None:
-                    out[c][p] = None
-                    continue
-                r0, r1, frac = spec
-                a, b = values[(i, r0)], values[(i, r1)]
-                out[c][p] = a if frac == 0 else a + (b - a) * frac
-        return out
+        sizes = rows.agg(*[F.count(f"v{i}") for i in range(len(cols))]).first()
+        spots = {(i, p): p * (n - 1) for i, n in enumerate(sizes) for p in probs if n}
+        # What is open: column, exclusive bounds, number of values between them, values below them, wanted ranks.
+        todo = [(i, None, None, sizes[i], 0, {math.floor(at), min(math.floor(at) + 1, sizes[i] - 1)}) for (i, _), at in spots.items()]
+        while todo:
+            few = [t for t in todo if t[3] <= small]
+            many = [t for t in todo if t[3] > small]
+            asked = [F.sort_array(F.collect_list(_between(F.col(f"v{i}"), low, high))) for i, low, high, *_ in few]
+            for i, low, high, n, below, ranks in many:
+                ends = [max(0.0, (min(ranks) - below) / n - 2 / accuracy), min(1.0, (max(ranks) - below + 1) / n + 2 / accuracy)]
+                asked.append(F.percentile_approx(_between(F.col(f"v{i}"), low, high), ends, accuracy))
+            got = rows.agg(*[x.alias(f"a{k}") for k, x in enumerate(asked)]).first()
+            for (i, _, _, _, below, ranks), values in zip(few, got):
+                found.update({(i, r): values[r - below] for r in ranks})
+            counts, cuts = [], got[len(few):]
+            for (i, low, high, *_), (a, b) in zip(many, cuts):
+                x = _between(F.col(f"v{i}"), low, high)
+                counts += [F.count_if(x < a), F.count_if(x == a), F.count_if((x > a) & (x < b)), F.count_if((x == b) & (x > a))]
+            todo = []
+            if counts:
+                counts = rows.agg(*[c.alias(f"n{k}") for k, c in enumerate(counts)]).first()
+            for k, ((i, low, high, n, below, ranks), (a, b)) in enumerate(zip(many, cuts)):
+                less, at_a, inner, at_b = counts[4 * k:4 * k + 4]
+                start = below
+                for size, value, bounds in ((less, None, (low, a)), (at_a, a, None), (inner, None, (a, b)), (at_b, b, None),
+                                            (n - less - at_a - inner - at_b, None, (b, high))):
+                    here = {r for r in ranks if start <= r < start + size}
+                    if here and bounds is None:
+                        found.update({(i, r): value for r in here})
+                    elif here:
+                        todo.append((i, *bounds, size, start, here))
+                    start += size
     finally:
-        long.unpersist()
+        rows.unpersist()
+    out: dict[str, dict[float, float | None]] = {c: dict.fromkeys(probs) for c in cols}
+    for (i, p), at in spots.items():
+        first = math.floor(at)
+        low, high = found[i, first], found[i, min(first + 1, sizes[i] - 1)]
+        out[cols[i]][p] = low if at == first else low + (high - low) * (at - first)
+    return out
 
 
 def exact_medians(df: DataFrame, cols: Sequence[str], **kw) -> dict[str, float | None]:
