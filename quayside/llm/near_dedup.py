@@ -205,22 +205,29 @@ def _compare_blocks(needed: np.ndarray, percent: int):
     return run
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Members of each group (key, doc_id, component), dealt to pairs of a block of members and a block of
+    outsiders, those outside the group's largest component. A member is copied once for each block of outsiders."""
+    sizes = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    blocks = lambda n: (n / BLOCK).cast("int")
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), blocks(F.sum("n")).alias("blocks"),
+                                    blocks(F.sum("n") - F.max("n")).alias("out_blocks"))
+    rows = rows.join(main, "key")
+    own = lambda last: F.pmod(F.xxhash64("doc_id"), F.col(last) + 1)
+    every = lambda last: F.explode(F.sequence(F.lit(0), last))
+    members = rows.select("key", "doc_id", "component", own("blocks").alias("block"), every("out_blocks").alias("other"),
+                          F.lit(False).alias("outside"))
+    return members.union(rows.where("component <> main").select(
+        "key", "doc_id", "component", every("blocks").alias("block"), own("out_blocks").alias("other"), F.lit(True).alias("outside")))
+
+
 def _outsiders(apart: DataFrame, signed: DataFrame, docs: DataFrame, percent: int, miss: float, schema: StructType) -> DataFrame:
     """Close pairs (a, b) of a band's members with those outside its largest component."""
-    sizes = apart.groupBy("key", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                    (F.sum("n") / BLOCK).cast("int").alias("blocks"))
     texts = docs.join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
     kind = docs.schema["doc_id"].dataType.simpleString()
     sets = texts.mapInPandas(_low_halves, f"doc_id {kind}, shingles binary")
     both = materialize(signed.select("doc_id", "signature", "bands").join(sets, "doc_id"))
-    rows = apart.join(main, "key").join(both, "doc_id")
-    own, every = F.pmod(F.xxhash64("doc_id"), F.col("blocks") + 1), F.explode(F.sequence(F.lit(0), "blocks"))
-    columns = ["key", "doc_id", "component", "signature", "bands", "shingles"]
-    members = rows.select(*columns, own.alias("block"), every.alias("other"), F.lit(False).alias("outside"))
-    outside = (rows.where("component <> main")
-               .select(*columns, every.alias("block"), own.alias("other"), F.lit(True).alias("outside")))
-    return (members.union(outside).groupBy("key", "block", "other")
+    return (_in_blocks(apart).join(both, "doc_id").groupBy("key", "block", "other")
             .applyInPandas(_compare_blocks(least_matches(percent / 100, miss), percent), schema).distinct())
 
 

@@ -203,3 +203,25 @@ def test_texts_come_back_from_the_mix(spark):
             assert k >= len(stops) or b.text[stop] == "\n"
             at = stop + 1
     assert {i: "".join(t for _, t in sorted(p)) for i, p in parts.items()} == dict(enumerate(texts))
+
+
+# Near copies --------------------------------------------------------------------------------
+
+def test_copies_of_members_grow_with_the_outsiders(spark, monkeypatch):
+    from quayside.llm import near_dedup
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    for outsiders in (1, 35):
+        rows = [(1, i, 0) for i in range(1000)] + [(1, i, i) for i in range(1000, 1000 + outsiders)]
+        dealt = near_dedup._in_blocks(spark.createDataFrame(rows, "key long, doc_id long, component long"))
+        counts = {r.outside: r["count"] for r in dealt.groupBy("outside").count().collect()}
+        assert counts == {False: len(rows) * (outsiders // 10 + 1), True: outsiders * (len(rows) // 10 + 1)}
+        met = dealt.where("outside").alias("o").join(dealt.where("not outside").alias("m"), ["key", "block", "other"])
+        assert met.select("o.doc_id", "m.doc_id").distinct().count() == met.count() == outsiders * len(rows)
+
+
+def test_one_of_near_copies_stays_whatever_the_ids(spark):
+    import corpus_pipeline
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = [(1, text, 5), (1, text, 5), (None, text + " more", 5), (None, "another text of some words", 5), (2, "x" * 500_000, 5)]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string, component_id long"), "")
+    assert kept.columns == ["doc_id", "text", "component_id"] and sorted(len(r.text) for r in kept.collect()) == [26, len(text), 500_000]
