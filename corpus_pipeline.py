@@ -42,9 +42,10 @@ def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    docs = _with_words(docs)
-    copies = near_dedup.near_duplicates(docs, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    # Rows are numbered, because ids may be null or repeated; of near copies the first row stays.
+    rows = materialize(_with_words(docs).select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    copies = near_dedup.near_duplicates(rows, "row", "doc.text", percent=80).where("doc_id <> component_id")
+    return rows.join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
