@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 from quayside.sources.feeds import ORDER
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = ORDER) -> DataFrame:
-    """One row per key: the row with the smallest ``order_col`` (first in table order)."""
+def _one_per_key(df: DataFrame, keys: Sequence[str], order_col: str, pick) -> DataFrame:
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    packed = df.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), F.col(order_col)).alias("_first"))
-    return packed.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
+    packed = df.groupBy(*keys).agg(pick(F.struct(*others), F.col(order_col)).alias("_one"))
+    return packed.select(*keys, *[F.col(f"_one.{c}").alias(c) for c in others])
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = ORDER) -> DataFrame:
+    """One row per key: the row with the smallest ``order_col`` (first in table order)."""
+    return _one_per_key(df, keys, order_col, F.min_by)
+
+
+def last_per_key(df: DataFrame, keys: Sequence[str], order_col: str = ORDER) -> DataFrame:
+    """One row per key: the last in table order, for feeds that repeat a row to correct it."""
+    return _one_per_key(df, keys, order_col, F.max_by)
 
 
 def distinct_rows(df: DataFrame, order_col: str = ORDER) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.exprs import HOUR_MICROS, hours_between, micros, trimmed_lower, trimmed_upper
-from quayside.operators.dedup import first_per_key
-from quayside.operators.stretches import DAY_MICROS, largest_before, per_clock_unit
+from quayside.operators.dedup import first_per_key, last_per_key
+from quayside.operators.stretches import DAY_MICROS, covered_time, largest_before, per_clock_unit
 from quayside.plans.cleaning import clean_crane_spells
 from quayside.plans.context import PortData
 from quayside.plans.heat import weather_severity
@@ -93,6 +93,41 @@ def idle_days(spells: DataFrame) -> DataFrame:
         (none / F.col("span")).alias("idle_share"), F.coalesce("gaps", F.lit(0)).alias("gaps_started"), "longest_gap_hours")
 
 
+def corrected_calls(raw: DataFrame) -> DataFrame:
+    """Port calls with trimmed texts; of a call's rows the last counts, as it carries corrections."""
+    return last_per_key(raw.select(
+        F.trim("port_call_id").alias("port_call_id"), F.trim("vessel_id").alias("vessel_id"),
+        trimmed_upper("berth_id").alias("berth_id"), "actual_arrival", "berth_start", "departure_time", ORDER),
+        ["port_call_id"]).drop(ORDER)
+
+
+def turnaround_parts(calls: DataFrame, cranes: DataFrame) -> DataFrame:
+    """Each call's time in port, split into waiting, being worked and lying idle at the berth.
+
+    ``cranes`` are cleaned spells. Vessels that share a berth each get all its work. Calls
+    without a berth, and those whose times are missing or out of order, are left out.
+    """
+    calls = calls.where("berth_id <> '' and actual_arrival <= berth_start and berth_start < departure_time")
+    spells = cranes.where("valid and operation_end > operation_start and berth_id <> ''").select(
+        "berth_id", F.struct("berth_id", "crane_id").alias("crane"), F.col("operation_start").alias("start"),
+        F.col("operation_end").alias("end"))
+    # What each spell adds to the time covered by earlier ones, of the same berth and of the same crane there.
+    added = lambda key: (largest_before(spells, key, ["start", "end"], F.col("end"), "reach")
+                         .select("berth_id", F.greatest("start", "reach").alias("start"), "end").where("start < end"))
+    ends = calls.select("berth_id", F.struct(*calls.columns).alias("call"), F.explode(F.array(
+        F.struct(F.col("berth_start").alias("time"), F.lit(-1).alias("sign")),
+        F.struct(F.col("departure_time").alias("time"), F.lit(1).alias("sign")))).alias("at")).select("berth_id", "call", "at.*")
+    work = covered_time(ends, {"worked": added("berth_id"), "lifted": added("crane")}, "berth_id")
+    hours = lambda name: F.sum(F.col("sign") * F.col(name)) / HOUR_MICROS
+    waiting, worked = F.col("waiting_hours"), F.col("worked_hours")
+    at_berth = hours_between("call.departure_time", "call.berth_start")
+    return (work.groupBy("call").agg(hours("worked").alias("worked_hours"), hours("lifted").alias("crane_hours"))
+            .withColumn("waiting_hours", hours_between("call.berth_start", "call.actual_arrival"))
+            .select("call.port_call_id", "call.vessel_id", "call.berth_id", waiting, worked,
+                    (at_berth - worked).alias("idle_hours"), (waiting + at_berth).alias("turnaround_hours"), "crane_hours",
+                    F.when(worked > 0, F.col("crane_hours") / worked).alias("avg_cranes")))
+
+
 def great_circle_km(lat1, lon1, lat2, lon2):
     """Distance on a sphere between two points in degrees."""
     half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
@@ -153,6 +188,12 @@ def crane_idle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return idle_days(busy_spells(Feeds(spark, base_dir).raw("crane_ops")))
 
 
+def turnaround_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What prolongs each vessel's turnaround: waiting, crane work or lying idle at the berth."""
+    feeds = Feeds(spark, base_dir)
+    return turnaround_parts(corrected_calls(feeds.raw("port_calls")), clean_crane_spells(feeds.raw("crane_ops")))
+
+
 def ais_vessel_visits(spark: SparkSession, base_dir: str, gap_hours: float = 72) -> DataFrame:
     """Each vessel's visits to the port's waters."""
     return visits(Feeds(spark, base_dir).raw("ais_positions"), gap_hours)

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from quayside.plans import follow_up, movements
+from quayside.plans.cleaning import clean_crane_spells
 from quayside.sources.feeds import Feeds
 from tests.conftest import data_dir
 
@@ -113,6 +114,31 @@ def test_crane_idle_days(spark, folder):
     assert all(0 <= r.idle_share <= 1 for r in rows)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_turnaround_parts(spark, folder):
+    at_berth, of_crane = defaultdict(list), defaultdict(list)
+    spells = clean_crane_spells(Feeds(spark, data_dir(folder)).raw("crane_ops")).where("valid").toPandas()
+    for r in spells[spells["operation_start"] < spells["operation_end"]].itertuples():
+        at_berth[r.berth_id].append((r.operation_start, r.operation_end))
+        of_crane[r.berth_id, r.crane_id].append((r.operation_start, r.operation_end))
+    cover = lambda stretches, a, b: sum(max(0.0, (min(e, b) - max(s, a)) / HOUR) for s, e in union(stretches))
+    calls = rows_in_order(spark, folder, "port_calls")
+    for c in ("port_call_id", "berth_id", "vessel_id"):
+        calls[c] = calls[c].str.strip(" ")
+    want = {}
+    for r in calls.drop_duplicates("port_call_id", keep="last").itertuples():
+        if isinstance(r.berth_id, str) and r.berth_id and r.actual_arrival <= r.berth_start < r.departure_time:
+            berth, stay = r.berth_id.upper(), (r.berth_start, r.departure_time)
+            worked = cover(at_berth[berth], *stay)
+            lifted = sum(cover(s, *stay) for (b, _), s in of_crane.items() if b == berth)
+            wait, there = (r.berth_start - r.actual_arrival) / HOUR, (r.departure_time - r.berth_start) / HOUR
+            want[r.port_call_id] = [wait, worked, there - worked, wait + there, lifted, lifted / worked if worked else math.nan]
+    rows = movements.turnaround_breakdown(spark, data_dir(folder)).collect()
+    got = {r.port_call_id: [math.nan if x is None else x for x in r[3:]] for r in rows}
+    assert len(rows) == len(got) > 0 and got.keys() == want.keys()
+    assert all(np.allclose(got[k], want[k], equal_nan=True) for k in want)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_vessel_visits(spark, folder):
     reports = rows_in_order(spark, folder, "ais_positions")
