@@ -84,10 +84,11 @@ def wait_inputs(calls: DataFrame, yard: DataFrame, weather: DataFrame) -> DataFr
 
 
 def fit_waits(rows: DataFrame) -> WaitForest:
-    """A forest over the train rows; every leaf averages at least 20 calls, so single long waits don't lead it astray."""
+    """A forest over the train rows. Its trees are shallow and every leaf averages at least 100 calls:
+    waits vary so much that smaller leaves learn single long waits."""
     medians = train_medians(rows, INPUTS)
-    forest = RandomForestRegressor(labelCol="wait_hours", featuresCol="features", predictionCol="prediction", numTrees=60, maxDepth=8,
-                                   minInstancesPerNode=20, seed=SEED, maxMemoryInMB=tree_memory_mb(rows.sparkSession))
+    forest = RandomForestRegressor(labelCol="wait_hours", featuresCol="features", predictionCol="prediction", numTrees=60, maxDepth=5,
+                                   minInstancesPerNode=100, seed=SEED, maxMemoryInMB=tree_memory_mb(rows.sparkSession))
     stages = [VectorAssembler(inputCols=INPUTS, outputCol="features"), forest]
     return WaitForest(Pipeline(stages=stages).fit(filled(rows.where("split = 'train'"), INPUTS, medians)), INPUTS, medians)
 

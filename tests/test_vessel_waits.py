@@ -29,4 +29,3 @@ def test_predicted_waits(spark, folder):
     assert PortData(spark, data_dir(folder)).models().newest(vessel_waits.KIND)
     again = vessel_waits.vessel_wait_prediction(spark, data_dir(folder)).toPandas().set_index("port_call_id")
     pd.testing.assert_series_equal(got["predicted_wait_hours"].sort_index(), again["predicted_wait_hours"].sort_index())
-    print(folder, error(test["predicted_wait_hours"]), error(mean))
