@@ -13,12 +13,14 @@ weight. The same table and seed give the same mix. Null and empty texts have no
 words and are never taken. Each of several rows with one id counts by itself,
 except that rows with equal id and text share what is taken of them.
 
-Only one row per source, and one per source and output shard, pass through
-the driver.
+Only one row per source passes through the driver. Output shards are dealt in
+tasks, ``GROUP_SHARDS`` of them at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +35,8 @@ SHARE = 1.5
 MAX_REPEATS = 2.0
 BLOCK = 256
 SHARD_BLOCKS = 1 << 16
+#: Output shards among which one task deals draws.
+GROUP_SHARDS = 64
 #: Words of one source that are put in order together.
 RUN_WORDS = 1 << 24
 
@@ -54,15 +58,29 @@ def targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, share: float
     return wanted.tolist()
 
 
-def deal(draws: np.ndarray, shard_blocks: int, seed: int) -> pd.DataFrame:
-    """(shard, source_no, first, n): which of a source's draws go to each output shard.
-    The counts are multinomial, given that they add up to the draws of each source."""
-    rng, left, rows, shard = np.random.default_rng(seed), draws.astype(np.int64), [], 0
-    while total := int(left.sum()):
-        counts = rng.multivariate_hypergeometric(left, min(shard_blocks, total), method="marginals")
-        rows += [(shard, s, int(draws[s] - left[s]), int(n)) for s, n in enumerate(counts) if n]
-        left, shard = left - counts, shard + 1
-    return pd.DataFrame(rows, columns=["shard", "source_no", "first", "n"]).astype("int64")
+def deal(draws: np.ndarray, group: int, shards: int, seed: int) -> pd.DataFrame:
+    """(shard, source_no, first, n): which of a source's draws go to each output shard of a group.
+
+    Each group has an equal part of every source's draws. Within it, the counts are
+    multinomial, given that they add up to that part."""
+    low, high = group * GROUP_SHARDS, min(shards, (group + 1) * GROUP_SHARDS)
+    first = draws * low // shards
+    left = draws * high // shards - first
+    rng, rows = np.random.default_rng([seed, group]), []
+    for shard in range(low, high):
+        size = -(-int(left.sum()) // (high - shard))
+        n = rng.multivariate_hypergeometric(left, size, method="marginals")
+        rows.append(pd.DataFrame({"shard": shard, "source_no": np.arange(len(n)), "first": first, "n": n})[n > 0])
+        first, left = first + n, left - n
+    return pd.concat(rows)
+
+
+def _deal_groups(draws: np.ndarray, shards: int, seed: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for df in batches:
+            for group in df["id"]:
+                yield deal(draws, group, shards, seed)
+    return run
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -101,7 +119,7 @@ def laid_out(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     sources["target"] = targets(sources["source_size"].tolist(), weights, share)
     known = docs.sparkSession.createDataFrame(
         [tuple(r) for r in sources.astype(object).to_numpy().tolist()], "source_no long, name string, source_size long, target double")
-    rows = sized.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    rows = sized.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     # Long sources are ordered in runs of bounded length.
     rows = rows.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.ceil((F.col("source_size") + 1) / RUN_WORDS)))
     runs = rows.groupBy("source_no", "run").agg(F.sum("size").alias("n"))
@@ -117,9 +135,13 @@ def laid_out(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
 def drawn_blocks(spark: SparkSession, sources: pd.DataFrame, block: int = BLOCK, seed: int = 0) -> DataFrame:
     """(shard, position, source_no, block): the mix, as block numbers in a random order within each shard."""
     blocks = -(-sources["source_size"] // block)
-    draws = (sources["target"] * blocks / sources["source_size"].clip(lower=1)).round().astype("int64")
-    rows = deal(draws.to_numpy(), SHARD_BLOCKS, seed).assign(blocks=lambda d: blocks.to_numpy()[d["source_no"]])
-    dealt = spark.createDataFrame(rows.to_numpy().tolist(), "shard long, source_no long, first long, n long, blocks long")
+    draws = (sources["target"] * blocks / sources["source_size"].clip(lower=1)).round().astype("int64").to_numpy()
+    shards = -(-int(draws.sum()) // SHARD_BLOCKS)
+    dealt = spark.range(-(-shards // GROUP_SHARDS)).mapInPandas(
+        _deal_groups(draws, shards, seed), "shard long, source_no long, first long, n long")
+    sizes = spark.createDataFrame(list(enumerate(blocks.tolist())), "source_no long, blocks long")
+    # One group's shards go to several tasks, which list the draws.
+    dealt = dealt.join(sizes, "source_no").repartition(max(shards, spark.sparkContext.defaultParallelism), "shard", "source_no")
     slots = dealt.select("shard", "source_no", "blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("draw"))
     key = F.xxhash64(F.lit(seed), "source_no", F.floor(F.col("draw") / F.col("blocks")))
     return slots.select("shard", F.xxhash64(F.lit(seed), "source_no", "draw").alias("position"), "source_no",
