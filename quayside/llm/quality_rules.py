@@ -7,10 +7,11 @@ different bodies are boilerplate, so the verdict is alike at every table size.
 In small hosts it takes more than ``max_docs`` bodies. Boilerplate is taken out,
 and documents with too little left are rejected.
 
-A document's body is what it doesn't share with more than ``max_docs`` others
-of its host, told by the first words of its longest line. Copies of one
-document have no body or nearly always the same one, so a much-copied text
-isn't mistaken for boilerplate, and headers and footers may have any length.
+A document's body is what it doesn't share with more than a hundredth of its
+host's documents (in small hosts, more than ``max_docs``), told by the first
+words of its longest line. Copies of one document have no body or nearly always
+the same one, so a much-copied text isn't mistaken for boilerplate, and headers
+and footers may have any length.
 
 Everything runs as DataFrame expressions. Counts are combined before each
 shuffle, so one very common line or one host with most rows costs one row per
@@ -32,6 +33,8 @@ MAX_REPEATED_PERCENT = 30
 #: Boilerplate stands on more than this share of a host's pages, and on more than MIN_DOCS.
 MAX_PERCENT_OF_HOST = 5
 MIN_DOCS = 3
+#: A line on more than this share of a host's documents, and on more than MIN_DOCS, is no page's own text.
+COMMON_PERCENT = 1
 MIN_SHARE_LEFT = 0.5
 OPENING_WORDS = 5
 
@@ -83,17 +86,21 @@ def hashed_lines(text: Column) -> Column:
 
 def with_shared_lines(docs: DataFrame, max_docs: int = MIN_DOCS) -> DataFrame:
     """Add to docs (doc_id, host, lines: see hashed_lines) ``shared``, those of its lines that more than
-    max_docs documents of the host carry, and ``body``, which tells its own text from others (null if too short)."""
+    max_docs documents of the host carry, and ``body``, which tells its own text from others (null if too
+    short). Lines on more than COMMON_PERCENT of the host's documents as well are not its own text."""
     once = exploded(docs, ["doc_id", "host"], F.array_distinct(F.transform(
         "lines", lambda x: F.struct(x["line"].alias("line")))))
-    common = once.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
-    shared = (once.join(common.select("host", "line"), ["host", "line"])
-              .groupBy("doc_id").agg(F.collect_set("line").alias("shared")))
-    own = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("shared", x["line"]), F.lit(False)))
+    hosts = docs.groupBy("host").agg(F.count("*").alias("host_docs"))
+    counts = (once.groupBy("host", "line").agg(F.count("*").alias("docs")).where(F.col("docs") > max_docs)
+              .join(hosts, "host")
+              .select("host", "line", (100 * F.col("docs") > COMMON_PERCENT * F.col("host_docs")).alias("is_common")))
+    shared = (once.join(counts, ["host", "line"]).groupBy("doc_id")
+              .agg(F.collect_set("line").alias("shared"), F.collect_set(F.when(F.col("is_common"), F.col("line"))).alias("common")))
+    own = F.filter("lines", lambda x: ~F.coalesce(F.array_contains("common", x["line"]), F.lit(False)))
     n_own = F.aggregate("own", F.lit(0).cast("long"), lambda a, x: a + x["words"])
     longest = F.array_max(F.transform("own", lambda x: F.struct(x["words"], x["opening"].alias("opening"))))
     return (docs.join(shared, "doc_id", "left").withColumn("own", own)
-            .withColumn("body", F.when(n_own >= MIN_WORDS, longest["opening"])).drop("own"))
+            .withColumn("body", F.when(n_own >= MIN_WORDS, longest["opening"])).drop("own", "common"))
 
 
 def boilerplate_lines(docs: DataFrame, max_docs: int = MIN_DOCS) -> DataFrame:
@@ -152,12 +159,15 @@ def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     max_docs: int = MIN_DOCS) -> DataFrame:
     """The documents that pass, with all their columns and without their boilerplate lines."""
     # Written first: a filter on the verdict would otherwise repeat all measures.
-    verdict = materialize(_verdicts(docs, doc_id, text, host, max_docs).select(F.col("doc_id").alias("_id"), "kept", "boilerplate"))
-    rows = docs.join(verdict.where("kept").dropDuplicates(["_id"]), _key(docs[doc_id], docs[text], docs[host]) == F.col("_id"))
-    lines = F.filter(F.split(docs[text], "\n"), lambda line: ~F.array_contains(
+    verdict = materialize(_verdicts(docs, doc_id, text, host, max_docs).select("doc_id", "kept", "boilerplate"))
+    good = verdict.where("kept").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("key"), "boilerplate")
+    # Input columns are kept in a struct, so that any names may occur among them.
+    rows = docs.select(F.struct("*").alias("row"), _key(docs[doc_id], docs[text], docs[host]).alias("key")).join(good, "key")
+    old = F.col("row")[text]
+    lines = F.filter(F.split(old, "\n"), lambda line: ~F.array_contains(
         "boilerplate", F.xxhash64(normalised_line(line))))
-    left = F.when(F.col("boilerplate").isNull(), docs[text]).otherwise(F.array_join(lines, "\n"))
-    return rows.select(*[(left if c == text else docs[c]).alias(c) for c in docs.columns])
+    left = F.when(F.col("boilerplate").isNull(), old).otherwise(F.array_join(lines, "\n"))
+    return rows.select(*[(left if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
