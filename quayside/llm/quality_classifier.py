@@ -60,17 +60,23 @@ def machine() -> Pipeline:
 
 def train(labelled: DataFrame, text: str = "text", n_chars: str = "n_chars", doc_id: str = "doc_id",
           label: str = "label", max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
-    """Fit on rows with a 0/1 label; beyond max_rows a hash of the id picks about that many."""
+    """Fit on rows with a 0/1 label; beyond max_rows a hash of the id picks about that many.
+    Raises ValueError if no row has a label."""
     rows = labelled.where(F.col(label).isNotNull())
-    share = max_rows / max(1, rows.count())
-    chosen = rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(share * 1_000_000))
-    return machine().fit(with_features(chosen.select(text, n_chars, F.col(label).cast("double").alias("label")), text, n_chars))
+    n = rows.count()
+    if not n:
+        raise ValueError("no labelled rows to train on")
+    chosen = rows.where(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < int(max_rows / n * 1_000_000))
+    return machine().fit(with_features(chosen.select(
+        F.col(text).alias("text"), F.col(n_chars).alias("n_chars"), F.col(label).cast("double").alias("label"))))
 
 
 def scored(docs: DataFrame, model: PipelineModel, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
-    """docs with ``score``, the probability of label 1."""
-    rows = model.transform(with_features(docs, text, n_chars))
-    return rows.select(*docs.columns, vector_to_array("probability")[1].alias("score"))
+    """docs with ``score``, the probability of label 1. An input column of that name is replaced."""
+    # Input columns are kept in a struct, so that none clashes with a feature.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(n_chars).alias("n_chars"))
+    return model.transform(with_features(rows)).select(
+        *[F.col("row")[c].alias(c) for c in docs.columns if c != "score"], vector_to_array("probability")[1].alias("score"))
 
 
 def is_held_out(doc_id: Column) -> Column:
