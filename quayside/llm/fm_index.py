@@ -11,29 +11,40 @@ A phrase is any ten consecutive words of a test item, or the whole item if it
 is shorter. The words inside an occurrence are hit, and overlapping occurrences
 merge into spans, which can be cut out of the texts.
 
-Test items go to every task, so their size is checked. Null and empty texts and
-items have no words. Repeated rows are handled one by one.
+Test items go to every task as word hashes, in parts of about ``PART_BYTES`` of
+text. Usually there is one part. With more, the texts are searched once for each,
+and what was found is merged by row.
+
+Null and empty texts and items have no words. Repeated rows are handled one by
+one, and ids may be null. A very long text is a shard by itself.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quayside.llm.batches import ROWS, slices, word_hashes
+from quayside.llm.text import count_plain_words
+from quayside.session import materialize
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 PHRASE = 10
 SHARD_WORDS = 1 << 20
 SAMPLE = 16
-#: Most bytes of test items that are sent to each task.
-MAX_ITEM_BYTES = 64 << 20
+#: Bytes of test items that are sent to a task together; an item is never split.
+PART_BYTES = 64 << 20
+#: Phrases that are searched for at once.
+BATCH_PHRASES = 1 << 19
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -141,42 +152,51 @@ class FMIndex:
         return np.repeat(which, count), position
 
 
-def phrase_table(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of every phrase (aligned to the right), its length and its item."""
-    rows, lengths, items = [np.zeros((0, PHRASE), np.uint64)], [], []
-    for item, text in enumerate(texts):
-        if words := words_of(text):
-            h, n = word_hashes(words), min(PHRASE, len(words))
-            windows = np.lib.stride_tricks.sliding_window_view(h, n)
-            rows.append(np.pad(windows, ((0, 0), (PHRASE - n, 0))))
-            lengths += [n] * len(windows)
-            items += [item] * len(windows)
-    return np.concatenate(rows), np.array(lengths, dtype=np.int64), np.array(items, dtype=np.int64)
+class Items(NamedTuple):
+    """Test items: their ids, the word hashes of all of them in a row, and how many each has."""
+    names: list[str]
+    words: np.ndarray
+    lengths: np.ndarray
+
+    def phrases(self, batch: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of phrases: their word hashes (aligned to the right), their lengths and their items."""
+        windows = np.where(self.lengths > 0, np.maximum(self.lengths - PHRASE + 1, 1), 0)
+        until, begins = np.cumsum(windows), np.cumsum(self.lengths) - self.lengths
+        for at in range(0, int(windows.sum()), batch):
+            window = np.arange(at, min(at + batch, until[-1]))
+            item = np.searchsorted(until, window, side="right")
+            size = np.minimum(self.lengths[item], PHRASE)
+            stop = begins[item] + window - until[item] + windows[item] + size
+            place = stop[:, None] - np.arange(PHRASE, 0, -1)
+            used = np.arange(PHRASE) >= PHRASE - size[:, None]
+            yield np.where(used, self.words[np.where(used, place, 0)], np.uint64(0)), size, item
 
 
-def _search_shard(ids: list, words: list[np.ndarray], phrases: tuple, names: list[str]) -> pd.DataFrame:
+def _search_shard(ids: list, words: list[np.ndarray], items: Items) -> pd.DataFrame:
     lengths = np.array([len(w) for w in words])
     starts = np.cumsum(lengths + 1) - lengths - 1
     is_word = np.ones(lengths.sum() + len(words), dtype=bool)
     is_word[starts + lengths] = False
     hashed = np.zeros(len(is_word), dtype=np.uint64)
     hashed[is_word] = np.concatenate(words)
-    table, sizes, items = phrases
-    phrase, start = FMIndex(hashed, is_word).find(table, sizes)
+    index, parts = FMIndex(hashed, is_word), [np.zeros((3, 0), np.int64)]
+    for table, sizes, owners in items.phrases(BATCH_PHRASES):
+        phrase, start = index.find(table, sizes)
+        parts.append(np.stack([start, start + sizes[phrase], owners[phrase]]))
+    start, stop, item = np.concatenate(parts, axis=1)
     doc = np.searchsorted(starts, start, side="right") - 1
     by = np.lexsort((start, doc))
-    found = pd.DataFrame({"doc": doc[by], "start": (start - starts[doc])[by], "stop": (start - starts[doc] + sizes[phrase])[by],
-                          "item": items[phrase][by]})
+    found = pd.DataFrame({"doc": doc[by], "start": (start - starts[doc])[by], "stop": (stop - starts[doc])[by], "item": item[by]})
     spans, matched = [None] * len(ids), [None] * len(ids)
     for d, rows in found.groupby("doc"):
         reach = rows["stop"].cummax().shift(fill_value=-1)
         merged = rows.groupby((rows["start"] > reach).cumsum()).agg({"start": "min", "stop": "max"})
         spans[d] = merged.to_dict("records")
-        matched[d] = sorted({names[i] for i in rows["item"].unique()})
+        matched[d] = sorted({items.names[i] for i in rows["item"].unique()})
     return pd.DataFrame({"doc_id": ids, "n_words": lengths, "spans": spans, "items": matched})
 
 
-def _search(phrases: tuple, names: list[str]):
+def _search(items: Items):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, words, size = [], [], 0
         for df in slices(batches):
@@ -185,31 +205,74 @@ def _search(phrases: tuple, names: list[str]):
                 words.append(word_hashes(words_of(text)))
                 size += len(words[-1]) + 1
                 if size >= SHARD_WORDS:
-                    yield _search_shard(ids, words, phrases, names)
+                    yield _search_shard(ids, words, items)
                     ids, words, size = [], [], 0
         if ids:
-            yield _search_shard(ids, words, phrases, names)
+            yield _search_shard(ids, words, items)
     return run
 
 
-def _phrases(items: DataFrame, item_id: str, item_text: str) -> tuple[tuple, list[str]]:
-    """The phrases of all test items, and the items' ids."""
-    size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"test items hold {size} bytes; search them in parts of up to {MAX_ITEM_BYTES}")
-    rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")), item_text).collect()
-    return phrase_table([r[1] for r in rows]), [r[0] for r in rows]
+def item_parts(items: DataFrame, item_id: str = "item_id", item_text: str = "text") -> Iterator[Items]:
+    """All test items, in parts of about PART_BYTES that are read one after another; at least one part."""
+    rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"), F.col(item_text).alias("text"))
+    size = rows.agg(F.sum(F.octet_length("id") + F.coalesce(F.octet_length("text"), F.lit(0)))).first()[0] or 0
+    n = -(-size // PART_BYTES) or 1
+    for part in range(n):
+        chosen = rows if n == 1 else rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == part)
+        names, words = [], [np.zeros(0, np.uint64)]
+        for r in chosen.toLocalIterator():
+            names.append(r["id"])
+            words.append(word_hashes(words_of(r["text"])))
+        yield Items(names, np.concatenate(words), np.array([len(w) for w in words[1:]], dtype=np.int64))
+
+
+def _found(docs: DataFrame, items: Items) -> DataFrame:
+    """The result of find_items for one part of the items; docs has doc_id and text."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(_search(items), f"doc_id {kind}, n_words long, "
+                            "spans array<struct<start: long, stop: long>>, items array<string>")
+
+
+def _merged(spans: Column) -> Column:
+    """The unions of touching or overlapping spans, in order."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        wider = F.struct(last["start"].alias("start"), F.greatest(last["stop"], span["stop"]).alias("stop"))
+        joins = (F.size(done) > 0) & (span["start"] <= F.try_element_at(done, F.lit(-1))["stop"])
+        return F.when(joins, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(wider))).otherwise(F.array_append(done, span))
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start: bigint, stop: bigint>>"), add)
+
+
+def _found_in_parts(rows: DataFrame, first: Items, others: Iterator[Items]) -> DataFrame:
+    """(doc_id, spans, items) of the rows that hold test items, from all parts. doc_id must be unique."""
+    found = None
+    for part in itertools.chain([first], others):
+        # Written each time, so that the driver holds one part of the items only.
+        more = materialize(_found(rows, part).where("spans is not null").drop("n_words"))
+        found = more if found is None else found.unionAll(more)
+    return (found.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"),
+                                        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+            .withColumn("spans", _merged(F.col("spans"))))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row of docs as a struct, with a number of its own; written, so that the numbers stay."""
+    return materialize(docs.select(F.monotonically_increasing_id().alias("n"), F.struct("*").alias("row")))
 
 
 def find_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """One row per document: doc_id, n_words, the merged word spans [start, stop) that
     occur in test items, and the ids of those items; both null if there are none."""
-    phrases, names = _phrases(items, item_id, item_text)
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInPandas(_search(phrases, names), f"doc_id {kind}, n_words long, "
-                            "spans array<struct<start: long, stop: long>>, items array<string>")
+    parts = item_parts(items, item_id, item_text)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return _found(docs, first)
+    rows = _numbered(docs)
+    found = _found_in_parts(rows.select(F.col("n").alias("doc_id"), "row.text"), first, itertools.chain([second], parts))
+    return (rows.join(found.withColumnRenamed("doc_id", "n"), "n", "left")
+            .select("row.doc_id", count_plain_words(F.col("row.text")).alias("n_words"), "spans", "items"))
 
 
 def cut_words(text: str, spans: list) -> str:
@@ -223,10 +286,10 @@ def cut_words(text: str, spans: list) -> str:
     return b"".join([*kept, raw[at:]]).decode("utf-8", "surrogatepass")
 
 
-def _remove(phrases: tuple, names: list[str], text: str):
+def _remove(items: Items, text: str):
     def cut(rows: list[pa.RecordBatch], words: list[np.ndarray]) -> pa.Table:
         table = pa.Table.from_batches(rows)
-        spans = _search_shard(list(range(len(words))), words, phrases, names)["spans"]
+        spans = _search_shard(list(range(len(words))), words, items)["spans"]
         texts = [t.as_py() if s is None else cut_words(t.as_py(), s) for t, s in zip(table[text], spans)]
         at = table.schema.get_field_index(text)
         return table.set_column(at, table.schema.field(at), pa.array(texts, table.schema.field(at).type))
@@ -244,10 +307,23 @@ def _remove(phrases: tuple, names: list[str], text: str):
     return run
 
 
+@F.udf(StringType(), useArrow=True)
+def _cut(text: str | None, spans: list | None) -> str | None:
+    return cut_words(text, spans) if spans else text
+
+
 def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                  item_text: str = "text") -> DataFrame:
     """All rows and columns of docs, with the words that occur in test items cut out of the texts."""
-    return docs.mapInArrow(_remove(*_phrases(items, item_id, item_text), text), docs.schema)
+    parts = item_parts(items, item_id, item_text)
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        return docs.mapInArrow(_remove(first, text), docs.schema)
+    rows = _numbered(docs)
+    found = _found_in_parts(rows.select(F.col("n").alias("doc_id"), F.col("row")[text].alias("text")), first, itertools.chain([second], parts))
+    rows = rows.join(found.withColumnRenamed("doc_id", "n"), "n", "left")
+    rows = rows.withColumn("cut", _cut(F.col("row")[text], "spans"))
+    return rows.select(*[(F.col("cut") if c == text else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
