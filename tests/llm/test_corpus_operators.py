@@ -78,7 +78,10 @@ def test_signatures_of_long_unrelated_texts_differ():
     assert (a == b).sum() < 16
 
 
-def test_test_items_are_found_and_cut(spark):
+@pytest.mark.parametrize("part_bytes, batch", [(1 << 20, 1 << 19), (150, 7)])
+def test_test_items_are_found_and_cut(spark, monkeypatch, part_bytes, batch):
+    monkeypatch.setattr(fm_index, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(fm_index, "BATCH_PHRASES", batch)
     items = [prose(100, 25), "tiny item", None, "", prose(101, 10)]
     texts = [*ODD, "before " + items[0].upper() + ", after", "a tiny-item b", prose(100, 9), items[0] + " " + items[4], prose(102, 300)]
     docs, bench = table(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -173,6 +176,29 @@ def test_boilerplate_is_a_share_of_the_host(spark, size):
     assert len(left) == size and sum(often in t for t in left) == 0 and sum(seldom in t for t in left) == size // 25
 
 
+@pytest.mark.parametrize("size", [60, 1500])
+def test_ordinary_lines_of_large_hosts_are_still_a_page_s_own(spark, size):
+    """Each line of the pages stands on several others of a large host, and on hardly any of a small one."""
+    r, menu = random.Random(1), "home about contact login"
+    pool = [prose(i, 12) for i in range(1000)]
+    texts = ["\n".join([*r.sample(pool, 5), *([menu] if i % 10 == 0 else [])]) for i in range(size)]
+    left = quality_rules.clean_documents(table(spark, texts).withColumn("source", F.lit("one"))).collect()
+    assert len(left) == size and not any(menu in x.text for x in left)
+
+
+def test_shards_get_all_draws_once(monkeypatch):
+    monkeypatch.setattr(mixing, "GROUP_SHARDS", 4)
+    draws = np.array([5000, 0, 37, 1200])
+    dealt = pd.concat([mixing.deal(draws, group, 10, 7) for group in range(3)])
+    for source, rows in dealt.groupby("source_no"):
+        taken = np.concatenate([np.arange(a, a + n) for a, n in zip(rows["first"], rows["n"])])
+        assert sorted(taken) == list(range(draws[source]))
+    sizes = dealt.groupby("shard")["n"].sum()
+    assert len(sizes) == 10 and sizes.max() - sizes.min() <= len(draws)
+    # Far more draws than one machine could list.
+    assert mixing.deal(np.array([10**11, 10**10]), 3, 1_700_000, 7)["n"].sum() == pytest.approx(4 * 1.1e11 / 1_700_000, abs=4)
+
+
 def test_repeated_lines_and_passages(spark):
     a = [prose(i, 12) for i in range(8)]
     texts = ["\n".join(a), "\n".join(["new start", *a[2:6], "new end"]), "\n".join(a[:2]), *ODD]
@@ -256,6 +282,42 @@ def test_rows_with_a_null_id_stay(spark, tmp_path):
     assert len(records) == 3 and sum(b"WARC-Type: revisit" in r for r in records) == 1
 
 
+def test_input_columns_may_have_any_names(spark):
+    names = ["row", "key", "boilerplate", "kept", "words", "length", "label", "features", "spans", "lines", "n", "cut", "removed_spans", "score"]
+    docs = table(spark, [prose(i, 40) for i in range(4)]).select("*", *[F.lit(f"own {c}").alias(c) for c in names])
+    items = spark.createDataFrame([(1, prose(2, 12))], "item_id long, text string")
+    rows = [(i, prose(i, 30) + " $$$" * (i % 2), 9, i % 2) for i in range(40)]
+    model = quality_classifier.train(spark.createDataFrame(rows, "doc_id long, text string, n_chars long, label int"))
+    results = {"": quality_rules.clean_documents(docs), "removed_spans": line_dedup.remove_repeated_lines(docs),
+               "none": fm_index.remove_items(docs, items), "score": quality_classifier.scored(docs, model, n_chars="doc_id")}
+    for added, result in results.items():
+        assert sorted(result.columns) == sorted(docs.columns)
+        for row in result.collect():
+            assert all(row[c] == f"own {c}" for c in names if c != added)
+
+
+def test_empty_tables_of_items_and_labels(spark):
+    docs = table(spark, ODD)
+    none = spark.createDataFrame([], "item_id long, text string")
+    assert [r.text for r in fm_index.remove_items(docs, none).orderBy("doc_id").collect()] == ODD
+    assert fm_index.find_items(docs.limit(0), none).count() == 0
+    with pytest.raises(ValueError, match="no labelled rows"):
+        quality_classifier.train(spark.createDataFrame([], "doc_id long, text string, n_chars long, label int"))
+
+
+def test_a_very_long_text_is_handled_whole(spark):
+    """Half a million words, the last of which are a test item and a licence."""
+    words = prose(5, 5000)
+    long = "\n".join(f"{i} {words}" for i in range(100)) + "\n" + prose(7, 12) + "\nunder the MIT license"
+    docs = table(spark, [long, prose(6, 50)])
+    items = spark.createDataFrame([(1, prose(7, 12))], "item_id long, text string")
+    found = fm_index.find_items(docs, items).where("doc_id = 0").first()
+    assert [(s.start, s.stop) for s in found.spans] == [(500_100, 500_112)]
+    assert license_scan.scan(docs).where("doc_id = 0").first().last_word == 500_112
+    assert near_dedup.near_duplicates(docs).where("doc_id = component_id").count() == 2
+    assert len(line_dedup.remove_repeated_lines(docs).where("doc_id = 0").first().text) == len(long)
+
+
 @pytest.mark.parametrize("run", [
     near_dedup.near_duplicates, quality_rules.clean_documents, line_dedup.remove_repeated_lines,
     substring_dedup.remove_repeated_passages, license_scan.scan, mixing.taken_words, mixing.mixed_blocks])
