@@ -2,12 +2,16 @@
 
 Each report is one aggregate pass (conditional counts and sums) unpivoted
 into rows; exact percentiles use the bounded histogram-refinement search;
-correlations come from pairwise centred sums in a single aggregate, which
-stays defined (null) for constant columns instead of failing.
+correlations come from sums of products that each task makes of its rows, and
+are null for constant columns instead of failing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,25 +70,35 @@ def describe(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         "column_name", "count", "mean", "std", "min", "p05", "p25", "p50", "p75", "p95", "max")
 
 
+def _pair_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per column pair (i, j), over the rows with both values a and b: their number and the sums of a, b, ab, aa and bb."""
+    total = 0
+    for df in batches:
+        x = df.to_numpy(float, na_value=np.nan)
+        present = (~np.isnan(x)).astype(float)
+        x = np.where(present > 0, x, 0.0)
+        total = total + np.stack([present.T @ present, x.T @ present, x.T @ x, (x * x).T @ present])
+    if np.ndim(total):
+        i, j = np.triu_indices(total.shape[1])
+        n, a, ab, aa = total
+        yield pd.DataFrame({"i": i, "j": j, "n": n[i, j], "sa": a[i, j], "sb": a[j, i],
+                            "sab": ab[i, j], "saa": aa[i, j], "sbb": aa[j, i]})
+
+
 def correlations(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson correlation for every ordered pair over rows where both are present.
 
-    Values are centred on their column means, then each row emits one
-    (pair, a, b) item per unordered pair with both values present; six sums
-    per pair (combined map-side) give the coefficient.
+    Values are centred on their column means. Each task multiplies the matrix of
+    its rows with itself and with the matrix that marks present values, so it
+    hands on six sums per pair, however many rows it has.
     """
     cols = cols if cols is not None else numeric_columns(df)
     x = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
     means = df.select(*[F.avg(x[c]).alias(c) for c in cols]).first()
     centred = df.select(*[(x[c] - F.lit(means[c])).alias(f"c{i}") for i, c in enumerate(cols)])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    items = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                               F.col(f"c{i}").alias("a"), F.col(f"c{j}").alias("b")) for i, j in pairs])
-    long = centred.select(F.inline(items)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    s = long.groupBy("i", "j").agg(
-        F.count("*").alias("n"), F.sum("a").alias("sa"), F.sum("b").alias("sb"),
-        F.sum(F.col("a") * F.col("b")).alias("sab"), F.sum(F.col("a") * F.col("a")).alias("saa"),
-        F.sum(F.col("b") * F.col("b")).alias("sbb"))
+    s = (centred.mapInPandas(_pair_sums, "i int, j int, n double, sa double, sb double, sab double, saa double, sbb double")
+         .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "sab", "saa", "sbb")]).where("n > 0"))
     n = F.col("n")
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
