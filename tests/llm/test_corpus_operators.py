@@ -252,6 +252,34 @@ def test_only_complete_conversations_are_rendered(spark):
     assert got["b"] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello<|im_end|>\n"
 
 
+def test_complete_conversations_match_brute_force(spark):
+    """The chat turns are made up for the test: short ones from a few words, so many are prefixes or copies."""
+    r = random.Random(4)
+    chats = {i: [(n, r.choice(["user", "assistant"]), r.choice("ab")) for n in range(r.randint(1, 4))] for i in range(120)}
+    kept = {i for i, c in chats.items() if not any(
+        d[:len(c)] == c and (len(d) > len(c) or j < i) for j, d in chats.items() if j != i)}
+    turns = [(i, *turn) for i, c in chats.items() for turn in c]
+    r.shuffle(turns)
+    got = {x.conv_id: x.text for x in chat_format.rendered(
+        spark.createDataFrame(turns + turns[:50], "conv_id long, turn int, role string, text string")).collect()}
+    assert got == {i: "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in chats[i]) for i in kept}
+
+
+def test_licence_phrases_match_brute_force(spark):
+    """Texts of words from the phrases themselves, so places touch, repeat and break off."""
+    r, phrases = random.Random(5), license_scan.BASE_PHRASES
+    pieces = [*phrases, *{w for p in phrases for w in p.split()}, "other"]
+    texts = [r.choice([" ", "-", "\n"]).join(r.choice([str.upper, str])(r.choice(pieces)) for _ in range(r.randint(1, 25))) for _ in range(150)]
+    for x in license_scan.scan(table(spark, texts)).collect():
+        words = re.findall("[a-z0-9]+", texts[x.doc_id].lower())
+        places = [(i, label) for phrase, label in phrases.items() for p in [phrase.split()]
+                  for i in range(len(words)) if words[i:i + len(p)] == p]
+        starts, labels = [i for i, _ in places], {label for _, label in places}
+        assert (x.n_words, x.n_base, x.first_word, x.last_word, x.base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels)))
+        assert labels <= set(x.labels.split(","))
+
+
 def test_classifier_on_held_out_documents(spark):
     scores = quality_classifier.document_quality_scores(spark, data_dir("sf0.1"))
     labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
