@@ -71,7 +71,7 @@ def save_horizon_models(spark: SparkSession, base_dir: str, out_dir: str) -> lis
     saved = []
     for h, m in ml.multi_horizon_models(PortData(spark, base_dir)).items():
         path = f"{out_dir}/forest_{h}h"
-        m.model.write().overwrite().save(path)
+        m.trees.write.mode("overwrite").parquet(path)
         saved.append(path)
     return saved
 
