@@ -64,3 +64,21 @@ def test_forest_of_equal_rows_never_splits(spark):
     trees = forest.fit_random_forest(rows, ["a"], "label", [1.0] * 3, trees=50, depth=3, min_leaf=1)
     p = forest.score_random_forest(rows.limit(1), trees, ["a"]).first().probabilities
     assert p[0] == pytest.approx(0.75, abs=0.02) and p[2] == 0
+
+
+def test_deep_trees_need_no_more_jobs_and_equal_those_grown_by_level(spark, monkeypatch):
+    g, names = np.random.default_rng(11), ["a", "b", "c"]
+    x = g.normal(size=(2000, 3))
+    rows = spark.createDataFrame([(*map(float, v), int(v[0] * v[1] > 0)) for v in x], "a double, b double, c double, label int")
+    rows, jobs, grown = rows.repartition(4).cache(), [], []
+    rows.count()
+    for group, depth, part_rows in (("flat", 2, forest.PART_ROWS), ("deep", 8, forest.PART_ROWS), ("by level", 8, 700)):
+        monkeypatch.setattr(forest, "PART_ROWS", part_rows)
+        spark.sparkContext.setJobGroup(group, group)
+        trees = forest.fit_random_forest(rows, names, "label", [1.0] * 3, trees=12, depth=depth, min_leaf=5)
+        grown.append([tuple(map(bytes, r[1:])) for r in trees.orderBy("tree").collect()])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0]
+    assert len(grown[1]) == 12 and max(len(t[1]) for t in grown[1]) > 2 ** 5
+    assert grown[1] == grown[2]
