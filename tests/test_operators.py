@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions.exprs import micros, right_closed_bins, util_ratio
+from quayside.operators import ordered
 from quayside.operators.dedup import distinct_rows, first_per_key
 from quayside.operators.hourly import future_values, hourly_series
 from quayside.operators.ordered import asof_lookup, previous_row, rank_in_order, trailing_stats
@@ -188,3 +189,16 @@ def test_right_closed_bins_and_ratio_guards(spark):
     assert labels == [None, None, "a", "b", "b", "c", None]
     r = spark.createDataFrame([(5.0, 0.0), (-5.0, 0.0), (0.0, 0.0), (3.0, 2.0), (None, 1.0)], "n double, d double")
     assert [x[0] for x in r.select(util_ratio("n", "d")).collect()] == [1.0, 0.0, None, 1.0, None]
+
+
+def test_trailing_stats_look_up_only_frames_that_leave_their_bucket(spark, monkeypatch):
+    start, looked, lookup = dt.datetime(2024, 1, 1), [], ordered.asof_lookup
+    monkeypatch.setattr(ordered, "asof_lookup", lambda left, *a, **kw: looked.append(left.count()) or lookup(left, *a, **kw))
+    df = spark.createDataFrame([(start + dt.timedelta(hours=i), float(i % 7)) for i in range(400)], "t timestamp, x double")
+    whole = ordered.trailing_stats(df, "t", ["x"], [24, 48]).orderBy("t").collect()
+    assert looked == []
+    # Four buckets, three of which begin after others: at most 24 + 48 frames leave each.
+    cut = ordered.trailing_stats(df, "t", ["x"], [24, 48], target_rows=100).orderBy("t").collect()
+    assert len(looked) == 1 and 0 < looked[0] <= 4 * 72
+    assert [r.x_roll_mean_48h for r in cut] == pytest.approx([r.x_roll_mean_48h for r in whole])
+    assert [r.x_roll_n_24h for r in cut] == [min(i + 1, 24) for i in range(400)]
