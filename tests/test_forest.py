@@ -82,3 +82,23 @@ def test_deep_trees_need_no_more_jobs_and_equal_those_grown_by_level(spark, monk
     assert jobs[1] <= jobs[0]
     assert len(grown[1]) == 12 and max(len(t[1]) for t in grown[1]) > 2 ** 5
     assert grown[1] == grown[2]
+
+
+def test_changes_equal_scores_of_changed_rows(spark):
+    g, names = np.random.default_rng(5), ["a", "b", "c", "d"]
+    x = g.normal(2, 1, size=(1500, 4))
+    label = (x[:, 0] * x[:, 1] > 4).astype(int) + (x[:, 2] > 2.5)
+    rows = spark.createDataFrame([(*map(float, v), int(c)) for v, c in zip(x, label)], "a double, b double, c double, d double, label int")
+    trees = forest.fit_random_forest(rows, names, "label", [1.0] * 3, trees=20, depth=6, min_leaf=5).cache()
+    found = np.array([r.changes for r in forest.score_changes(rows, trees, names, 0.8).collect()])
+
+    def scores(values):
+        df = spark.createDataFrame([tuple(map(float, v)) for v in values], "a double, b double, c double, d double")
+        return np.array([r.probabilities for r in forest.score_random_forest(df, trees, names).collect()])
+
+    before, at = scores(x), np.arange(len(x))
+    for i in range(4):
+        changed = x.copy()
+        changed[:, i] *= 0.8
+        moved = np.abs(scores(changed) - before)[at, before.argmax(axis=1)]
+        assert np.allclose(found[:, i], moved, atol=1e-9) and moved.max() > 0.05
