@@ -136,3 +136,14 @@ def test_every_sequence_pass_is_written_and_the_best_kept(spark, tmp_path):
     validation = {r["pass"]: r.macro_f1 for r in history if r.split == "validation"}
     (kept,) = {r["pass"] for r in history if r.kept}
     assert validation[kept] == max(validation.values()) and spark.read.json(f"{tmp_path}/sequence_metrics.json").count() == 3
+
+
+def test_boosting_sums_only_drawn_rows_one_feature_at_a_time(monkeypatch):
+    rng, sizes, count = np.random.default_rng(3), [], np.bincount
+    bins, drawn = rng.integers(0, 32, (500, 6)), rng.random(500) < 0.5
+    slope, curve = (rng.random(500) - 0.5) * drawn, 0.25 * drawn
+    whole = boosting.grow(bins, slope, curve, 3)
+    monkeypatch.setattr(boosting.np, "bincount", lambda at, *args: sizes.append(len(at)) or count(at, *args))
+    *tree, value, leaf = boosting.grow(bins[drawn], slope[drawn], curve[drawn], 3)
+    assert max(sizes) == drawn.sum()
+    assert all((a == b).all() for a, b in zip(whole, [*tree, value])) and (whole[-1][drawn] == leaf).all()
