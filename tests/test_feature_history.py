@@ -1,9 +1,10 @@
-"""The feature table finds its split by time before it adds the history of the rows."""
+"""The feature table: its split by time, the history of its rows and the readings beside them."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+from quayside.operators import ordered
 from quayside.plans import features
 
 
@@ -28,3 +29,28 @@ def test_split_is_found_without_computing_the_history(spark, monkeypatch):
     assert [r.split for r in got] == ["train"] * 14 + ["validation"] * 3 + ["test"] * 3
     assert [r.yard_avg_truck_wait_min_lag for r in got] == [None, *map(float, range(19))]
     assert got[3].yard_avg_truck_wait_min_roll_mean_24h == 1.5
+
+
+def test_history_of_one_bucket_needs_no_running_windows(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(start + dt.timedelta(hours=i), float(i % 5)) for i in range(60)], "t timestamp, x double")
+    got = ordered.trailing_stats(rows, "t", ["x"], [24])
+    assert "Window" not in plan_of(got)
+    assert got.orderBy("t").collect()[59].x_roll_mean_24h == sum(i % 5 for i in range(36, 60)) / 24
+
+
+def test_all_tables_are_aligned_in_one_ordering_of_the_calls(spark):
+    at = [dt.datetime(2024, 1, 1, h) for h in range(6)]
+    calls = spark.createDataFrame([("a", "v", at[2], 1.0, 2.0), ("b", "v", at[5], 1.0, 2.0), ("c", "v", None, 1.0, 2.0)],
+                                  "port_call_id string, vessel_id string, berth_start timestamp, berth_wait_hrs double, turnaround_hrs double")
+    cranes = spark.createDataFrame([(at[1], 7, 1.0, 0), (at[1], 8, 1.0, 1)],
+                                   "operation_start timestamp, containers_handled long, crane_hours double, _order long")
+    yard = spark.createDataFrame([(at[3], 0.5, 9.0, 0.1, 0)], "timestamp timestamp, yard_utilization_ratio double, "
+                                 "avg_truck_wait_min double, congestion_index double, _order long")
+    weather = spark.createDataFrame([(at[2], 3.0, 1.0, 0.0, 9.0, 20.0, 0)], "timestamp timestamp, "
+                                    + ", ".join(f"{m} double" for m in features.WEATHER_DEFAULTS) + ", _order long")
+    got = features.align_calls(calls, cranes, yard, weather)
+    # One for the rows before each call, one for those after it, and two over the totals of the buckets.
+    assert plan_of(got).count("Window [") == 4
+    assert [(r.port_call_id, r.crane_containers_handled, r.yard_avg_truck_wait_min, r.wx_wind_speed_mps)
+            for r in got.orderBy("port_call_id").collect()] == [("a", 7, 9.0, 3.0), ("b", None, 9.0, 3.0), ("c", None, None, None)]
