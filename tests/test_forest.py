@@ -102,3 +102,17 @@ def test_changes_equal_scores_of_changed_rows(spark):
         changed[:, i] *= 0.8
         moved = np.abs(scores(changed) - before)[at, before.argmax(axis=1)]
         assert np.allclose(found[:, i], moved, atol=1e-9) and moved.max() > 0.05
+
+
+def test_rows_counted_in_parts_give_the_same_tree(monkeypatch):
+    g = np.random.default_rng(5)
+    x = g.integers(0, forest.BINS, (700, 5)).astype(np.uint8)
+    x[:, 4] = x[:, 0] > 12
+    block, sizes, add = x.tobytes(), [], np.add.at
+    monkeypatch.setattr(forest, "NEAR_ROWS", 100)
+    monkeypatch.setattr(np, "add", type("Add", (), {"at": staticmethod(lambda to, at, n: sizes.append(len(at)) or add(to, at, n))}))
+    parts = forest.grow_tree(0, [block], np.frombuffer(block, np.uint8), 4, np.ones(2), 3, 5, 1)
+    assert max(sizes) == 100
+    monkeypatch.setattr(forest, "NEAR_ROWS", 10_000)
+    whole = forest.grow_tree(0, [block], np.frombuffer(block, np.uint8), 4, np.ones(2), 3, 5, 1)
+    assert (parts.held == whole.held).all() and (parts.last == whole.last).all() and max(sizes) > 100
