@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
-from quayside.operators import ordered
+import pytest
+
+from quayside.operators import history, ordered
 from quayside.plans import features
 
 
@@ -54,3 +58,24 @@ def test_all_tables_are_aligned_in_one_ordering_of_the_calls(spark):
     assert plan_of(got).count("Window [") == 4
     assert [(r.port_call_id, r.crane_containers_handled, r.yard_avg_truck_wait_min, r.wx_wind_speed_mps)
             for r in got.orderBy("port_call_id").collect()] == [("a", 7, 9.0, 3.0), ("b", None, 9.0, 3.0), ("c", None, None, None)]
+
+
+@pytest.mark.parametrize("target_rows", [1000, 7])
+def test_history_moves_the_rows_once(spark, target_rows):
+    start, rnd = dt.datetime(2024, 1, 1), random.Random(4)
+    rows = [(f"c{i:03}", start + dt.timedelta(hours=rnd.choice([rnd.uniform(0, 300), 24, 48])), rnd.choice([None, 0.5, rnd.uniform(0, 9)]))
+            for i in range(120)] + [("late", start + dt.timedelta(hours=900), 3.0)]
+    df = spark.createDataFrame([*rows, ("never", None, 5.0)], "id string, t timestamp, x double")
+    got = history.add_history(df, "t", ["id"], ["x"], [24, 72], target_rows)
+    # One to the buckets, and one for the few rows before each of them.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == (1 if target_rows == 1000 else 2)
+    assert "Join" not in plan_of(got)
+    got = {r.id: r for r in got.collect()}
+    assert len(got) == 122 and got["never"][3:] == (None,) * 5
+    rows.sort(key=lambda r: (r[1], r[0]))
+    for before, (key, t, x) in zip([(None,) * 3, *rows], rows):
+        assert (got[key].x, got[key].x_lag) == (x, before[2])
+        for h in (24, 72):
+            frame = [v for _, at, v in rows if t - dt.timedelta(hours=h) < at <= t and v is not None]
+            assert got[key][f"x_roll_mean_{h}h"] == (pytest.approx(statistics.mean(frame)) if frame else None)
+            assert got[key][f"x_roll_std_{h}h"] == (pytest.approx(statistics.stdev(frame), abs=1e-9) if len(frame) > 1 else None)

@@ -147,3 +147,23 @@ def test_boosting_sums_only_drawn_rows_one_feature_at_a_time(monkeypatch):
     *tree, value, leaf = boosting.grow(bins[drawn], slope[drawn], curve[drawn], 3)
     assert max(sizes) == drawn.sum()
     assert all((a == b).all() for a, b in zip(whole, [*tree, value])) and (whole[-1][drawn] == leaf).all()
+
+
+def test_boosted_scores_equal_a_plain_walk_in_parts_of_any_size(spark, monkeypatch):
+    g = np.random.default_rng(2)
+    feature, threshold = g.integers(0, 2, (6, 3)), g.choice([-1.0, 0.0, 0.5, np.inf], (6, 3))
+    trees = [(i, i % 3, 0, list(map(int, f)), list(map(float, t)), [0.0] * 3, list(map(float, g.normal(size=4))))
+             for i, (f, t) in enumerate(zip(feature, threshold))]
+    rows = [(i, float(a), float(b)) for i, (a, b) in enumerate(g.choice([-2.0, -1.0, 0.0, 0.2, 0.5, 7.0, np.nan], (50, 2)))]
+    monkeypatch.setattr(boosting, "NEAR_ROWS", 7)
+    got = boosting.score_boosted_trees(spark.createDataFrame(rows, "id int, a double, b double"),
+                                       spark.createDataFrame(trees, boosting.TREE), ["a", "b"]).collect()
+    for r in got:
+        odds = np.zeros((6, 3))
+        for slot, of_class, _, f, t, _, value in trees:
+            node = 0
+            for _ in range(2):
+                node = 2 * node + 1 + int((r.a, r.b)[f[node]] > t[node])
+            odds[slot, of_class] += value[node - 3]
+        p = (1 / (1 + np.exp(-odds))).mean(axis=0)
+        assert r.probabilities == pytest.approx(list(p / p.sum()))
