@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 
+from pyspark.sql import functions as F
+
 from quayside.functions.names import resolve, snake, snake_case_columns, to_number, to_timestamp_or_null
 from quayside.sources.feeds import load_table, read_feed_csv
 from quayside.sources.payloads import parse_payloads
@@ -62,3 +65,12 @@ def test_an_empty_result_replaces_an_earlier_one(spark, tmp_path):
     write_table(rows, path)
     write_table(rows.where("id < 0"), path)
     assert spark.read.parquet(f"{path}.parquet").count() == 0
+
+
+def test_all_formats_of_a_table_hold_the_same_rows(spark, tmp_path):
+    # Rows that would differ if they were worked out again.
+    dice = F.udf(lambda i: random.random(), "double").asNondeterministic()
+    write_table(spark.range(20).withColumn("x", dice("id")), f"{tmp_path}/t")
+    stored = spark.read.parquet(f"{tmp_path}/t.parquet").orderBy("id").collect()
+    text = spark.read.schema("id long, x double").option("header", True).csv(f"{tmp_path}/t.csv").orderBy("id").collect()
+    assert len(stored) == 20 and stored == text
