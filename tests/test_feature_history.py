@@ -10,6 +10,7 @@ import pytest
 
 from quayside.operators import history, ordered
 from quayside.plans import features
+from quayside.session import materialize
 
 
 def plan_of(df):
@@ -65,7 +66,7 @@ def test_history_moves_the_rows_once(spark, target_rows):
     start, rnd = dt.datetime(2024, 1, 1), random.Random(4)
     rows = [(f"c{i:03}", start + dt.timedelta(hours=rnd.choice([rnd.uniform(0, 300), 24, 48])), rnd.choice([None, 0.5, rnd.uniform(0, 9)]))
             for i in range(120)] + [("late", start + dt.timedelta(hours=900), 3.0)]
-    df = spark.createDataFrame([*rows, ("never", None, 5.0)], "id string, t timestamp, x double")
+    df = materialize(spark.createDataFrame([*rows, ("never", None, 5.0)], "id string, t timestamp, x double"))
     got = history.add_history(df, "t", ["id"], ["x"], [24, 72], target_rows)
     # One to the buckets, and one for the few rows before each of them.
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == (1 if target_rows == 1000 else 2)
